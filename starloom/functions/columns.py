@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """A name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -28,6 +33,10 @@ def zero_if_null(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 # A mean is reported only when it rests on strictly more ratings than this.
 FEW_RATINGS = 5
+# The order of rating league tables, before their tie-breaks.
+BEST_RATED_FIRST = ("-avg_rating", "-count_ratings")
 
 
-def rating_totals(stars: str = "stars") -> list[Column]:
-    """The aggregates `count_ratings` and `sum_ratings` of the non-null stars."""
-    return [F.count(stars).alias("count_ratings"), F.sum(F.col(stars).cast("double")).alias("sum_ratings")]
+def rating_totals() -> list[Column]:
+    """The aggregates `count_ratings` and `sum_ratings` of the non-null `stars`."""
+    return [F.expr("count(stars) AS count_ratings"), F.expr("sum(double(stars)) AS sum_ratings")]
 
 
 def combined_totals() -> list[Column]:
     """The aggregates that add up rows of `rating_totals`."""
-    return [F.sum("count_ratings").alias("count_ratings"), F.sum("sum_ratings").alias("sum_ratings")]
+    return [F.expr("sum(count_ratings) AS count_ratings"), F.expr("sum(sum_ratings) AS sum_ratings")]
 
 
 def mean_rating() -> Column:
     """`avg_rating` from the two totals; null without ratings."""
-    return F.try_divide("sum_ratings", "count_ratings").alias("avg_rating")
+    return F.expr("try_divide(sum_ratings, count_ratings) AS avg_rating")
 
 
-def best_rated_first(*tie_breaks: str) -> list[Column]:
-    """The order of rating league tables: higher mean, then more ratings, then the given columns."""
-    return [F.desc("avg_rating"), F.desc("count_ratings"), *map(F.asc_nulls_last, tie_breaks)]
+def is_on_scale(stars: str = "stars") -> Column:
+    return F.col(stars).between(1, 5)
+
+
+def clipped_to_scale(stars: Column) -> Column:
+    return F.least(F.greatest(stars, F.lit(1.0)), F.lit(5.0))

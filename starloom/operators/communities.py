@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,63 +14,47 @@ from starloom.operators.network import Network, both_ways
 from starloom.scratch import LoopState, materialize
 
 # If all nodes moved at once, neighbours would swap communities for ever.
-MOVING_PERCENT = 75
-# A level ends, or is the last, once fewer nodes than this share would gain by a move.
-RESTLESS_SHARE = 0.1
+MOVING_PERCENT = 65
 
 
-def find_communities(edges: DataFrame, max_levels: int = 4, max_sweeps: int = 6) -> DataFrame:
+def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (6, 5)) -> DataFrame:
     """Each `node` of the edges (`a`, `b`) with the `label` of its community.
 
-    Nodes move to the neighbouring community that gains most modularity. Each community then becomes one node
-    of a smaller graph, on which the moves start again. Labels only travel along edges.
+    In a sweep, nodes move to the neighbouring community that gains most modularity. For the next level each
+    community becomes one node of a smaller graph. Labels only ever travel along edges.
     """
-    edges, levels = edges.withColumn("weight", F.lit(1).cast("bigint")), []
-    for _ in range(max_levels):
+    edges, levels = edges.selectExpr("a", "b", "1L AS weight"), []
+    for sweeps in sweeps_per_level:
         if levels:
             edges = materialize(contract(edges, levels[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
         with Network(both_ways(edges)) as network:
-            labels, sweeps = _move_nodes(network, max_sweeps)
-        levels.append(labels)
-        if sweeps == 1:
-            break
+            levels.append(_move_nodes(network, sweeps))
     final = levels.pop()
     for labels in reversed(levels):
         final = skew_join(labels.toDF("node", "merged"), final.toDF("merged", "label"), "merged").drop("merged")
     return final
 
 
-def _move_nodes(network: Network, max_sweeps: int) -> tuple[DataFrame, int]:
-    state, nodes = LoopState(), network.nodes.withColumn("label", F.col("node"))
-    for sweep in range(1, max_sweeps + 1):
-        may_move = F.pmod(F.hash("node", F.lit(sweep)), 100) < MOVING_PERCENT
-        moved = _preferences(network, nodes).withColumns(
-            {
-                "label": F.when(may_move, F.col("preferred")).otherwise(F.col("label")),
-                "restless": F.col("preferred") != F.col("label"),
-            }
-        )
-        nodes = state.advance(moved, restless=F.count_if("restless"), nodes=F.count("*"))
-        if state.metrics["restless"] <= RESTLESS_SHARE * state.metrics["nodes"]:
+def _move_nodes(network: Network, sweeps: int) -> DataFrame:
+    state, nodes = LoopState(), network.nodes.selectExpr("*", "node AS label")
+    for sweep in range(sweeps):
+        label = f"IF(pmod(hash(node, {sweep}), 100) < {MOVING_PERCENT}, preferred, label) AS label"
+        moved = _preferences(network, nodes).selectExpr("node", "degree", "shards", label, "preferred != label AS restless")
+        nodes = state.advance(moved, restless=F.count_if("restless")).drop("restless")
+        if not state.metrics["restless"]:
             break
-    return nodes.select("node", "label"), sweep
+    return nodes.select("node", "label")
 
 
 def _preferences(network: Network, nodes: DataFrame) -> DataFrame:
     """Each node with the `preferred` community, among its neighbours' and its own."""
-    nodes = nodes.select("node", "degree", "shards", "label")
-    placed = skew_join(nodes, nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
-    offered = network.send(placed.withColumn("sender", F.col("node")), "sender", "label", "volume")
+    placed = skew_join(nodes, nodes.groupBy("label").agg(F.expr("sum(degree) AS volume")), "label")
+    offered = network.send(placed.selectExpr("*", "node AS sender"), "sender", "label", "volume")
     options = (
         union_all([offered.where("sender != node"), placed.selectExpr("node", "label", "volume", "0L AS weight")])
-        .groupBy("node", F.col("label").alias("option"), "volume")
-        .agg(F.sum("weight").alias("ties"))
-    )
-    is_own = F.col("option") == F.col("label")
-    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("ties") - F.col("degree") * (others / max(network.total_weight, 1))
-    return (
-        skew_join(options, nodes, "node")
-        .groupBy(*nodes.columns)
-        .agg(F.max_by("option", F.struct(gain, is_own, "option")).alias("preferred"))
+        .groupBy("node", F.expr("label AS option"), "volume")
+        .agg(F.expr("sum(weight) AS ties"))
     )
+    gain = f"ties - degree * ((volume - IF(option = label, degree, 0)) / {max(network.total_weight, 1)})"
+    preferred = F.expr(f"max_by(option, struct({gain}, option = label, option)) AS preferred")
+    return skew_join(options, nodes, "node").groupBy(nodes.columns).agg(preferred)

@@ -10,6 +10,15 @@ from starloom.operators.network import Network
 from starloom.scratch import LoopState
 
 MAX_STEPS = 1_000
+CONSTANTS = ("node", "shards", "diagonal")
+# These give both the length of a step and the next direction, so that a step needs no second pass.
+MEASURES = {
+    "worst": "max(abs(residual))",
+    "misfit": "sum(residual * residual / diagonal)",
+    "curvature": "sum(direction * effect)",
+    "overlap": "sum(residual * effect / diagonal)",
+    "spread": "sum(effect * effect / diagonal)",
+}
 
 
 def solve(network: Network, system: DataFrame, coupling: float, tolerance: float) -> DataFrame:
@@ -19,37 +28,24 @@ def solve(network: Network, system: DataFrame, coupling: float, tolerance: float
     In the result, no equation is off by more than `tolerance`.
     """
     kept = ["shards", "diagonal", "x", "residual", "direction"]
-    own_effect = F.expr("diagonal * direction").alias("effect")
     gathered = [*[F.max(name).alias(name) for name in kept], F.sum("effect").alias("effect")]
-    # These sums give both the length of a step and the next direction, so a step needs no second pass.
-    measures = {
-        "worst": F.expr("max(abs(residual))"),
-        "misfit": F.expr("sum(residual * residual / diagonal)"),
-        "curvature": F.expr("sum(direction * effect)"),
-        "overlap": F.expr("sum(residual * effect / diagonal)"),
-        "spread": F.expr("sum(effect * effect / diagonal)"),
-    }
+    measures = {name: F.expr(formula) for name, formula in MEASURES.items()}
     state = LoopState()
-    values = system.selectExpr(
-        "node", "shards", "diagonal", "0D AS x", "wanted AS residual", "wanted / diagonal AS direction"
-    )
+    values = system.selectExpr(*CONSTANTS, "0D AS x", "wanted AS residual", "wanted / diagonal AS direction")
     for _ in range(MAX_STEPS):
-        received = network.send(values, "direction")
-        effects = received.select("node", (F.expr("weight * direction") * coupling).alias("effect"))
-        values = union_all([values.select("*", own_effect), effects]).groupBy("node").agg(*gathered)
-        values = state.advance(values, **measures)
+        own = values.selectExpr("*", "diagonal * direction AS effect")
+        received = network.send(values, "direction").selectExpr("node", f"weight * direction * {coupling}D AS effect")
+        values = state.advance(union_all([own, received]).groupBy("node").agg(*gathered), **measures)
         sums = state.metrics
         if sums["worst"] is None or sums["worst"] <= tolerance:
             return values.select("node", "x")
         length = sums["misfit"] / sums["curvature"]
         momentum = 1 + length * (length * sums["spread"] - 2 * sums["overlap"]) / sums["misfit"]
-        residual = F.col("residual") - F.col("effect") * length
-        values = values.select(
-            "node",
-            "shards",
-            "diagonal",
-            (F.col("x") + F.col("direction") * length).alias("x"),
-            residual.alias("residual"),
-            (residual / F.col("diagonal") + F.col("direction") * momentum).alias("direction"),
+        residual = f"(residual - effect * {length}D)"
+        values = values.selectExpr(
+            *CONSTANTS,
+            f"x + direction * {length}D AS x",
+            f"{residual} AS residual",
+            f"{residual} / diagonal + direction * {momentum}D AS direction",
         )
     raise ArithmeticError(f"the equations were not solved to within {tolerance} in {MAX_STEPS} steps")

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import all_of
-
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join, shaped so that Spark can always split its hot partitions.
@@ -20,12 +18,12 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     other operator is partitioned by, meets both conditions.
     """
     keys = {key: f"__joined_{key}" for key in ([on] if isinstance(on, str) else on)}
-    equal = all_of(F.least(key, key) == F.least(twin, twin) for key, twin in keys.items())
-    return rows.join(other.withColumnsRenamed(keys), equal, how).drop(*keys.values())
+    equal = " AND ".join(f"least(`{key}`, `{key}`) = least(`{twin}`, `{twin}`)" for key, twin in keys.items())
+    return rows.join(other.withColumnsRenamed(keys), F.expr(equal), how).drop(*keys.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all of its columns; null matches null."""
     twins = {key: f"__wanted_{key}" for key in keys.columns}
-    equal = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    return rows.join(keys.withColumnsRenamed(twins), equal, "left_semi")
+    equal = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
+    return rows.join(keys.withColumnsRenamed(twins), F.expr(equal), "left_semi")

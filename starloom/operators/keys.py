@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import all_of
+from starloom.functions.columns import quoted
 from starloom.operators.ranking import first_per_group
 
 SURROGATE_KEY = "key_uuid"
@@ -20,7 +20,7 @@ class NullKeyError(ValueError):
 
 def has_key(key: Sequence[str]) -> Column:
     """Whether no part of the key is null."""
-    return all_of(F.col(part).isNotNull() for part in key)
+    return F.expr(" AND ".join(f"{quoted(part)} IS NOT NULL" for part in key))
 
 
 def require_keys(rows: DataFrame, key: Sequence[str], table: str) -> None:
@@ -35,7 +35,7 @@ def latest_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = WR
 
     Each task discards its own superseded rows before the shuffle, so copies of one key never pile up.
     """
-    return first_per_group(rows.where(has_key(key)), key, [F.desc_nulls_last(column) for column in order])
+    return first_per_group(rows.where(has_key(key)), key, [f"-{column}" for column in order])
 
 
 def with_surrogate_key(rows: DataFrame) -> DataFrame:

@@ -44,6 +44,5 @@ class Network:
 
     def send(self, values: DataFrame, *columns: str) -> DataFrame:
         """What each `node` receives: per incoming link its `weight` and the given columns of the sender."""
-        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        copies = values.select(F.col("node").alias("source"), shard, *columns)
-        return self._links.join(copies, ["source", "shard"]).select(F.col("target").alias("node"), "weight", *columns)
+        copies = values.selectExpr("node AS source", "explode(sequence(0, shards - 1)) AS shard", *columns)
+        return self._links.join(copies, ["source", "shard"]).selectExpr("target AS node", "weight", *columns)

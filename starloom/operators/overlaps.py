@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import zero_if_null
 from starloom.operators.joins import skew_join
 from starloom.operators.network import both_ways
-from starloom.operators.ranking import top_n_per_group, with_places
+from starloom.operators.ranking import first_rows, top_n_per_group, with_places
 from starloom.operators.sequences import along, running_count
 from starloom.session import task_count
 
@@ -39,7 +39,7 @@ def top_overlaps(
     owners with the same mask are interchangeable but for size and id, so only the first few can win.
     """
     items = members.groupBy("item").agg(F.count("*").alias("n_owners"))
-    largest = items.where(F.col("n_owners") > hub_size).orderBy(F.desc("n_owners"), "item").limit(HUB_BITS)
+    largest = first_rows(items.where(F.col("n_owners") > hub_size), ["-n_owners", "item"], HUB_BITS)
     hubs = [row["item"] for row in largest.collect()]
     hub_bit = _hub_bit(hubs)
     owners = members.groupBy("owner").agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("hubs"))
@@ -54,8 +54,8 @@ def top_overlaps(
     if excluded is not None:
         pairs = pairs.join(excluded, ["owner", "other"], "left_anti")
     scored = pairs.selectExpr("owner", "other", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
-    best_first = [F.desc("similarity")] if by_similarity else []
-    return top_n_per_group(scored, ["owner"], [*best_first, F.desc("n_shared"), "other"], n)
+    best_first = ["-similarity"] if by_similarity else []
+    return top_n_per_group(scored, ["owner"], [*best_first, "-n_shared", "other"], n)
 
 
 def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:

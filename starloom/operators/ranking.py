@@ -1,31 +1,40 @@
-"""Top-n selections. Each task keeps only its own first rows before anything is shuffled."""
+"""Top-n selections. Each task keeps only its own first rows before anything is shuffled.
+
+An `order` lists column names, with a minus for descending, such as ["-avg_rating", "user_id"]. Nulls come last.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import quoted
 from starloom.session import task_count
 
-Order = Sequence[Column | str]
-
 PLACES_PER_BLOCK = 10_000
 
 
-def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
+def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first `n` rows, without sorting the rest."""
+    return rows.orderBy([F.desc(name[1:]) if name[0] == "-" else F.asc_nulls_last(name) for name in order]).limit(n)
+
+
+def top_n(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first `n` rows, with their `rank` from 1 as first column."""
-    return rows.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    return first_rows(rows, order, n).selectExpr(f"row_number() OVER (ORDER BY {_sql(order)}) AS rank", "*")
 
 
-def top_n_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
+def top_n_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], n: int, rank: str = "rank"
+) -> DataFrame:
     """The first `n` rows of each group, with their rank from 1. Null is a group like any other."""
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= n)
+    window = f"PARTITION BY {', '.join(map(quoted, group))} ORDER BY {_sql(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")
 
 
-def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group."""
     return top_n_per_group(rows, group, order, 1, rank="__rank").drop("__rank")
 
@@ -35,8 +44,11 @@ def with_places(rows: DataFrame, last_place: str) -> DataFrame:
 
     A long run of places is cut into blocks that are spread over the tasks.
     """
-    last, first = F.col(last_place).cast("bigint"), F.col("__first_place")
-    blocks = rows.withColumn("__first_place", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_BLOCK))))
-    places = F.sequence(first, F.least(first + (PLACES_PER_BLOCK - 1), last))
+    blocks = rows.selectExpr("*", f"explode(sequence(1L, {last_place}, {PLACES_PER_BLOCK})) AS __first")
+    places = f"explode(sequence(__first, least(__first + {PLACES_PER_BLOCK - 1}, {last_place}))) AS place"
     spread = blocks.repartition(task_count(rows.sparkSession), *blocks.columns)
-    return spread.select(*rows.drop(last_place).columns, F.explode(places).alias("place"))
+    return spread.selectExpr("*", places).drop("__first", last_place)
+
+
+def _sql(order: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name[1:])} DESC" if name[0] == "-" else f"{quoted(name)} NULLS LAST" for name in order)

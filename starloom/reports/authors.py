@@ -27,7 +27,7 @@ def locals_vs_visitors(spark: SparkSession, source: Source) -> DataFrame:
     dump = open_dump(spark, source)
     reviews = dump.current(REVIEW, "business_id", "user_id", "stars").dropna()
     stays = totals_by_author(_named_cities(dump), reviews)
-    homes = first_per_group(stays, ["user_id"], [F.desc("count_ratings"), "city"])
+    homes = first_per_group(stays, ["user_id"], ["-count_ratings", "city"])
     everyone, residents = (rows.groupBy("city").agg(F.count("*"), *combined_totals()) for rows in (stays, homes))
     return (
         everyone.toDF("city", "users", "ratings", "stars")

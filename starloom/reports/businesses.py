@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import union_all, zero_if_null
 from starloom.functions.dates import valid_day
-from starloom.functions.ratings import FEW_RATINGS, best_rated_first, combined_totals, mean_rating, rating_totals
+from starloom.functions.ratings import BEST_RATED_FIRST, FEW_RATINGS, combined_totals, mean_rating, rating_totals
 from starloom.functions.sets import as_set
 from starloom.operators.overlaps import top_overlaps
 from starloom.operators.ranking import top_n_per_group
@@ -58,7 +58,7 @@ def top_businesses_per_category(spark: SparkSession, source: Source, n: int = 10
         .where(F.col("city").isNotNull() & (F.col("count_ratings") > FEW_RATINGS))
         .select("*", mean_rating(), F.explode(as_set("categories")).alias("category"))
     )
-    ranked = top_n_per_group(contenders, ["city", "category"], best_rated_first("business_id"), n)
+    ranked = top_n_per_group(contenders, ["city", "category"], [*BEST_RATED_FIRST, "business_id"], n)
     return ranked.select("city", "category", "rank", "business_id", "name", "avg_rating", "count_ratings")
 
 

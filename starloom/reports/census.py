@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import literal_rows, union_all, zero_if_null
 from starloom.functions.ratings import combined_totals, mean_rating, rating_totals
 from starloom.functions.text import spelling_key
 from starloom.operators.joins import skew_join
-from starloom.operators.ranking import top_n
+from starloom.operators.ranking import first_rows, top_n
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.tables import BUSINESS, REVIEW
 
 REPORT_LENGTH = 10
-
-
-def largest_first() -> list[Column]:
-    """The order of cities: most businesses, then smallest name, null last."""
-    return [F.desc("nr_businesses"), F.asc_nulls_last("city")]
+LARGEST_FIRST = ("-nr_businesses", "city")
 
 
 def count_by_city(businesses: DataFrame) -> DataFrame:
@@ -28,7 +24,7 @@ def count_by_city(businesses: DataFrame) -> DataFrame:
 
 def leader(businesses: DataFrame) -> DataFrame:
     """The one city with most businesses; no row without businesses."""
-    return count_by_city(businesses).orderBy(*largest_first()).limit(1)
+    return first_rows(count_by_city(businesses), LARGEST_FIRST, 1)
 
 
 def in_leading_city(businesses: DataFrame) -> DataFrame:
@@ -39,7 +35,7 @@ def in_leading_city(businesses: DataFrame) -> DataFrame:
 def census(businesses: DataFrame, n: int = REPORT_LENGTH) -> DataFrame:
     """The `n` largest cities by rank, each with `n_cities`, the number of all cities."""
     counts = count_by_city(businesses)
-    return top_n(counts, largest_first(), n).withColumn("n_cities", counts.agg(F.count("*")).scalar())
+    return top_n(counts, LARGEST_FIRST, n).withColumn("n_cities", counts.agg(F.count("*")).scalar())
 
 
 def city_census(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +50,7 @@ def city_count(spark: SparkSession, source: Source) -> DataFrame:
 
 def largest_cities(spark: SparkSession, source: Source) -> DataFrame:
     """The ten cities with most listings in the business file as delivered, repeated ids counted each time."""
-    return count_by_city(open_dump(spark, source).rows(BUSINESS)).orderBy(*largest_first()).limit(REPORT_LENGTH)
+    return first_rows(count_by_city(open_dump(spark, source).rows(BUSINESS)), LARGEST_FIRST, REPORT_LENGTH)
 
 
 def max_businesses(spark: SparkSession, source: Source) -> DataFrame:

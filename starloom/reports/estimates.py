@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.filesystem import Location
 from starloom.functions.dates import valid_day
 from starloom.operators.joins import skew_join
-from starloom.reports.census import REPORT_LENGTH, count_by_city, largest_first
+from starloom.operators.ranking import first_rows
+from starloom.reports.census import LARGEST_FIRST, REPORT_LENGTH, count_by_city
 from starloom.scratch import scratch_folder
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.folders import write_once
@@ -88,7 +89,7 @@ def approx_city_audience_overlap(spark: SparkSession, source: Source, n_cities:
     """For each two of the largest named cities, their joint and their common authors, from theta sketches."""
     dump = open_dump(spark, source)
     businesses = dump.current(BUSINESS, "business_id", "city").dropna()
-    largest = count_by_city(businesses).orderBy(*largest_first()).limit(n_cities).select("city")
+    largest = first_rows(count_by_city(businesses), LARGEST_FIRST, n_cities).select("city")
     reviews = dump.rows(REVIEW).select("business_id", "user_id").dropna()
     authors = skew_join(reviews, businesses.join(F.broadcast(largest), "city"), "business_id")
     sketches = (

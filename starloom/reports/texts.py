@@ -29,7 +29,7 @@ def most_useful_reviews(spark: SparkSession, source: Source, n: int = 3) -> Data
     dump = open_dump(spark, source)
     voted = dump.current(REVIEW, "line_no", "review_id", "business_id", "user_id", "stars", "useful")
     voted = voted.where(F.col("business_id").isNotNull() & (F.col("useful") > 0))
-    best = top_n_per_group(voted, ["business_id"], [F.desc("useful"), "review_id"], n)
+    best = top_n_per_group(voted, ["business_id"], ["-useful", "review_id"], n)
     return dump.with_review_text(best).select("business_id", "rank", "review_id", "user_id", "stars", "useful", "text")
 
 
@@ -93,7 +93,7 @@ def review_search(
         for search, wanted in terms_of.items()
     ]
     matches = reviews.select("review_id", "business_id", F.inline(F.array(*scores))).where(F.col("score") > 0)
-    ranked = top_n_per_group(matches, ["search"], [F.round("score", 9).desc(), "review_id"], n)
+    ranked = top_n_per_group(matches.withColumn("grade", F.round("score", 9)), ["search"], ["-grade", "review_id"], n)
     return ranked.select("search", "rank", "review_id", "business_id", "score")
 
 

@@ -34,7 +34,7 @@ class Dump:
         """
         rows = self.rows(spec)
         rows = self._collapse(rows.withColumns(derived) if derived else rows, spec)
-        return rows.select(*columns, *derived) if columns else rows
+        return rows.selectExpr(*columns, *derived) if columns else rows
 
     def with_review_text(self, reviews: DataFrame) -> DataFrame:
         """Reviews, given by `review_id` and `line_no`, with their `text`.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.filesystem import Location
+from starloom.functions.columns import quoted
 from starloom.functions.sets import lists_as_sets
 from starloom.operators.keys import WRITE_ORDER, has_key, latest_by_key, with_surrogate_key
 from starloom.scratch import scratch_folder
@@ -51,7 +52,7 @@ class TableStore:
 
     def name_of(self, spec: TableSpec) -> str:
         """The table's full name in the catalog, quoted for SQL."""
-        return f"{_quoted(self.database)}.{_quoted(self._physical_name(spec))}"
+        return f"{quoted(self.database)}.{quoted(self._physical_name(spec))}"
 
     def exists(self, spec: TableSpec) -> bool:
         return self._versions(spec).current() is not None or self.spark.catalog.tableExists(self.name_of(spec))
@@ -91,8 +92,8 @@ class TableStore:
     def folder(self) -> Location:
         if self.location:
             return Location(self.spark, Location(self.spark, self.location).qualified())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)}")
-        return Location.from_uri(self.spark, self.spark.catalog.getDatabase(_quoted(self.database)).locationUri)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
+        return Location.from_uri(self.spark, self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
 
     def _physical_name(self, spec: TableSpec) -> str:
         return self.table_names.get(spec.name, spec.name)
@@ -110,7 +111,7 @@ class TableStore:
         name, place, schema = self.name_of(spec), _literal(version.path), schema.toNullable()
         properties = f"TBLPROPERTIES ('version' = {_literal(version.name)}, 'key' = {_literal(','.join(spec.key))})"
         if not self.spark.catalog.tableExists(name):
-            database, folder = _quoted(self.database), _literal(self.folder.path)
+            database, folder = quoted(self.database), _literal(self.folder.path)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
             self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {place} {properties}")
             return
@@ -128,9 +129,5 @@ def scratch_store(spark: SparkSession, any_type: bool = False) -> TableStore:
     return TableStore(spark, folder.name.replace("-", "_"), folder.path, any_type=any_type)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

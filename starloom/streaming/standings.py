@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.ratings import mean_rating
 from starloom.operators.joins import skew_join
-from starloom.reports.census import in_leading_city, largest_first
+from starloom.operators.ranking import first_rows
+from starloom.reports.census import LARGEST_FIRST, in_leading_city
 from starloom.reports.fans import happiest, with_names
 from starloom.sources.folders import Versions
 from starloom.streaming.job import StreamingJob
@@ -55,7 +56,7 @@ class CityCensus(StreamingJob):
 
     def result(self) -> DataFrame:
         counts = self.cities.read().selectExpr("group AS city", "count_ratings AS nr_businesses")
-        leader = counts.orderBy(*largest_first()).limit(1).select("city").scalar()
+        leader = first_rows(counts, LARGEST_FIRST, 1).select("city").scalar()
         return counts.withColumn("is_leader", F.col("city").eqNullSafe(leader))
 
 
