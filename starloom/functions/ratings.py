@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 FEW_RATINGS = 5
 # The order of rating league tables, before their tie-breaks.
 BEST_RATED_FIRST = ("-avg_rating", "-count_ratings")
+MEAN_RATING = "try_divide(sum_ratings, count_ratings) AS avg_rating"
 
 
 def rating_totals() -> list[Column]:
@@ -23,7 +24,7 @@ def combined_totals() -> list[Column]:
 
 def mean_rating() -> Column:
     """`avg_rating` from the two totals; null without ratings."""
-    return F.expr("try_divide(sum_ratings, count_ratings) AS avg_rating")
+    return F.expr(MEAN_RATING)
 
 
 def is_on_scale(stars: str = "stars") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import quoted
-from starloom.operators.ranking import first_per_group
+from starloom.operators.ranking import rank_in_group
 
 SURROGATE_KEY = "key_uuid"
 WRITE_ORDER = ("line_no",)
@@ -20,7 +20,7 @@ class NullKeyError(ValueError):
 
 def has_key(key: Sequence[str]) -> Column:
     """Whether no part of the key is null."""
-    return F.expr(" AND ".join(f"{quoted(part)} IS NOT NULL" for part in key))
+    return F.expr(_has_key(key))
 
 
 def require_keys(rows: DataFrame, key: Sequence[str], table: str) -> None:
@@ -30,14 +30,22 @@ def require_keys(rows: DataFrame, key: Sequence[str], table: str) -> None:
         raise NullKeyError(f"{missing} rows of {table} lack their key ({', '.join(key)})")
 
 
-def latest_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = WRITE_ORDER) -> DataFrame:
-    """Per non-null key, the whole row that is greatest by `order`; null is oldest.
+def latest_by_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = WRITE_ORDER, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Per non-null key, the row that is greatest by `order`, with the given columns or all; null is oldest.
 
     Each task discards its own superseded rows before the shuffle, so copies of one key never pile up.
     """
-    return first_per_group(rows.where(has_key(key)), key, [f"-{column}" for column in order])
+    ranked = rows.selectExpr("*", rank_in_group(key, [f"-{column}" for column in order]) + " AS __rank")
+    latest = ranked.where(f"__rank = 1 AND {_has_key(key)}")
+    return latest.selectExpr(*columns) if columns else latest.drop("__rank")
 
 
 def with_surrogate_key(rows: DataFrame) -> DataFrame:
     """Rows with a random UUID each. The values are only fixed once written, so read them from the table."""
     return rows.withColumn(SURROGATE_KEY, F.uuid())
+
+
+def _has_key(key: Sequence[str]) -> str:
+    return " AND ".join(f"{quoted(part)} IS NOT NULL" for part in key)

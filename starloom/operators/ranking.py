@@ -30,8 +30,7 @@ def top_n_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], n: int, rank: str = "rank"
 ) -> DataFrame:
     """The first `n` rows of each group, with their rank from 1. Null is a group like any other."""
-    window = f"PARTITION BY {', '.join(map(quoted, group))} ORDER BY {_sql(order)}"
-    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")
+    return rows.selectExpr("*", f"{rank_in_group(group, order)} AS {rank}").where(f"{rank} <= {n}")
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,5 +49,10 @@ def with_places(rows: DataFrame, last_place: str) -> DataFrame:
     return spread.selectExpr("*", places).drop("__first", last_place)
 
 
+def rank_in_group(group: Sequence[str], order: Sequence[str]) -> str:
+    """The SQL for a row's number from 1 in its group. Only with an upper bound on it is a hot group cut early."""
+    return f"row_number() OVER (PARTITION BY {', '.join(map(quoted, group))} ORDER BY {_sql(order)})"
+
+
 def _sql(order: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name[1:])} DESC" if name[0] == "-" else f"{quoted(name)} NULLS LAST" for name in order)

@@ -19,7 +19,7 @@ LARGEST_FIRST = ("-nr_businesses", "city")
 
 def count_by_city(businesses: DataFrame) -> DataFrame:
     """Each city with `nr_businesses`, its rows that have a business id."""
-    return businesses.groupBy("city").agg(F.count("business_id").alias("nr_businesses"))
+    return businesses.groupBy("city").agg(F.expr("count(business_id) AS nr_businesses"))
 
 
 def leader(businesses: DataFrame) -> DataFrame:

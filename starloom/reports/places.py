@@ -18,11 +18,14 @@ from starloom.sources.tables import BUSINESS
 
 def nearby_competitors(spark: SparkSession, source: Source, metres: float = 500, crowd: int = CROWD) -> DataFrame:
     """For each located business, how many others nearby share a category with it, and the nearest of them."""
-    located = materialize(_located(spark, source).select("id", *AXES, as_set("categories").alias("kind")))
-    listings = located.withColumn("category", F.explode("kind"))
-    # Two businesses meet under every category they share, and count under the first.
-    is_first_shared = F.array_min(F.array_intersect("categories", "kind")) == F.col("category")
-    probes = listings.withColumnRenamed("kind", "categories")
+    located = materialize(_located(spark, source).select("id", *AXES, as_set("categories").alias("categories")))
+    # Two businesses meet under every category they share, and count under the first: where they share none of the
+    # categories before it. Those earlier categories are a listing's kind.
+    listings = located.selectExpr("*", "posexplode(categories) AS (place, category)").selectExpr(
+        "id", *AXES, "category", "slice(categories, 1, place) AS kind"
+    )
+    probes = listings.withColumnRenamed("kind", "earlier")
+    is_first_shared = F.expr("size(earlier) = 0 OR size(kind) = 0 OR NOT arrays_overlap(earlier, kind)")
     rivals = neighbourhoods(probes, listings, chord_of(metres), ["category"], is_first_shared, crowd)
     return located.join(rivals, "id", "left").select(
         F.col("id").alias("business_id"),

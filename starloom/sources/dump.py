@@ -15,6 +15,8 @@ from starloom.sources.tables import REVIEW, TableSpec
 class Dump:
     """A folder with one `NAME.parquet` per table, not yet cleaned: keys may be null or repeated."""
 
+    is_collapsed = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -33,8 +35,10 @@ class Dump:
         `derived` columns are computed first, so that a text's length is shuffled rather than the text.
         """
         rows = self.rows(spec)
-        rows = self._collapse(rows.withColumns(derived) if derived else rows, spec)
-        return rows.selectExpr(*columns, *derived) if columns else rows
+        rows, wanted = rows.withColumns(derived) if derived else rows, [*columns, *derived]
+        if spec.key_is_unique and not self.is_collapsed:
+            return latest_by_key(rows, spec.key, columns=wanted)
+        return rows.select(wanted or "*")
 
     def with_review_text(self, reviews: DataFrame) -> DataFrame:
         """Reviews, given by `review_id` and `line_no`, with their `text`.
@@ -44,15 +48,14 @@ class Dump:
         texts = self.rows(REVIEW).select("line_no", "review_id", "text")
         return reviews.join(texts, ["line_no", "review_id"])
 
-    def _collapse(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        return latest_by_key(rows, spec.key) if spec.key_is_unique else rows
-
     def _path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.dump_name}.parquet"
 
 
 class LoadedDump(Dump):
-    """Keyed tables by logical name, offered as a dump. Their keys are unique, so nothing is collapsed."""
+    """Keyed tables by logical name, offered as a dump. Their keys are unique already."""
+
+    is_collapsed = True
 
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self.tables = tables
@@ -67,9 +70,6 @@ class LoadedDump(Dump):
         declared = [_conformed(table.schema[field.name], field) for field in spec.schema]
         return table.select("line_no", *declared) if spec.has_line_no else table.select(*declared)
 
-    def _collapse(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        return rows
-
 
 Source = str | Dump
 

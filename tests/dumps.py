@@ -160,8 +160,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         line = json.dumps(record, ensure_ascii=one(True, False))
         return {"file_name": file_name, "line": one(*[line] * 40, line[:-4], f"{line} x", f"[{line}]", "7", "", " \t")}
 
+    def delivery(number: int, share: list[dict]) -> dict:
+        files = {f"{name}.json": [row["line"] for row in share if row["file_name"] == f"{name}.json"] for name in makers}
+        content = archive(*[(f"part{number % 5}/{name}", one("\n", "\r\n").join(held)) for name, held in files.items()])
+        return {"archive_id": 7 * number - 12, "path": "same name.tgz", "content": content[: -1 if number == 2 else None]}
+
     makers = {"business": business, "review": review, "user": user, "tip": remark, "checkin": checkin}
     listed, changes = [business() for _ in range(160)], [change(number) for number in range(400)]
+    lines = [staged_line() for _ in range(900)]
     return {
         "businesses": listed,
         "businesses_next": [one(row, row, row | {"state": None}, business()) for row in listed[20:]],
@@ -170,5 +176,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "tips": [remark() | {"likes": one(0, 1, None)} for _ in range(200)],
         "checkins": [checkin() for _ in range(80)] * 2,
         "review_feed": chance.sample(changes + changes[:60], 460),
-        "staged_lines": [staged_line() for _ in range(900)],
+        "staged_lines": lines,
+        "dump_archives": [delivery(number, lines[number::6]) for number in range(6)],
     }

@@ -87,6 +87,12 @@ def test_inferred_columns_keep_keys_as_text_and_stars_as_numbers(spark, tmp_path
     assert_rows(reviews, [("r1", None, 4.0, [], "1"), (None, None, None, None, "n/a")])
 
 
+def test_fields_that_differ_only_in_case_both_become_columns(spark, tmp_path):
+    (tmp_path / "review.json").write_text(json_lines({"review_id": "r1", "Review_ID": "other", "Text": 1, "text": "a"}))
+    reviews = JsonFolders(Location(spark, str(tmp_path))).read(REVIEW)
+    assert reviews.first().asDict() == {"review_id": "r1", "Review_ID_2": "other", "Text_2": 1, "text": "a"}
+
+
 @pytest.mark.parametrize("spec", [BUSINESS, NEXT_BUSINESS, REVIEW, REVIEW_CHANGE], ids=lambda spec: spec.name)
 def test_json_folders_give_back_what_was_written_and_are_written_once(spark, awkward, tmp_path, spec, caplog):
     folders, rows = JsonFolders(Location(spark, str(tmp_path))), Dump(spark, awkward).delivered(spec)
