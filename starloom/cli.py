@@ -32,6 +32,7 @@ TEXT_OPTIONS = {
 SWITCHES = {
     "expand": "expand the archives, or load what is staged already",
     "any_type": "store booleans, structs and other types too",
+    "collapse_keys": "read JSON files as keyed tables would hold them",
     "strict_keys": "fail on records without a key",
 }
 
@@ -57,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     settings = read_settings(options.settings, **{name: getattr(options, name) for name in TEXT_OPTIONS | SWITCHES})
-    spark = build_session(options.master)
+    spark = build_session(options.master, settings.spark_conf)
     try:
         if options.command == "run":
             _run(spark, settings)

@@ -8,6 +8,11 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A file system setting, whether it was made as `spark.hadoop.<name>` or in Hadoop's own files."""
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
 class Location:
     """A file or folder, resolved against the file system that its own scheme names."""
 
@@ -50,6 +55,11 @@ class Location:
             return []
         return [self / name for name in sorted(s.getPath().getName() for s in system.listStatus(path))]
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

@@ -2,7 +2,7 @@
 
 import datetime
 
-# Models that are judged on later reviews learn from those before this day, unless they are given another.
+# Models that are tested on later reviews learn from those before this day, unless they are given another.
 TRAINING_END = datetime.date(2016, 1, 1)
 # The rating that is predicted when there is nothing to learn from.
 NEUTRAL_STARS = 3.0

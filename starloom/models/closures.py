@@ -15,7 +15,7 @@ from starloom.scratch import materialize_measured
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.tables import BUSINESS, REVIEW
 
-# About a quarter of all ids. Whether these businesses are open is not learnt from, so they can judge the model.
+# About a quarter of all ids. Whether these businesses are open is not learnt from, so they can test the model.
 HELD_OUT_IDS = r"\A[A-P]"
 
 # `silence` is the days since the last review; the second feature is how many reviews were due in that time.
@@ -45,9 +45,8 @@ def closed_business_scores(spark: SparkSession, source: Source, held_out_ids: st
             F.max("day").alias("last_day"),
         )
     )
-    listings = dump.current(
-        BUSINESS, "business_id", "is_open", "stars", "review_count", "hours", held_out=F.col("business_id").rlike(held_out_ids)
-    )
+    held_out = F.col("business_id").rlike(held_out_ids)
+    listings = dump.current(BUSINESS, "business_id", "is_open", "stars", "review_count", "hours", held_out=held_out)
     label = F.expr("IF(NOT held_out AND is_open IN (0, 1), 1D - is_open, NULL)")
     businesses, seen = materialize_measured(
         listings.join(histories, "business_id", "left").withColumn("label", label),
@@ -59,7 +58,7 @@ def closed_business_scores(spark: SparkSession, source: Source, held_out_ids: st
         today = F.lit(businesses.agg(F.percentile_approx("last_day", 0.99)).first()[0])
         features = [F.coalesce(F.expr(feature).cast("double"), F.lit(0.0)) for feature in FEATURES]
         described = businesses.withColumn("silence", F.greatest(today - F.col("last_day"), F.lit(0)))
-        examples = described.select("label", array_to_vector(F.array(*features)).alias("features")).dropna(subset="label")
+        examples = described.dropna(subset="label").withColumn("features", array_to_vector(F.array(*features)))
         model = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4).fit(examples)
         log_odds = sum_of(feature * weight for feature, weight in zip(features, model.coefficients.tolist()))
         scored = described.withColumn("closed_score", logistic(log_odds + model.intercept))

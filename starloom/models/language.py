@@ -30,6 +30,7 @@ VOCABULARY_SIZE = 2_000
 # Words that are spread over the businesses by chance alone have a dispersion of about 1.
 MIN_DISPERSION = 2.0
 WORDS_PER_TOPIC = 8
+TOPIC_TRAINING = {"maxIter": 12, "subsamplingRate": 1.0, "learningOffset": 1.0, "optimizeDocConcentration": False}
 TOPIC_COLUMNS = "business_id string, topic int, top_words string, share double"
 
 
@@ -78,8 +79,7 @@ def review_topics(spark: SparkSession, source: Source, n_topics: int = 10) -> Da
     # At most VOCABULARY_SIZE words are collected and broadcast.
     spelled = [row.word for row in sorted(vocabulary.collect())]
     documents = _count_vectors(counts.join(F.broadcast(vocabulary), "word", "left"), len(spelled))
-    lda = LDA(k=n_topics, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, optimizeDocConcentration=False, seed=SEED)
-    model = lda.fit(documents)
+    model = LDA(k=n_topics, seed=SEED, **TOPIC_TRAINING).fit(documents)
     topics = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
     top_words = F.lit([" ".join(spelled[index] for index in topic.termIndices) for topic in topics])
     mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
@@ -115,4 +115,5 @@ def _count_vectors(counts: DataFrame, size: int) -> DataFrame:
     vector = f"struct(0Y AS type, {size} AS size, entries.index AS indices, entries.value AS values) AS features"
     documents = counts.groupBy("business_id").agg(F.expr(f"{entries} AS entries")).selectExpr("business_id", vector)
     materialize(documents.repartition(task_count(spark), "business_id"), folder)
-    return spark.read.schema(StructType().add("business_id", "string").add("features", VectorUDT())).parquet(folder.path)
+    schema = StructType().add("business_id", "string").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(folder.path)

@@ -79,6 +79,7 @@ def predict_ratings(
     for _ in range(sweeps):
         businesses = materialize(fit("business_id", users))
         users = fit("user_id", businesses)
-    future = skew_join(skew_join(ratings.where("NOT is_past"), businesses, "business_id", "left"), users, "user_id", "left")
+    future = skew_join(ratings.where("NOT is_past"), businesses, "business_id", "left")
+    future = skew_join(future, users, "user_id", "left")
     predicted = clipped_to_scale(mean + zero_if_null("business_id_offset") + zero_if_null("user_id_offset"))
     return future.select("review_id", "user_id", "business_id", "stars", predicted.alias("predicted_stars"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import union_all
-from starloom.operators.graphs import contract
+from starloom.operators.graphs import relabelled
 from starloom.operators.joins import skew_join
 from starloom.operators.network import Network, both_ways
 from starloom.scratch import LoopState, materialize
@@ -26,7 +26,7 @@ def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (6, 5))
     edges, levels = edges.selectExpr("a", "b", "1L AS weight"), []
     for sweeps in sweeps_per_level:
         if levels:
-            edges = materialize(contract(edges, levels[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+            edges = materialize(relabelled(edges, levels[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
         with Network(both_ways(edges)) as network:
             levels.append(_move_nodes(network, sweeps))
     final = levels.pop()
@@ -37,9 +37,10 @@ def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (6, 5))
 
 def _move_nodes(network: Network, sweeps: int) -> DataFrame:
     state, nodes = LoopState(), network.nodes.selectExpr("*", "node AS label")
+    kept = network.nodes.columns
     for sweep in range(sweeps):
         label = f"IF(pmod(hash(node, {sweep}), 100) < {MOVING_PERCENT}, preferred, label) AS label"
-        moved = _preferences(network, nodes).selectExpr("node", "degree", "shards", label, "preferred != label AS restless")
+        moved = _preferences(network, nodes).selectExpr(*kept, label, "preferred != label AS restless")
         nodes = state.advance(moved, restless=F.count_if("restless")).drop("restless")
         if not state.metrics["restless"]:
             break

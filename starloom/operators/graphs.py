@@ -33,7 +33,7 @@ def pointing_upward(edges: DataFrame, values: DataFrame, column: str) -> DataFra
     return with_both_ends(edges, values, column).selectExpr(f"IF({upward}, a, b) AS low", f"IF({upward}, b, a) AS high")
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Edges with each end replaced by its `label`, the smaller one as `a`."""
     ends = [F.least("a_label", "b_label").alias("a"), F.greatest("a_label", "b_label").alias("b")]
     return with_both_ends(edges, labels, "label").select(*ends, *edges.drop("a", "b").columns)
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or remaining.metrics["edges"]:
         proposals = edges.select("a", "b").mapInArrow(graph_tasks.label_components, "node bigint, label bigint")
         passes.append(materialize(proposals.groupBy("node").agg(F.min("label").alias("label"))))
-        between = contract(edges, passes[-1]).where(F.col("a") != F.col("b")).select("a", "b")
+        between = relabelled(edges, passes[-1]).where(F.col("a") != F.col("b")).select("a", "b")
         edges = remaining.advance(between.distinct(), edges=F.count("*"))
     remaining.close()
 

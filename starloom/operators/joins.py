@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SIEVE_WORDS = 1 << 22
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join, shaped so that Spark can always split its hot partitions.
@@ -27,3 +29,14 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     twins = {key: f"__wanted_{key}" for key in keys.columns}
     equal = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
     return rows.join(keys.withColumnsRenamed(twins), F.expr(equal), "left_semi")
+
+
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All `matching` rows and a few more, found without shuffling `rows`: a step before joining a far larger table.
+
+    The keys are hashed into a bitmap. It is broadcast as at most SIEVE_WORDS rows, however many keys there are.
+    """
+    bit = f"pmod(xxhash64({', '.join(keys.columns)}), {SIEVE_WORDS * 64})"
+    word, mask = f"({bit} DIV 64)", f"shiftleft(1L, int({bit} & 63))"
+    sieve = keys.groupBy(F.expr(f"{word} AS __word")).agg(F.expr(f"bit_or({mask}) AS __bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = __word AND {mask} & __bits != 0"), "left_semi")

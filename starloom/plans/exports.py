@@ -24,6 +24,13 @@ WIDE_COLUMNS = [
 ]
 
 
+def export_reviews_as_json(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Write every review row back to JSON lines, null fields included, and read them again unchanged."""
+    folders = JsonFolders(_target(spark, target))
+    folders.create(REVIEW, open_dump(spark, source).delivered(REVIEW))
+    return folders.read(REVIEW)
+
+
 def export_wide_reviews(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write each review with its business and author to a Parquet folder per year, and read that back."""
     dump, folder = open_dump(spark, source), _target(spark, target)

@@ -36,6 +36,7 @@ def apply_changes(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     """Keyed reviews after a feed, with their `origin`: 'kept', 'updated' or 'inserted'.
 
     Columns that the feed does not carry, such as votes, stay as they are. Applying a feed again changes nothing.
+    Stored texts stay where they are if the feed is small enough to broadcast, or if the table is bucketed.
     """
     deciding = latest_by_key(feed, REVIEW.key, CHANGE_ORDER)
     changes = deciding.select("review_id", F.struct("op", *CHANGED_COLUMNS).alias("change"))
@@ -46,8 +47,8 @@ def apply_changes(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     values["origin"] = (
         F.when(origin.isNull(), "inserted").when(change.isNotNull() & (origin == "kept"), "updated").otherwise(origin)
     )
-    merged = reviews.join(changes, "review_id", "full").where(~change["op"].eqNullSafe("delete"))
-    return merged.withColumns(values).select(reviews.columns)
+    merged = union_all([reviews.join(changes, "review_id", "left"), changes.join(reviews, "review_id", "left_anti")])
+    return merged.where(~change["op"].eqNullSafe("delete")).withColumns(values).select(reviews.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import side_by_side
 from starloom.functions.columns import literal_rows, union_all
+from starloom.functions.dates import valid_day
 from starloom.functions.sets import set_text
-from starloom.operators.keys import SURROGATE_KEY, has_key
+from starloom.operators.keys import SURROGATE_KEY, has_key, latest_by_key
 from starloom.scratch import scratch_folder
 from starloom.settings import Settings
 from starloom.sources.dataset import dataset_sizes, open_dataset, open_storage
@@ -58,6 +59,15 @@ def store_tips_by_key(spark: SparkSession, source: Source, store: TableStore | N
     return store.read(TIP).select("user_id", "business_id", "line_no", "date", "text", "likes")
 
 
+def newest_tips(spark: SparkSession, source: Source) -> DataFrame:
+    """Each user's newest tip per business by its date, for deliveries whose line order means nothing.
+
+    Tips of one day are decided by their content, so the result does not depend on the order of the rows.
+    """
+    tips = open_dump(spark, source).rows(TIP).withColumn("day", valid_day("date"))
+    return latest_by_key(tips, TIP.key, ["day", "likes", "text", "date"], columns=TIP.schema.names)
+
+
 def store_checkins_surrogate_key(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
     """Store every check-in row of a business under a key of its own, and read the table back."""
     store = store or scratch_store(spark)

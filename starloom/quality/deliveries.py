@@ -69,14 +69,14 @@ def quarantine_staged_lines(
     quarantine = Location(spark, target or scratch_folder(spark, "quarantine").path)
 
     def write(folder: Location) -> None:
-        with temporary_folder(spark, "judged") as scratch:
-            judged = materialize(_judge_alone(lines), scratch)
-            keyless = judged.where(F.col("reason") == "null_key").count() if strict_keys else 0
+        with temporary_folder(spark, "classified") as scratch:
+            classified = materialize(_classify(lines), scratch)
+            keyless = classified.where(F.col("reason") == "null_key").count() if strict_keys else 0
             if keyless:
                 raise NullKeyError(f"{keyless} staged lines lack their key")
             # Stray files share one folder, so that the number of folders does not depend on the data.
             file = F.when(F.col("reason") == "unknown_file", "other").otherwise(F.col("file_name"))
-            rejected = lines.join(_rejections(judged), "line_no").withColumn("file", file)
+            rejected = lines.join(_rejections(classified), "line_no").withColumn("file", file)
             rejected.write.parquet(folder.path, partitionBy=["file", "reason"])
 
     write_once(quarantine, write)
@@ -84,7 +84,7 @@ def quarantine_staged_lines(
     return spark.read.schema(schema).parquet(quarantine.path).select(schema.names)
 
 
-def _judge_alone(lines: DataFrame) -> DataFrame:
+def _classify(lines: DataFrame) -> DataFrame:
     """Each line's `key`, and the `reason` for which it is rejected whatever the other lines are."""
     file_name = F.col("file_name")
     key = F.coalesce(*[F.when(file_name == spec.file_name(), line_key("line", spec)) for spec in DATASET])
@@ -97,9 +97,9 @@ def _judge_alone(lines: DataFrame) -> DataFrame:
     return with_costly_column(lines, "key", key).select("line_no", "file_name", "key", reason.alias("reason"))
 
 
-def _rejections(judged: DataFrame) -> DataFrame:
+def _rejections(classified: DataFrame) -> DataFrame:
     collapsed_files = [spec.file_name() for spec in DATASET if spec.key_is_unique]
-    competing = judged.where(F.col("reason").isNull() & F.col("file_name").isin(collapsed_files))
+    competing = classified.where(F.col("reason").isNull() & F.col("file_name").isin(collapsed_files))
     contested = (
         competing.groupBy("file_name", "key")
         .agg(F.max("line_no").alias("kept_line_no"), F.count("*").alias("lines"))
@@ -110,4 +110,4 @@ def _rejections(judged: DataFrame) -> DataFrame:
         .where(F.col("line_no") < F.col("kept_line_no"))
         .select("line_no", F.lit("superseded").alias("reason"), "kept_line_no")
     )
-    return union_all([judged.where(F.col("reason").isNotNull()).select("line_no", "reason"), superseded])
+    return union_all([classified.where(F.col("reason").isNotNull()).select("line_no", "reason"), superseded])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.filesystem import Location
@@ -18,10 +18,11 @@ from starloom.sources.tables import BUSINESS, REVIEW
 # 2^14 registers or retained hashes per sketch, for a standard error below 1%.
 SKETCH_BITS = 14
 PERCENTILES = (10, 25, 50, 75, 90, 99)
-# Quantiles are off by at most one part in this many of a group's rows.
-RANK_ACCURACY = 2_000
 # A key is hot if it holds more than one row in this many.
 HOT_SHARE = 1_000
+# The tasks' sketches are first merged in this many lanes, so that no one task has to take in all of them.
+MERGE_LANES = 512
+LANE = f"pmod(spark_partition_id(), {MERGE_LANES}) AS lane"
 
 
 def approx_city_reviewers(spark: SparkSession, source: Source, summaries: str | None = None) -> DataFrame:
@@ -31,10 +32,14 @@ def approx_city_reviewers(spark: SparkSession, source: Source, summaries: str |
     """
     dump, folder = open_dump(spark, source), Location(spark, summaries or scratch_folder(spark, "sketches").path)
     reviews = dump.rows(REVIEW).select("business_id", "user_id", F.year(valid_day("date")).alias("year")).dropna()
+    merged = [F.sum("n_rows").alias("n_rows"), F.hll_union_agg("authors").alias("authors")]
     yearly = (
         skew_join(reviews, dump.current(BUSINESS, "business_id", "city").dropna(), "business_id")
-        .groupBy("city", "year")
+        .selectExpr("*", LANE)
+        .groupBy("city", "year", "lane")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("authors"))
+        .groupBy("city", "year")
+        .agg(*merged)
     )
     write_once(folder, lambda pending: yearly.write.parquet(pending.path))
     return (
@@ -42,46 +47,51 @@ def approx_city_reviewers(spark: SparkSession, source: Source, summaries: str |
         .parquet(folder.path)
         .withColumn("period", F.explode(F.array(F.format_string("%04d", "year"), F.lit("all"))))
         .groupBy("city", "period")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_reviewers"))
+        .agg(*merged)
+        .select("city", "period", "n_rows", F.hll_sketch_estimate("authors").alias("approx_reviewers"))
     )
 
 
-def approx_review_length_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Typical and extreme text lengths for each star value, from mergeable quantile summaries."""
-    lengths = F.percentile_approx(F.length("text"), [percent / 100 for percent in PERCENTILES], RANK_ACCURACY)
-    by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "lengths")).alias("percentile", "length")
+def review_length_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Typical and extreme text lengths for each star value.
+
+    The summary is a count per length, whose size is bounded by the longest text and which happens to be exact.
+    """
+    same_stars = Window.partitionBy("stars")
     return (
         open_dump(spark, source)
         .rows(REVIEW)
-        .where(F.col("text").isNotNull())
-        .groupBy("stars")
-        .agg(F.count("*").alias("n_rows"), lengths.alias("lengths"))
-        .select("stars", "n_rows", by_percentile)
-        .select("stars", "percentile", "n_rows", F.col("length").cast("bigint").alias("approx_length"))
+        .where("text IS NOT NULL")
+        .groupBy("stars", F.length("text").cast("bigint").alias("approx_length"))
+        .count()
+        .withColumn("n_rows", F.sum("count").over(same_stars))
+        .withColumn("so_far", F.sum("count").over(same_stars.orderBy("approx_length")))
+        .withColumn("percentile", F.explode(F.lit(list(PERCENTILES))))
+        .where("(so_far - count) * 100 < n_rows * percentile AND n_rows * percentile <= so_far * 100")
+        .select("stars", "percentile", "n_rows", "approx_length")
     )
 
 
 def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The businesses and users that hold more than a thousandth of the reviews, in one pass.
 
-    Tasks exchange one frequent-items sketch each, never the keys. The sketch does not count too low, and
-    with 20,000 counters it counts less than one row in 5,000 too high.
+    Tasks exchange frequent-items sketches, never the keys. A sketch does not count too low, and with 10,000
+    counters it counts less than one row in 2,500 too high.
     """
-    summaries = [
-        F.struct(
-            F.lit(key).alias("key_column"),
-            F.count(key).alias("n_rows"),
-            F.expr(f"approx_top_k({key}, {2 * HOT_SHARE}, {20 * HOT_SHARE})").alias("frequent"),
-        )
-        for key in ("business_id", "user_id")
-    ]
+    counters = 10 * HOT_SHARE
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * HOT_SHARE}) AS frequent"
     return (
         open_dump(spark, source)
         .rows(REVIEW)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        .unpivot([], ["business_id", "user_id"], "key_column", "key_value")
+        .dropna()
+        .selectExpr("*", LANE)
+        .groupBy("key_column", "lane")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(key_value, {counters}) AS sketch"))
+        .groupBy("key_column")
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr(frequent))
         .select("key_column", F.inline("frequent").alias("key_value", "approx_rows"), "n_rows")
-        .where(F.col("key_value").isNotNull() & (F.col("approx_rows") * HOT_SHARE > F.col("n_rows")))
+        .where(F.col("approx_rows") * HOT_SHARE > F.col("n_rows"))
     )
 
 
@@ -93,10 +103,12 @@ def approx_city_audience_overlap(spark: SparkSession, source: Source, n_cities:
     reviews = dump.rows(REVIEW).select("business_id", "user_id").dropna()
     authors = skew_join(reviews, businesses.join(F.broadcast(largest), "city"), "business_id")
     sketches = (
-        authors.select("city", F.xxhash64("user_id").alias("author"))
+        authors.selectExpr("city", "xxhash64(user_id) AS author", LANE)
         .unionByName(largest, allowMissingColumns=True)
-        .groupBy("city")
+        .groupBy("city", "lane")
         .agg(F.theta_sketch_agg("author", SKETCH_BITS).alias("authors"))
+        .groupBy("city")
+        .agg(F.theta_union_agg("authors", SKETCH_BITS).alias("authors"))
     )
     # Only the `n_cities` sketches are gathered and paired, whatever the size of the data.
     pairs = (

@@ -60,11 +60,14 @@ class Versions:
     def current(self) -> Location | None:
         return next(filter(is_finished, reversed(self._attempts())), None)
 
-    def publish(self, rows: DataFrame) -> Location:
+    def publish(self, write: Callable[[Location], None]) -> Location:
+        """Let `write` fill the folder of the next version."""
         attempts = self._attempts()
+        if attempts and not is_finished(attempts[-1]):
+            log.warning("%s was left by a run that was killed; it is never read and can be removed", attempts[-1])
         number = int(attempts[-1].name[1:9]) + 1 if attempts else 1
         version = FreshFolder(self.folder, f"v{number:08d}")
-        _fill(version, lambda folder: rows.write.parquet(folder.path))
+        _fill(version, write)
         return version
 
     def read(self) -> DataFrame:

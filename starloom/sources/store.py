@@ -18,6 +18,8 @@ from starloom.sources.folders import Versions
 from starloom.sources.store_types import check_storable
 from starloom.sources.tables import TableSpec
 
+BUCKETS_FILE = "_buckets"
+
 log = logging.getLogger(__name__)
 
 
@@ -33,7 +35,8 @@ class TableStore:
 
     The files say what is finished, so a new session with an empty catalog finds the tables again.
     `location` defaults to the database's folder in the warehouse, `table_names` maps logical names to
-    physical ones, and `any_type` lifts the restriction of columns to the store's types.
+    physical ones, and `any_type` lifts the restriction of columns to the store's types. With `buckets`, new
+    tables are bucketed and sorted by key, so that later merges do not shuffle them.
     """
 
     def __init__(
@@ -43,12 +46,14 @@ class TableStore:
         location: str | None = None,
         table_names: Mapping[str, str] | None = None,
         any_type: bool = False,
+        buckets: int = 0,
     ) -> None:
         self.spark = spark
         self.database = database
         self.location = location
         self.table_names = table_names or {}
         self.any_type = any_type
+        self.buckets = buckets
 
     def name_of(self, spec: TableSpec) -> str:
         """The table's full name in the catalog, quoted for SQL."""
@@ -80,8 +85,10 @@ class TableStore:
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make `rows`, which may bring new columns, the table's content. Until then the old one is read."""
         self.check(spec, rows.schema)
-        stored = lists_as_sets(rows)
-        self._register(spec, self._versions(spec).publish(stored), stored.schema)
+        stored, versions = lists_as_sets(rows), self._versions(spec)
+        current = versions.current()
+        buckets = _buckets_of(current) if current else self.buckets
+        self._register(spec, versions.publish(lambda folder: self._write(spec, stored, folder, buckets)), stored.schema)
 
     def check(self, spec: TableSpec, schema: StructType) -> None:
         """Fail if this store would refuse a table with that schema."""
@@ -107,13 +114,31 @@ class TableStore:
             return None
         return self.spark.sql(f"SHOW TBLPROPERTIES {name} ('version')").first()["value"]
 
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.folder.path)}")
+
+    def _write(self, spec: TableSpec, rows: DataFrame, version: Location, buckets: int) -> None:
+        if not buckets:
+            rows.write.parquet(version.path)
+            return
+        # Spark writes buckets only into a table. This one is external, so dropping it leaves the files.
+        self._create_database()
+        draft = f"{quoted(self.database)}.{version.name.replace('-', '_')}"
+        writer = rows.repartition(buckets, *spec.key).write.bucketBy(buckets, *spec.key).sortBy(*spec.key)
+        writer.saveAsTable(draft, format="parquet", path=version.path)
+        self.spark.sql(f"DROP TABLE {draft}")
+        (version / BUCKETS_FILE).write_text(str(buckets))
+
     def _register(self, spec: TableSpec, version: Location, schema: StructType) -> None:
-        name, place, schema = self.name_of(spec), _literal(version.path), schema.toNullable()
-        properties = f"TBLPROPERTIES ('version' = {_literal(version.name)}, 'key' = {_literal(','.join(spec.key))})"
+        name, place, schema, key = self.name_of(spec), _literal(version.path), schema.toNullable(), ", ".join(spec.key)
+        properties = f"TBLPROPERTIES ('version' = {_literal(version.name)}, 'key' = {_literal(key)})"
         if not self.spark.catalog.tableExists(name):
-            database, folder = quoted(self.database), _literal(self.folder.path)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
-            self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {place} {properties}")
+            buckets = _buckets_of(version)
+            layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
+            self._create_database()
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {place} {properties}"
+            )
             return
         known = self.spark.table(name).columns
         added = StructType([field for field in schema if field.name not in known])
@@ -129,5 +154,10 @@ def scratch_store(spark: SparkSession, any_type: bool = False) -> TableStore:
     return TableStore(spark, folder.name.replace("-", "_"), folder.path, any_type=any_type)
 
 
+def _buckets_of(version: Location) -> int:
+    file = version / BUCKETS_FILE
+    return int(file.read_text()) if file.exists() else 0
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,7 +1,7 @@
 """Jobs over the feed of review changes by event time.
 
-None of them sets a watermark. That would drop a change because of what else happened to arrive before it,
-whereas here lateness is judged, if at all, by a change's own two timestamps.
+None of them sets a watermark on event time. That would drop a change because of what else happened to arrive
+before it, whereas here lateness is decided, if at all, by a change's own two timestamps.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.functions.columns import union_all
 from starloom.functions.ratings import FEW_RATINGS, mean_rating, rating_totals
 from starloom.sources.tables import REVIEW_CHANGE
-from starloom.streaming.job import StreamingJob, once_per_change
+from starloom.streaming.job import FeedJob
 from starloom.streaming.live_tables import LiveTable
 
 COUNTED_OPS = {"create": "n_created", "edit": "n_edited", "delete": "n_deleted"}
@@ -25,14 +25,15 @@ def arrived_later_than(hours: int) -> Column:
     return F.expr(f"received_ts > event_ts + INTERVAL {hours} HOURS")
 
 
-class FeedLanding(StreamingJob):
+class FeedLanding(FeedJob):
     """Lands each change exactly once: usable ones in a folder per day of receipt, the others in quarantine."""
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         unusable = F.col("review_id").isNull() | F.col("event_ts").isNull() | ~F.col("op").isin(*COUNTED_OPS)
         route = F.when(unusable, "rejected").when(arrived_later_than(1), "late").otherwise("on_time")
         routed = stream.withColumns({"received_day": F.col("received_ts").cast("date"), "route": route})
-        accepted, rejected = (once_per_change(routed.where(side)).writeStream for side in (~unusable, unusable))
+        accepted = self.once_per_change(routed.where(~unusable), *routed.columns).writeStream
+        rejected = self.once_per_change(routed.where(unusable), *routed.columns).writeStream
         return [
             accepted.format("parquet").partitionBy("received_day").option("path", (self.folder / "landed").path),
             rejected.format("parquet").option("path", (self.folder / "quarantine").path),
@@ -44,20 +45,21 @@ class FeedLanding(StreamingJob):
         return union_all(reader.parquet((self.folder / name).path) for name in ("landed", "quarantine"))
 
 
-class HourlyCityActivity(StreamingJob):
+class HourlyCityActivity(FeedJob):
     """Changes per city and hour of event time, leaving out those received more than a day late."""
 
-    def __init__(self, spark: SparkSession, folder: str, businesses: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, businesses: DataFrame, forget_after: str | None = None
+    ) -> None:
+        super().__init__(spark, folder, forget_after)
         self.businesses = self.keep("businesses", businesses.select("business_id", "city"))
         counts = ", ".join(f"{name} bigint" for name in ("n_changes", *COUNTED_OPS.values()))
         columns = f"city string, hour_start timestamp_ntz, {counts}, avg_new_rating double"
         self.hours = LiveTable(self.folder / "hours", columns, ["city", "hour_start"])
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        timely = stream.where(~arrived_later_than(24)).select("change_id", "op", "business_id", "stars", "event_ts")
         hourly = (
-            once_per_change(timely)
+            self.once_per_change(stream.where(~arrived_later_than(24)), "op", "business_id", "stars", "event_ts")
             .join(self.businesses, "business_id")
             .groupBy("city", F.window("event_ts", "1 hour"))
             .agg(
@@ -73,21 +75,21 @@ class HourlyCityActivity(StreamingJob):
         return self.hours.read()
 
 
-class LowRatingAlerts(StreamingJob):
+class LowRatingAlerts(FeedJob):
     """Businesses with more than five new ratings of mean 2 or less within 24 hours, checked every six hours.
 
     An alert is withdrawn if late arrivals lift its window's mean.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+        super().__init__(spark, folder, forget_after)
         columns = "business_id string, window_start timestamp_ntz, count_ratings bigint, avg_rating double"
         self.busy_windows = LiveTable(self.folder / "alerts", columns, ["business_id", "window_start"])
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        created = stream.where(F.col("op") == "create").select("change_id", "business_id", "stars", "event_ts")
+        needed = ["business_id", "stars", "event_ts"]
         busy = (
-            once_per_change(created.dropna())
+            self.once_per_change(stream.where(F.col("op") == "create").dropna(subset=needed), *needed)
             .groupBy("business_id", F.window("event_ts", "24 hours", "6 hours"))
             .agg(*rating_totals())
             .where(F.col("count_ratings") > FEW_RATINGS)

@@ -12,26 +12,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.columns import union_all
 from starloom.operators.joins import skew_join
-from starloom.streaming.job import StreamingJob, once_per_change
+from starloom.streaming.job import FeedJob
 from starloom.streaming.live_tables import LiveTable
 
 SILENCE_MINUTES = 30
 SPAN_COLUMNS = "user_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_changes bigint"
 
 
-class ReviewerSessions(StreamingJob):
+class ReviewerSessions(FeedJob):
     """Keeps the table of sittings. A late change may extend one or join two, however old they are."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+        super().__init__(spark, folder, forget_after)
         self.visits = LiveTable(self.folder / "visits", f"{SPAN_COLUMNS}, slot bigint, business_id string", key=[])
         self.sessions = LiveTable(
             self.folder / "sessions", f"{SPAN_COLUMNS}, n_businesses bigint", key=["user_id", "first_ts"]
         )
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        changes = stream.select("change_id", "user_id", "business_id", "event_ts")
-        return [once_per_change(changes.dropna(subset=["user_id", "event_ts"])).writeStream.foreachBatch(self._process)]
+        timed = stream.dropna(subset=["user_id", "event_ts"])
+        changes = self.once_per_change(timed, "user_id", "business_id", "event_ts")
+        return [changes.writeStream.foreachBatch(self._process)]
 
     def result(self) -> DataFrame:
         return self._sessions()
@@ -54,7 +55,7 @@ class ReviewerSessions(StreamingJob):
             .groupBy("user_id", "first_ts", "last_ts", "n_changes")
             .agg(F.count_distinct("business_id").alias("n_businesses"))
         )
-        withdrawn = changed.select("user_id", F.explode(F.array_remove("absorbed", F.col("first_ts"))).alias("first_ts"))
+        withdrawn = changed.selectExpr("user_id", "explode(array_remove(absorbed, first_ts)) AS first_ts")
         self.sessions.upsert(union_all([counted, withdrawn]), batch_id)
 
 

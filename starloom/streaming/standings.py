@@ -86,7 +86,7 @@ class TopFans(StreamingJob):
             "review_id AS key", "line_no AS version", "user_id AS group", "IF(city IS NULL, NULL, stars) AS stars"
         )
         self.ratings.apply(records, batch_id)
-        self.reports.publish(self._report())
+        self.reports.publish(lambda version: self._report().write.parquet(version.path))
 
     def _report(self) -> DataFrame:
         city = self.businesses.select("city").limit(1).scalar()

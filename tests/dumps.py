@@ -81,7 +81,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     reviews = [f"r{number}" for number in range(2500)] + [""] * 20 + [None] * 20
     days = [f"{year}-{month:02}-{day:02}" for year in (2015, 2016) for month in (1, 2, 12) for day in (1, 2, 31)]
     days += ["2016-02-29", "2015-02-29", "2016-1-2", " 2016-01-02", "2016-01-02\n", "2016-01-02T10", "2016", "", None]
-    vocabulary = "rude Staff LOVELY coffee overpriced brakes café cafe\u0301 don't 4x4 店の Отлично \U0001f642 \n".split(" ")
+    vocabulary = ["rude", "Staff", "LOVELY", "coffee", "overpriced", "brakes", "café", "cafe\u0301", "don't", "4x4"]
+    vocabulary += ["店の", "Отлично", "\U0001f642", "\n"]
 
     def one(*values):
         return chance.choice(values)
@@ -137,8 +138,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def checkin() -> dict:
-        entries = [f"{day}-{hour}:{hour + 1}" for day in ("Mon", "Tue", "Wed", "Fri", "Sun") for hour in (0, 1, 2, 7, 17, 22)]
-        entries += ["Mon-09:3", "Sat-3:0", "Sat-4:999999999", "Sat-5:1234567890", "Mon-24:1", "mon-1:1", "Fri-9", "Mon-1:1\n"]
+        weekdays = ("Mon", "Tue", "Wed", "Fri", "Sun")
+        entries = [f"{day}-{hour}:{hour + 1}" for day in weekdays for hour in (0, 1, 2, 7, 17, 22)]
+        entries += ["Mon-09:3", "Sat-3:0", "Sat-4:999999999"]
+        entries += ["Sat-5:1234567890", "Mon-24:1", "mon-1:1", "Fri-9", "Mon-1:1\n"]
         return {"business_id": hot(businesses), "time": some(entries, 12)}
 
     def change(number: int) -> dict:
@@ -161,9 +164,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return {"file_name": file_name, "line": one(*[line] * 40, line[:-4], f"{line} x", f"[{line}]", "7", "", " \t")}
 
     def delivery(number: int, share: list[dict]) -> dict:
-        files = {f"{name}.json": [row["line"] for row in share if row["file_name"] == f"{name}.json"] for name in makers}
-        content = archive(*[(f"part{number % 5}/{name}", one("\n", "\r\n").join(held)) for name, held in files.items()])
-        return {"archive_id": 7 * number - 12, "path": "same name.tgz", "content": content[: -1 if number == 2 else None]}
+        files = {spec.file_name(): [] for spec in DATASET}
+        for row in share:
+            files.get(row["file_name"], []).append(row["line"])
+        entries = [(f"part{number % 5}/{name}", one("\n", "\r\n").join(held)) for name, held in files.items()]
+        content = archive(*entries)[:-1] if number == 2 else archive(*entries)
+        return {"archive_id": 7 * number - 12, "path": "same name.tgz", "content": content}
 
     makers = {"business": business, "review": review, "user": user, "tip": remark, "checkin": checkin}
     listed, changes = [business() for _ in range(160)], [change(number) for number in range(400)]

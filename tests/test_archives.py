@@ -11,6 +11,7 @@ from starloom.filesystem import Location
 from starloom.quality.deliveries import archive_inventory
 from starloom.sources.archives import list_archives
 from starloom.sources.staging import StagingFolder
+from starloom.sources.tar_tasks import Files
 from tests.comparing import assert_rows
 from tests.dumps import FOLDER, LINK, archive
 
@@ -102,8 +103,8 @@ def test_only_safe_entries_of_complete_archives_are_staged(spark, tmp_path, drop
     (drop / "10-ok.tar.gz").write_bytes(archive(("d/a.json", "later")))
     (drop / "3-ignored.zip").write_bytes(archive(("d/b.json", "not asked for")))
     staged = staging.measure(staging.expand(list_archives(spark, f"{drop}/*.tar.gz")))
-    contents = {"d/a.json": b"first", "d/photo": photo}
-    assert_rows(staged, [(name, 2, "written", len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items()])
+    taken = [("d/a.json", b"first"), ("d/photo", photo)]
+    assert_rows(staged, [(name, 2, "written", len(data), hashlib.sha256(data).hexdigest()) for name, data in taken])
     assert sorted(path.name for path in tmp_path.iterdir()) == [drop.name, staging.folder.name]
     assert "1-cut.tar.gz" in caplog.text
 
@@ -116,6 +117,13 @@ def test_unnumbered_archives_count_in_the_order_they_were_written(spark, drop, s
     assert_rows(staging.lines().select("line"), [("b.tar.gz",)])
 
 
+def test_object_store_paths_resolve_with_the_configured_options():
+    # The endpoint and the credentials are made up, and nothing is contacted.
+    files = Files({"endpoint_override": "store.invalid", "region": "north", "access_key": "a", "secret_key": "b"})
+    system, path = files.resolve("s3a://dumps/2017/1-a b.tar.gz")
+    assert (system.type_name, system.region, path) == ("s3", "north", "dumps/2017/1-a b.tar.gz")
+
+
 def test_a_resumed_expansion_redoes_only_what_is_unfinished(spark, tmp_path, drop, staging):
     (drop / "1-a.tar.gz").write_bytes(archive(("done.json", "done"), ("half.json", "whole")))
     (drop / "2-b.tar.gz").write_bytes(b"download failed")

@@ -33,8 +33,8 @@ REVIEWS = ratings(
     nameless=at("b3", *[4] * 6),
     nowhere=at("gone", *[5] * 6),
 )
-USERS = [{"user_id": user, "name": user.title()} for user in "best only_five level five_rated elsewhere nowhere".split()]
-USERS.append({"user_id": "nameless"})
+NAMED = ["best", "only_five", "level", "five_rated", "elsewhere", "nowhere"]
+USERS = [{"user_id": user, "name": user.title()} for user in NAMED] + [{"user_id": "nameless"}]
 
 
 def test_null_is_a_city_and_null_ids_are_not_counted(spark, dump_of):
@@ -63,7 +63,8 @@ def test_a_null_leader_has_no_fans(spark, dump_of):
 def test_on_raw_files_repeated_lines_multiply_reviews(spark, dump_of):
     users = [{"user_id": "u", "name": name} for name in ("Ann", "Ann", "Anna")]
     businesses = listings(("b1", "A"), ("b1", "A"), ("b2", "A"))
-    dump = Dump(spark, dump_of(businesses=businesses, reviews=ratings(u=at("b1", 5, 5) + at("b2", 2, 2)), reviewers=users))
+    reviews = ratings(u=at("b1", 5, 5) + at("b2", 2, 2))
+    dump = Dump(spark, dump_of(businesses=businesses, reviews=reviews, reviewers=users))
     report = fans.raw_fan_report(*map(dump.rows, (BUSINESS, REVIEW, USER)))
     assert_rows(report, [(1, "A", "u", "Ann", 4.0, 12), (2, "A", "u", "Anna", 4.0, 6)])
 

@@ -48,7 +48,7 @@ def test_length_quantiles(spark, folder):
     for review in read_table(folder, REVIEW):
         if review["text"] is not None:
             lengths[review["stars"]].append(len(review["text"]))
-    found = estimates.approx_review_length_quantiles(spark, folder).collect()
+    found = estimates.review_length_quantiles(spark, folder).collect()
     assert Counter(row[:2] for row in found) == Counter(itertools.product(lengths, (10, 25, 50, 75, 90, 99)))
     for stars, percentile, n, length in found:
         places = [place for place, value in enumerate(sorted(lengths[stars]), start=1) if value == length]

@@ -13,13 +13,29 @@ from tests.comparing import assert_rows, rows_of
 from tests.dumps import json_lines
 
 NOT_OBJECTS = [
-    *['{"n": 1', '{"n": 1} x', '{"n": 1}{"n": 2}', '{"n": 1}, {"n": 2}', '{"n": 1}]}', '[{"n": 1}]', '{"n": 1,}'],
-    *["{'n': 1}", "{n: 1}", '{"n": 01}', '{"n": NaN}', '{"other": "\\q"}', '{"other": tru}', "null", "7", '"text"', "\u00a0"],
+    '{"n": 1',
+    '{"n": 1} x',
+    '{"n": 1}{"n": 2}',
+    '{"n": 1}, {"n": 2}',
+    '{"n": 1}]}',
+    '[{"n": 1}]',
+    '{"n": 1,}',
+    "{'n': 1}",
+    "{n: 1}",
+    '{"n": 01}',
+    '{"n": NaN}',
+    '{"other": "\\q"}',
+    '{"other": tru}',
+    "null",
+    "7",
+    '"text"',
+    "\u00a0",
 ]
 
 
 def as_lines(spark, lines):
-    return spark.createDataFrame([(number, "f", line) for number, line in enumerate(lines)], "id int, file_name string, line string")
+    rows = [(number, "f", line) for number, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "id int, file_name string, line string")
 
 
 def test_only_a_single_json_object_is_a_record(spark):
@@ -83,7 +99,8 @@ def test_inferred_columns_keep_keys_as_text_and_stars_as_numbers(spark, tmp_path
         )
     )
     reviews = JsonFolders(Location(spark, str(tmp_path))).read(REVIEW)
-    assert reviews.schema.simpleString() == "struct<review_id:string,phone:string,stars:double,tags:array<string>,useful:string>"
+    assert reviews.columns == ["review_id", "phone", "stars", "tags", "useful"]
+    assert [kind for _, kind in reviews.dtypes] == ["string", "string", "double", "array<string>", "string"]
     assert_rows(reviews, [("r1", None, 4.0, [], "1"), (None, None, None, None, "n/a")])
 
 

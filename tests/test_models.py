@@ -1,6 +1,5 @@
 """Models beat simple baselines on held-out data, never see that data, and cope with having none."""
 
-import datetime
 import math
 import random
 from collections import Counter, defaultdict
@@ -79,7 +78,8 @@ def test_predictions_with_next_to_nothing_to_learn_from(spark, dump_of, model, p
 
 def test_recommendations_are_new_complete_and_beat_the_most_popular(spark, any_dump):
     known = {row["business_id"] for row in read_current(any_dump, BUSINESS)}
-    reviews = [row for row in read_current(any_dump, REVIEW) if row["user_id"] is not None and row["business_id"] in known]
+    signed = [row for row in read_current(any_dump, REVIEW) if row["user_id"] is not None]
+    reviews = [row for row in signed if row["business_id"] in known]
     before, after, picks = defaultdict(set), defaultdict(set), defaultdict(list)
     for visits, rows in zip((before, after), split_by_time(reviews)):
         for row in rows:
@@ -153,8 +153,8 @@ def test_closure_scores_rank_held_out_businesses_without_seeing_their_state(spar
         row | {"is_open": 1 - (row["is_open"] or 0)} if "A" <= row["business_id"][:1] <= "P" else row
         for row in read_current(large_sample, BUSINESS)
     ]
-    scores = closures.closed_business_scores(spark, dump_of(businesses=hidden, reviews=read_table(large_sample, REVIEW)))
-    held_out = scores.where("held_out").collect()
+    dump = dump_of(businesses=hidden, reviews=read_table(large_sample, REVIEW))
+    held_out = closures.closed_business_scores(spark, dump).where("held_out").collect()
     closed, trading = ([row.closed_score for row in held_out if truth[row.business_id] == state] for state in (0, 1))
     assert np.greater.outer(closed, trading).mean() >= 0.75
 

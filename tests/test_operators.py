@@ -176,7 +176,8 @@ def test_neighbourhoods_are_exact_in_crowds(spark):
 
 def test_chained_groups_are_exact_in_crowds(spark):
     points = crowded_points()
-    steps = [(a[0], b[0]) for a, b in itertools.combinations(points, 2) if a[1] == b[1] and math.dist(a[2:], b[2:]) <= 10]
+    same_brand = [(a, b) for a, b in itertools.combinations(points, 2) if a[1] == b[1]]
+    steps = [(a[0], b[0]) for a, b in same_brand if math.dist(a[2:], b[2:]) <= 10]
     frame = as_points(spark, points).withColumnRenamed("kind", "brand")
     groups = chained_groups(frame, 10.0, ["brand"], crowd=3).select("id", "group_id", "group_size")
     assert_rows(groups, [(name, *group) for name, group in groups_of([point[0] for point in points], steps).items()])

@@ -36,7 +36,8 @@ def test_a_hot_key_is_split_even_between_a_collapse_and_a_grouping_by_that_key(s
     )
     facts = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     lookup = latest_by_key(spark.range(90_000).selectExpr("id + 0 AS key", "id AS line_no"), ["key"])
-    totals = skew_join(facts, lookup, "key").groupBy("key").agg(F.max("payload"), F.count("*").alias("n")).where("n > 1")
+    totals = skew_join(facts, lookup, "key").groupBy("key").agg(F.max("payload"), F.count("*").alias("n"))
+    totals = totals.where("n > 1")
     assert [row.n for row in totals.collect()] == [30_000]
     assert "skew=true" in plan_of(totals, capsys)
 

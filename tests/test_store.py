@@ -16,10 +16,13 @@ from starloom.settings import Settings
 from starloom.sources.dump import Dump
 from starloom.sources.store import TableStore
 from starloom.sources.store_types import UnstorableColumnError, store_type
-from starloom.sources.tables import BUSINESS, CHECKIN, NEXT_BUSINESS, REVIEW
-from tests.comparing import assert_rows, rows_of
+from starloom.sources.tables import BUSINESS, CHECKIN, NEXT_BUSINESS, REVIEW, REVIEW_CHANGE
+from starloom.statements import statement_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.dumps import read_table
 
+REFUSED_TYPES = ["boolean", "float", "date", "binary", "decimal(9,0)", "map<int,int>", "array<struct<a:int>>"]
+
 
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
@@ -33,7 +36,7 @@ def failing(rows):
 @pytest.mark.parametrize(
     ("spark_type", "expected"),
     [("string", "varchar"), ("int", "int"), ("bigint", "bigint"), ("array<array<double>>", "set<set<double>>")]
-    + [(refused, None) for refused in "boolean float date binary decimal(9,0) map<int,int> array<struct<a:int>>".split()],
+    + [(refused, None) for refused in REFUSED_TYPES],
 )
 def test_store_types(spark, spark_type, expected):
     assert store_type(DataType.fromDDL(spark_type)) == expected
@@ -95,7 +98,8 @@ def test_every_checkin_row_keeps_a_stable_key_of_its_own(spark, any_dump, store)
     ]
     assert_rows(stored.drop("key_uuid"), expected)
     keys = {row.key_uuid for row in stored.collect()}
-    assert len(keys) == len(expected) and all(re.fullmatch("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", key) for key in keys)
+    assert len(keys) == len(expected)
+    assert all(re.fullmatch("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", key) for key in keys)
     assert_rows(storing.store_checkins_surrogate_key(spark, any_dump, store), rows_of(stored))
 
 
@@ -109,6 +113,19 @@ def test_merging_the_feed_twice_changes_nothing(spark, awkward, store):
     assert_rows(maintenance.merge_review_feed(spark, awkward, store), once)
 
 
+def test_a_bucketed_table_is_merged_without_being_shuffled(spark, awkward, store, many_tasks, capsys):
+    bucketed = TableStore(spark, store.database, store.location, buckets=8)
+    merged = maintenance.merge_review_feed(spark, awkward, bucketed)
+    assert_matches_sql(merged, statement_of(maintenance.merge_review_feed), awkward)
+    assert [table.name for table in spark.catalog.listTables(store.database)] == ["review"]
+    found_again = TableStore(spark, f"{store.database}_again", store.location).read(REVIEW)
+    again = maintenance.apply_changes(found_again, Dump(spark, awkward).rows(REVIEW_CHANGE))
+    again.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and all("change_id" in columns for columns in shuffled)
+    assert_rows(again.select(merged.columns), rows_of(merged))
+
+
 def test_an_upsert_adds_columns_only_where_their_types_are_allowed(spark, awkward, store):
     with pytest.raises(UnstorableColumnError):
         maintenance.upsert_next_dump(spark, awkward, store)

@@ -13,6 +13,7 @@ from starloom.filesystem import Location
 from starloom.reports.fans import top_fans
 from starloom.sources.dump import Dump
 from starloom.sources.tables import BUSINESS, CHECKIN, REVIEW, REVIEW_CHANGE, USER
+from starloom.streaming import live_tables
 from starloom.streaming.archives import ArchiveIngest, archive_stream
 from starloom.streaming.feed import FeedLanding, HourlyCityActivity, LowRatingAlerts
 from starloom.streaming.job import table_stream
@@ -20,7 +21,7 @@ from starloom.streaming.live_tables import LiveTable
 from starloom.streaming.sessions import ReviewerSessions
 from starloom.streaming.standings import BusinessRatings, CityCensus, TopFans
 from tests.comparing import assert_rows, rows_of
-from tests.dumps import archive, json_lines, read_current, read_table, write_table
+from tests.dumps import NEW_YEAR, archive, json_lines, read_current, read_table, write_table
 
 HOUR = datetime.timedelta(hours=1)
 
@@ -89,10 +90,13 @@ def test_business_ratings(spark, awkward, tmp_path, replay, changes):
         if row.get("op") != "delete" and None not in (row["business_id"], row["stars"]):
             stars[row["business_id"]].append(row["stars"])
     BusinessRatings(spark, str(tmp_path / "job")).seed(Dump(spark, awkward).rows(REVIEW))
-    assert_rows(replay(REVIEW_CHANGE, BusinessRatings), [(key, len(given), fmean(given)) for key, given in stars.items()])
+    expected = [(business, len(given), fmean(given)) for business, given in stars.items()]
+    assert_rows(replay(REVIEW_CHANGE, BusinessRatings), expected)
 
 
-def test_city_census(awkward, replay):
+@pytest.mark.parametrize("large_table_bytes", [0, live_tables.LARGE_TABLE_BYTES])
+def test_city_census(awkward, replay, monkeypatch, large_table_bytes):
+    monkeypatch.setattr(live_tables, "LARGE_TABLE_BYTES", large_table_bytes)
     sizes = Counter(row["city"] for row in read_current(awkward, BUSINESS))
     assert_rows(replay(BUSINESS, CityCensus), [(city, size, city == "Ash") for city, size in sizes.items()])
 
@@ -128,6 +132,19 @@ def test_low_rating_alerts(replay, changes):
     assert_rows(replay(REVIEW_CHANGE, LowRatingAlerts), alerts)
 
 
+def test_old_change_ids_can_be_forgotten(spark, tmp_path):
+    job, drop = LowRatingAlerts(spark, str(tmp_path / "job"), forget_after="36 hours"), tmp_path / "drop"
+    drop.mkdir()
+    rating = {"op": "create", "business_id": "b", "stars": 1, "event_ts": NEW_YEAR}
+    rows = [rating | {"change_id": day, "received_ts": NEW_YEAR + 24 * day * HOUR} for day in range(9)]
+    write_table(drop / "all.parquet", REVIEW_CHANGE, rows * 2)
+    (query,) = job.start(table_stream(spark, str(drop), REVIEW_CHANGE))
+    query.awaitTermination()
+    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert remembered["dedupe"] == 2
+    assert_rows(job.result().select("count_ratings"), [(9,)] * 4)
+
+
 def test_sessions(replay, changes):
     timed = sorted(
         (row for row in changes if None not in (row["user_id"], row["event_ts"])),
@@ -152,7 +169,8 @@ def test_archives_are_loaded_once_as_they_arrive(spark, tmp_path, catch_up_after
 
     drop, visit = tmp_path / "drop", json_lines({"business_id": "b", "time": ["y", "x", "y"]})
     drop.mkdir()
-    first = json_lines({"review_id": "r1", "stars": 1}, {"review_id": "r2", "stars": "2", "app": 3}, {"review_id": 3}, "{")
+    first = json_lines({"review_id": "r1", "stars": 1}, {"review_id": "r2", "stars": "2", "app": 3})
+    first += json_lines({"review_id": 3}, "{")
     (drop / "9-a.tar.gz").write_bytes(archive(("a/review.json", first), ("a/checkin.json", visit)))
     new_job().catch_up(archive_stream(spark, str(drop)))
     (drop / "10-b.tar.gz").write_bytes(archive(("b/review.json", json_lines({"review_id": "lost"})))[:-9])
