@@ -51,13 +51,17 @@ def available_queries() -> dict[str, Callable]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in available_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    settings = read_settings(options.settings, **{name: getattr(options, name) for name in TEXT_OPTIONS | SWITCHES})
+    try:
+        settings = read_settings(options.settings, **{name: getattr(options, name) for name in TEXT_OPTIONS | SWITCHES})
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
     spark = build_session(options.master, settings.spark_conf)
     try:
         if options.command == "run":

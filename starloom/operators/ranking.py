@@ -22,8 +22,9 @@ def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 
 
 def top_n(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """The first `n` rows, with their `rank` from 1 as first column."""
-    return first_rows(rows, order, n).selectExpr(f"row_number() OVER (ORDER BY {_sql(order)}) AS rank", "*")
+    """The first `n` rows, with their `rank` from 1 as first column. Only those `n` are gathered to be numbered."""
+    in_order = f"array_sort(collect_list(struct(*)), (a, b) -> CASE {' '.join(map(_comparison, order))} ELSE 0 END)"
+    return first_rows(rows, order, n).selectExpr(f"posexplode({in_order})").selectExpr("pos + 1 AS rank", "col.*")
 
 
 def top_n_per_group(
@@ -51,8 +52,10 @@ def with_places(rows: DataFrame, last_place: str) -> DataFrame:
 
 def rank_in_group(group: Sequence[str], order: Sequence[str]) -> str:
     """The SQL for a row's number from 1 in its group. Only with an upper bound on it is a hot group cut early."""
-    return f"row_number() OVER (PARTITION BY {', '.join(map(quoted, group))} ORDER BY {_sql(order)})"
+    terms = [f"{quoted(name[1:])} DESC" if name[0] == "-" else f"{quoted(name)} NULLS LAST" for name in order]
+    return f"row_number() OVER (PARTITION BY {', '.join(map(quoted, group))} ORDER BY {', '.join(terms)})"
 
 
-def _sql(order: Sequence[str]) -> str:
-    return ", ".join(f"{quoted(name[1:])} DESC" if name[0] == "-" else f"{quoted(name)} NULLS LAST" for name in order)
+def _comparison(name: str) -> str:
+    a, b = (f"{row}.{quoted(name.removeprefix('-'))}" for row in "ab")
+    return f"WHEN NOT {a} <=> {b} THEN IF({b} IS NULL OR {a} {'>' if name[0] == '-' else '<'} {b}, -1, 1)"

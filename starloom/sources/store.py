@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -54,6 +55,7 @@ class TableStore:
         self.table_names = table_names or {}
         self.any_type = any_type
         self.buckets = buckets
+        self._creating = threading.Lock()
 
     def name_of(self, spec: TableSpec) -> str:
         """The table's full name in the catalog, quoted for SQL."""
@@ -99,7 +101,7 @@ class TableStore:
     def folder(self) -> Location:
         if self.location:
             return Location(self.spark, Location(self.spark, self.location).qualified())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
+        self._create_database()
         return Location.from_uri(self.spark, self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
 
     def _physical_name(self, spec: TableSpec) -> str:
@@ -115,7 +117,9 @@ class TableStore:
         return self.spark.sql(f"SHOW TBLPROPERTIES {name} ('version')").first()["value"]
 
     def _create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.folder.path)}")
+        place = f"LOCATION {_literal(self.folder.path)}" if self.location else ""
+        with self._creating:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {place}")
 
     def _write(self, spec: TableSpec, rows: DataFrame, version: Location, buckets: int) -> None:
         if not buckets:
