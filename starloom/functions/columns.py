@@ -6,8 +6,10 @@ import operator
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -53,13 +55,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A handful of rows, such as one per table or column, built inside the JVM."""
-    fields = StructType.fromDDL(schema).fields
-    structs = [
-        F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields)])
-        for row in rows
-    ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+    """A handful of rows, such as one per table or column. Sent through Arrow, they need no Python worker."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

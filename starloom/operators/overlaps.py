@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import zero_if_null
 from starloom.operators.joins import skew_join
 from starloom.operators.network import both_ways
-from starloom.operators.ranking import first_rows, top_n_per_group, with_places
+from starloom.operators.ranking import top_n, top_n_per_group, with_places
 from starloom.operators.sequences import along, running_count
+from starloom.scratch import materialize, materialize_measured
 from starloom.session import task_count
 
 HUB_SIZE = 1_000
-HUB_BITS = 63
+MAX_HUBS = 1_024
 
 
 def top_overlaps(
@@ -28,28 +30,31 @@ def top_overlaps(
     by_similarity: bool,
     excluded: DataFrame | None = None,
     hub_size: int = HUB_SIZE,
+    max_hubs: int = MAX_HUBS,
 ) -> DataFrame:
     """Per `owner`, the `n` best `other` owners that share at least `min_shared` items with it, by `rank`.
 
     Best means highest Jaccard `similarity` if asked for, then highest `n_shared`, then least id. Pairs
     (`owner`, `other`) in `excluded` do not compete.
 
-    Hubs, the items with most owners, are kept out of the join and become bits of a mask per owner. That adds
-    them exactly to every pair that an ordinary item yields. Pairs that share nothing but hubs are never listed:
-    owners with the same mask are interchangeable but for size and id, so only the first few can win.
+    Hubs, the items with more than `hub_size` owners, are kept out of the join and become bits of a mask per
+    owner. That adds them exactly to every pair that an ordinary item yields. Pairs that share nothing but hubs are
+    never listed: owners with the same mask are interchangeable but for size and id, so only the first few can win.
     """
     items = members.groupBy("item").agg(F.count("*").alias("n_owners"))
-    largest = first_rows(items.where(F.col("n_owners") > hub_size), ["-n_owners", "item"], HUB_BITS)
-    hubs = [row["item"] for row in largest.collect()]
-    hub_bit = _hub_bit(hubs)
-    owners = members.groupBy("owner").agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("hubs"))
+    hubs = top_n(items.where(F.col("n_owners") > hub_size), ["-n_owners", "item"], max_hubs)
+    hubs, found = materialize_measured(hubs.selectExpr("item", "rank - 1 AS bit"), hubs=F.count("*"))
+    mask = _Mask(found["hubs"])
+    marked = members.join(F.broadcast(hubs), "item", "left")
+    owners = marked.groupBy("owner").agg(F.count("*").alias("size"), mask.of_bits("bit").alias("hubs"))
     owners = owners.where(F.col("size") >= min_shared)
 
-    ordinary = skew_join(members, items.where((F.col("n_owners") > 1) & (hub_bit == 0)), "item")
-    pairs = _through_ordinary_items(skew_join(ordinary, owners, "owner"), min_shared, hub_size)
-    if len(hubs) >= min_shared:
+    ordinary = skew_join(marked.where("bit IS NULL").drop("bit"), items.where("n_owners > 1"), "item")
+    pairs = _through_ordinary_items(skew_join(ordinary, owners, "owner"), mask, min_shared, hub_size)
+    if mask.n_bits >= min_shared:
         order = ["size", "owner"] if by_similarity else ["owner"]
-        found_twice = pairs.unionByName(_through_hubs_alone(owners, order, n, min_shared, excluded))
+        lists = _ranked_by_mask(owners, mask, min_shared, order)
+        found_twice = pairs.unionByName(_through_hubs_alone(lists, mask, n, min_shared, excluded))
         pairs = found_twice.groupBy("owner", "other", "sizes").agg(F.max("n_shared").alias("n_shared"))
     if excluded is not None:
         pairs = pairs.join(excluded, ["owner", "other"], "left_anti")
@@ -93,31 +98,56 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
 
-def _hub_bit(hubs: list) -> Column:
-    """The bit that stands for a row's item; 0 for an ordinary one."""
-    if not hubs:
-        return F.lit(0).cast("bigint")
-    bits = F.array(*[F.lit(1 << place).cast("bigint") for place in range(len(hubs))])
-    return zero_if_null(F.get(bits, (F.array_position(F.lit(hubs), F.col("item")) - 1).cast("int")))
+@dataclass(frozen=True)
+class _Mask:
+    """Expressions for a set of hubs, held as an array of 64-bit words."""
 
+    n_bits: int
 
-def _through_ordinary_items(members: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    """The pairs that meet in an ordinary item, with their whole overlap and their summed `sizes`.
+    def of_bits(self, bit: str) -> Column:
+        """The aggregate that sets each row's bit."""
+        words = [f"bit_or(IF({bit} DIV 64 = {word}, shiftleft(1L, {bit} & 63), 0L))" for word in self._words()]
+        return F.expr(f"array({', '.join(words)})")
 
-    Should there be more large items than the mask has bits, their owners meet block by block, so that no
-    join key ever has much more than `block_size` rows a side.
+    def bits(self, mask: str) -> Column:
+        is_set = f"getbit({mask}[int(bit DIV 64)], bit & 63) = 1"
+        return F.expr(f"filter(sequence(0, {self.n_bits - 1}), bit -> {is_set})")
+
+    def overlap(self, one: str, other: str) -> Column:
+        return F.expr(" + ".join(f"bigint(bit_count({one}[{word}] & {other}[{word}]))" for word in self._words()))
+
+    def _words(self) -> range:
+        return range(max(self.n_bits - 1, 0) // 64 + 1)
+
+
+def _meet(members: DataFrame, block_size: int) -> DataFrame:
+    """Rows of the same `item` side by side, their other columns prefixed with `a_` and `b_`.
+
+    An item that still has many rows, by `n_owners`, meets block by block, so that no join key grows large.
     """
-    blocks = F.ceil(F.col("n_owners") / block_size).cast("int")
-    own_block, every_block = F.pmod(F.hash("owner"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    tile, tasks = ["item", "row", "column"], task_count(members.sparkSession)
-    left = members.select("item", own_block, every_block, "owner", "size", "hubs").toDF(*tile, "a", "a_size", "a_hubs")
-    right = members.select("item", every_block, own_block, "owner", "size", "hubs").toDF(*tile, "b", "b_size", "b_hubs")
+    carried, tasks = members.drop("item", "n_owners").columns, task_count(members.sparkSession)
+    blocks = f"int(ceil(n_owners / {block_size}))"
+    own_block, every_block = f"pmod(hash({carried[0]}), {blocks})", f"explode(sequence(0, {blocks} - 1))"
+
+    def side(prefix: str, row: str, column: str) -> DataFrame:
+        renamed = [f"{name} AS {prefix}_{name}" for name in carried]
+        return members.selectExpr("item", f"{row} AS row", f"{column} AS column", *renamed).repartition(tasks, *tile)
+
+    tile = ["item", "row", "column"]
+    return side("a", own_block, every_block).join(side("b", every_block, own_block), tile)
+
+
+def _through_ordinary_items(members: DataFrame, mask: _Mask, min_shared: int, block_size: int) -> DataFrame:
+    """The pairs that meet in an ordinary item, with their whole overlap and their summed `sizes`."""
     pairs = (
-        left.repartition(tasks, *tile)
-        .join(right.repartition(tasks, *tile), tile)
-        .where("a < b")
-        .selectExpr("a", "b", "a_size + b_size AS sizes", "bit_count(a_hubs & b_hubs) AS shared_hubs")
-        .groupBy("a", "b", "sizes", "shared_hubs")
+        _meet(members.select("item", "n_owners", "owner", "size", "hubs"), block_size)
+        .where("a_owner < b_owner")
+        .groupBy(
+            F.col("a_owner").alias("a"),
+            F.col("b_owner").alias("b"),
+            F.expr("a_size + b_size AS sizes"),
+            mask.overlap("a_hubs", "b_hubs").alias("shared_hubs"),
+        )
         .count()
         .selectExpr("a", "b", "sizes", "count + shared_hubs AS n_shared")
         .where(F.col("n_shared") >= min_shared)
@@ -125,26 +155,35 @@ def _through_ordinary_items(members: DataFrame, min_shared: int, block_size: int
     return both_ways(pairs).withColumnsRenamed({"source": "owner", "target": "other"})
 
 
+def _ranked_by_mask(owners: DataFrame, mask: _Mask, min_shared: int, order: list[str]) -> DataFrame:
+    """The owners with enough hubs, each with its `place` among those of the same mask."""
+    eligible = owners.where(mask.overlap("hubs", "hubs") >= min_shared)
+    return materialize(along(eligible, ["hubs"], order, place=running_count()))
+
+
 def _through_hubs_alone(
-    owners: DataFrame, order: list[str], n: int, min_shared: int, excluded: DataFrame | None
+    lists: DataFrame, mask: _Mask, n: int, min_shared: int, excluded: DataFrame | None
 ) -> DataFrame:
     """Each owner with the head of every list of owners whose mask overlaps enough with its own.
 
     The head is long enough to leave `n` after the owner itself and all of its excluded partners.
     """
-    owners = owners.where(F.bit_count("hubs") >= min_shared)
-    lists = along(owners, ["hubs"], order, place=running_count()).toDF("other", "other_size", "other_hubs", "place")
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(HUB_BITS - 1)), lambda bit: F.getbit("hubs", bit) == 1)
-    masks = owners.select("hubs").distinct().withColumn("bit", F.explode(set_bits))
-    shared = F.expr("CAST(bit_count(hubs & other_hubs) AS bigint)")
-    related = skew_join(masks, masks.toDF("other_hubs", "bit"), "bit").where(shared >= min_shared)
-    wanted = owners.withColumn("needed", F.lit(n + 1))
+    masks = lists.groupBy("hubs").agg(F.count("*").alias("length")).withColumn("item", F.explode(mask.bits("hubs")))
+    masks = skew_join(masks, masks.groupBy("item").agg(F.count("*").alias("n_owners")), "item")
+    related = (
+        _meet(masks, HUB_SIZE)
+        .withColumn("n_shared", mask.overlap("a_hubs", "b_hubs"))
+        .where(F.col("n_shared") >= min_shared)
+        .selectExpr("a_hubs AS hubs", "b_hubs AS other_hubs", "b_length AS length", "n_shared")
+        .distinct()
+    )
+    owners, barred = lists.drop("place"), F.lit(0)
     if excluded is not None:
-        wanted = wanted.join(excluded.groupBy("owner").count(), "owner", "left")
-        wanted = wanted.withColumn("needed", F.col("needed") + zero_if_null("count")).drop("count")
-    heads = with_places(skew_join(wanted, related.drop("bit").distinct(), "hubs"), "needed")
+        owners, barred = owners.join(excluded.groupBy("owner").count(), "owner", "left"), zero_if_null("count")
+    wanted = skew_join(owners, related, "hubs").withColumn("needed", F.least(barred + (n + 1), F.col("length")))
+    partners = lists.toDF("other", "other_size", "other_hubs", "place")
     return (
-        skew_join(heads, lists, ["other_hubs", "place"])
+        skew_join(with_places(wanted, "needed"), partners, ["other_hubs", "place"])
         .where("owner != other")
-        .select("owner", "other", F.expr("size + other_size AS sizes"), shared.alias("n_shared"))
+        .selectExpr("owner", "other", "size + other_size AS sizes", "n_shared")
     )

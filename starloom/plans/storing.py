@@ -18,7 +18,7 @@ from starloom.settings import Settings
 from starloom.sources.dataset import dataset_sizes, open_dataset, open_storage
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.store import TableStore, keyed_rows, scratch_store
-from starloom.sources.store_types import store_type
+from starloom.sources.store_types import UnstorableColumnError, store_type
 from starloom.sources.tables import BUSINESS, CHECKIN, DATASET, NEXT_BUSINESS, REVIEW_CHANGE, TIP, TableSpec
 
 log = logging.getLogger(__name__)
@@ -90,13 +90,21 @@ def store_businesses_as_sets(spark: SparkSession, source: Source, store: TableSt
     return store.read(BUSINESS).select("business_id", "name", "city", *sets)
 
 
-def store_type_gate(spark: SparkSession, source: Source) -> DataFrame:
-    """The store type of every delivered column, and whether the store would accept its table."""
-    dump, specs = open_dump(spark, source), (*DATASET, NEXT_BUSINESS, REVIEW_CHANGE)
-    rows = []
-    for spec, table in zip(specs, side_by_side(spark, dump.delivered, specs)):
-        types = [store_type(field.dataType) for field in table.schema]
-        for position, (name, mapped) in enumerate(zip(table.columns, types), start=1):
-            rows.append((spec.dump_name, name, position, mapped, None not in types))
+def store_type_gate(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
+    """Offer every delivered table to the store; report each column's store type and whether its table got in."""
+    store, dump = store or scratch_store(spark), open_dump(spark, source)
+
+    def offer(spec: TableSpec) -> list[tuple]:
+        rows = dump.delivered(spec)
+        try:
+            store.check(spec, rows.schema)
+        except UnstorableColumnError as refusal:
+            log.warning("%s", refusal)
+        else:
+            store.create(spec, keyed_rows(rows, spec))
+        accepted = store.exists(spec)
+        return [(spec.dump_name, f.name, at, store_type(f.dataType), accepted) for at, f in enumerate(rows.schema, 1)]
+
+    verdicts = side_by_side(spark, offer, (*DATASET, NEXT_BUSINESS, REVIEW_CHANGE))
     columns = "table_name string, column_name string, position int, store_type string, table_accepted boolean"
-    return literal_rows(spark, rows, columns)
+    return literal_rows(spark, [row for rows in verdicts for row in rows], columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from starloom.filesystem import FreshFolder, Location
 
 FINISHED_MARKER = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
+CLEARING_ATTEMPTS = 20
+SECONDS_TO_SETTLE = 0.3
 
 log = logging.getLogger(__name__)
 
@@ -87,5 +90,10 @@ def _fill(folder: FreshFolder, write: Callable[[Location], None]) -> None:
         if not is_finished(folder):
             (folder / FINISHED_MARKER).write_text("")
     except BaseException:
-        folder.remove()
+        # The other tasks of a failed job are still being stopped, and may bring the folder back for a moment.
+        for _ in range(CLEARING_ATTEMPTS):
+            folder.remove()
+            time.sleep(SECONDS_TO_SETTLE)
+            if not folder.exists():
+                break
         raise

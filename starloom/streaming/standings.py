@@ -25,6 +25,8 @@ class BusinessRatings(StreamingJob):
 
     def seed(self, reviews: DataFrame) -> None:
         """Start from the review rows of a dump, before the first batch. Any change beats them."""
+        if self.ratings.totals.has(BEFORE_FIRST_BATCH):
+            return
         version = "named_struct('changed', false, 'at', CAST(NULL AS timestamp_ntz), 'number', line_no) AS version"
         records = reviews.selectExpr("review_id AS key", version, "business_id AS group", "stars")
         self.ratings.apply(records, BEFORE_FIRST_BATCH)

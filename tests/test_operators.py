@@ -122,8 +122,11 @@ def as_members(spark, sets):
     return materialize(spark.createDataFrame(rows, "owner long, item long"))
 
 
-@pytest.mark.parametrize(("n_hubs", "by_similarity"), [(1, True), (4, True), (4, False), (70, True)])
-def test_top_overlaps_are_exact_whatever_the_hubs(spark, n_hubs, by_similarity):
+@pytest.mark.parametrize(
+    ("n_hubs", "max_hubs", "by_similarity"),
+    [(0, 99, True), (1, 99, True), (4, 99, True), (4, 99, False), (70, 99, True), (70, 63, True)],
+)
+def test_top_overlaps_are_exact_whatever_the_hubs(spark, n_hubs, max_hubs, by_similarity):
     sets = random_sets(n_hubs)
     excluded = {(owner, other) for owner in range(0, 90, 7) for other in range(owner)}
     expected = []
@@ -136,7 +139,8 @@ def test_top_overlaps_are_exact_whatever_the_hubs(spark, n_hubs, by_similarity):
         scored.sort(key=lambda row: (-row[2] * by_similarity, -row[1], row[0]))
         expected += [(owner, *row, rank) for rank, row in enumerate(scored[:3], start=1)]
     barred = materialize(spark.createDataFrame(list(excluded), "owner long, other long"))
-    assert_rows(top_overlaps(as_members(spark, sets), 3, 2, by_similarity, barred, hub_size=8), expected)
+    found = top_overlaps(as_members(spark, sets), 3, 2, by_similarity, barred, hub_size=8, max_hubs=max_hubs)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 5), Fraction(1)])

@@ -191,7 +191,7 @@ def test_archives_are_loaded_once_as_they_arrive(spark, tmp_path, catch_up_after
 
 
 def test_a_live_table_compacts_and_still_reads_as_of_any_batch(spark, tmp_path):
-    table = LiveTable(Location(spark, str(tmp_path)), "id bigint, batch int", ["id"], compact_every=3)
+    table = LiveTable(Location(spark, str(tmp_path)), "id bigint, batch int", ["id"], fan_in=2)
     for batch in range(7):
         table.upsert(spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS batch"), batch)
     table.upsert(spark.range(99).selectExpr("id", "0 AS batch"), 6)
