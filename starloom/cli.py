@@ -1,4 +1,4 @@
-"""The command line: `run` loads a dump and prints the city report, `query` runs any one analysis."""
+"""The command line: `run` loads a dump and prints the city report, `query` and `stream` run any one job."""
 
 from __future__ import annotations
 
@@ -16,9 +16,10 @@ from starloom.plans.full_run import run
 from starloom.scratch import release_scratch
 from starloom.session import build_session
 from starloom.settings import Settings, read_settings
-from starloom.sources.dataset import open_dataset
-from starloom.sources.dump import LoadedDump
+from starloom.sources.dataset import open_dataset, open_storage
+from starloom.sources.dump import Dump, LoadedDump
 from starloom.sources.folders import write_once
+from starloom.streaming.launch import STREAMS
 
 QUERY_PACKAGES = ("reports", "quality", "models", "plans")
 TEXT_OPTIONS = {
@@ -66,8 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         if options.command == "run":
             _run(spark, settings)
-        else:
+        elif options.command == "query":
             _query(spark, settings, options)
+        else:
+            _stream(spark, settings, options)
     finally:
         release_scratch(spark)
 
@@ -79,8 +82,23 @@ def _run(spark: SparkSession, settings: Settings) -> None:
         table.show(truncate=False)
 
 
+def _dump(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> Dump:
+    return Dump(spark, options.dump) if options.dump else LoadedDump(open_dataset(spark, settings))
+
+
+def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    kind = STREAMS[options.name]
+    job = kind.job(spark, options.state, _dump(spark, settings, options) if kind.static else None)
+    job.run(kind.stream(spark, options.watch), options.every, options.state_partitions)
+    job.result().show(options.show, truncate=False)
+
+
 def _query(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    result = available_queries()[options.name](spark, options.dump or LoadedDump(open_dataset(spark, settings)))
+    query, destination = available_queries()[options.name], {}
+    if options.dump and settings.target:
+        offered = {"store": open_storage(spark, settings), "target": settings.target}
+        destination = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    result = query(spark, _dump(spark, settings, options), **destination)
     if options.output:
         write_once(Location(spark, options.output), lambda folder: result.write.parquet(folder.path))
     else:
@@ -100,9 +118,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all queries")
     commands.add_parser("run", parents=[shared], help="load a dump and print the census and the fan report")
-    query = commands.add_parser("query", parents=[shared], help="run one query")
+    query = commands.add_parser("query", parents=[shared], help="run one query; jobs on a dump write to the target")
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="as given by the list command")
-    query.add_argument("--dump", help="folder of Parquet tables; without it, the stored dataset is read")
     query.add_argument("--output", help="folder to write the whole result to, as Parquet")
-    query.add_argument("--show", type=int, default=20, help="rows to print when there is no output folder")
+    stream = commands.add_parser("stream", parents=[shared], help="start or resume a streaming job")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--watch", required=True, help="folder in which the job's input files arrive")
+    stream.add_argument("--state", required=True, help="folder for the job's progress and tables")
+    stream.add_argument("--every", help="interval between batches, such as '1 minute'; without it, catch up and stop")
+    stream.add_argument("--state-partitions", type=int, help="partitions of the state store, fixed at the first start")
+    for command in (query, stream):
+        command.add_argument("--dump", help="folder of Parquet tables; without it, the stored dataset is read")
+        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     return parser

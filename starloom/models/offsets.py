@@ -12,6 +12,7 @@ from starloom.functions.dates import valid_day
 from starloom.functions.ratings import clipped_to_scale, combined_totals, is_on_scale, mean_rating, rating_totals
 from starloom.models import NEUTRAL_STARS, TRAINING_END
 from starloom.operators.equations import solve
+from starloom.operators.graphs import relabelled
 from starloom.operators.joins import skew_join
 from starloom.operators.network import Network, both_ways
 from starloom.scratch import materialize, materialize_measured
@@ -30,21 +31,28 @@ def debiased_business_ratings(
     """
     ratings = open_dump(spark, source).current(REVIEW, "user_id", "business_id", "stars").dropna().where(is_on_scale())
     ends = [F.concat(F.lit("u"), "user_id").alias("a"), F.concat(F.lit("b"), "business_id").alias("b")]
-    edges, overall = materialize_measured(
-        ratings.groupBy(*ends).agg(*rating_totals()), mean=F.sum("sum_ratings") / F.sum("count_ratings")
+    edges = materialize(ratings.groupBy(*ends).agg(*rating_totals()))
+    # Users and businesses are numbered, so that the solver's passes move 8-byte numbers instead of ids.
+    totals, overall = materialize_measured(
+        both_ways(edges)
+        .groupBy(F.col("source").alias("node"))
+        .agg(*combined_totals())
+        .withColumn("label", F.monotonically_increasing_id()),
+        mean=F.sum("sum_ratings") / F.sum("count_ratings"),
     )
-    mean, links = F.lit(overall["mean"]).cast("double"), both_ways(edges)
-    totals = links.groupBy(F.col("source").alias("node")).agg(*combined_totals())
-    with Network(links.withColumnRenamed("count_ratings", "weight")) as network:
+    numbered = materialize(relabelled(edges, totals).selectExpr("a", "b", "count_ratings AS weight"))
+    totals = totals.selectExpr("node AS id", "label AS node", "count_ratings", "sum_ratings")
+    mean = F.lit(overall["mean"]).cast("double")
+    with Network(both_ways(numbered)) as network:
         system = network.nodes.join(totals, "node").withColumns(
             {"diagonal": F.col("degree") + penalty, "wanted": F.col("sum_ratings") - F.col("degree") * mean}
         )
         offsets = solve(network, system, coupling=1.0, tolerance=penalty * max_error)
     return (
-        totals.join(offsets, "node")
-        .where(F.col("node").startswith("b"))
+        totals.where(F.col("id").startswith("b"))
+        .join(offsets, "node")
         .select(
-            F.substr("node", F.lit(2)).alias("business_id"),
+            F.substr("id", F.lit(2)).alias("business_id"),
             "count_ratings",
             mean_rating(),
             (mean + F.col("x")).alias("fair_rating"),

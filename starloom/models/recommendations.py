@@ -18,6 +18,8 @@ from starloom.sources.dump import Source, open_dump
 from starloom.sources.tables import BUSINESS, REVIEW
 
 HALF_LIFE_DAYS = 365
+# What a visit weighs at first. Weights are whole numbers, so that their sums do not depend on the order of rows.
+FRESH_VISIT = 100_000
 CITIES_PER_USER = 2
 # The chart of all businesses. It sorts before every city's key, so it is always a user's first.
 EVERYWHERE = "*"
@@ -34,7 +36,8 @@ def recommend_businesses(
     """
     dump = open_dump(spark, source)
     reviews = dump.current(REVIEW, "user_id", "business_id", day=valid_day("date")).dropna()
-    recency = F.pow(0.5, F.datediff(F.lit(cutoff), F.max("day")) / HALF_LIFE_DAYS).alias("recency")
+    half_lives = F.datediff(F.lit(cutoff), F.max("day")) / HALF_LIFE_DAYS
+    recency = F.ceil(FRESH_VISIT * F.pow(0.5, half_lives)).alias("recency")
     visits = reviews.where(F.col("day") < cutoff).groupBy("user_id", "business_id").agg(recency)
     visits = materialize(skew_join(visits, dump.current(BUSINESS, "business_id", town=name_key("city")), "business_id"))
     charted = visits.withColumn("chart", F.explode(F.array("town", F.lit(EVERYWHERE)))).dropna(subset="chart")
@@ -42,7 +45,7 @@ def recommend_businesses(
     popularity = charted.groupBy("chart", "business_id").agg(F.sum("recency").alias("popularity"))
     ordered = popularity.withColumn("obscurity", -F.col("popularity"))
     charts = along(ordered, ["chart"], ["obscurity", "business_id"], place=running_count())
-    sizes = charted.groupBy("chart").agg((F.sum("recency") + 1).alias("chart_size"))
+    sizes = charted.groupBy("chart").agg((F.sum("recency") + FRESH_VISIT).alias("chart_size"))
 
     is_everywhere = F.col("chart") == EVERYWHERE
     habits = charted.groupBy("user_id", "chart").agg(F.count("*").alias("known"))

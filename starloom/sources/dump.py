@@ -61,6 +61,8 @@ class LoadedDump(Dump):
         self.tables = tables
 
     def delivered(self, spec: TableSpec) -> DataFrame:
+        if spec.name not in self.tables:
+            raise LookupError(f"a loaded dataset has no {spec.dump_name}; this query needs a dump folder")
         table = self.tables[spec.name]
         needs_line_no = spec.has_line_no and "line_no" not in table.columns
         return table.select(F.lit(0).cast("bigint").alias("line_no"), "*") if needs_line_no else table

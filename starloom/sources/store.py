@@ -20,6 +20,7 @@ from starloom.sources.store_types import check_storable
 from starloom.sources.tables import TableSpec
 
 BUCKETS_FILE = "_buckets"
+VERSION_PROPERTY = "starloom.version"
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +90,8 @@ class TableStore:
         self.check(spec, rows.schema)
         stored, versions = lists_as_sets(rows), self._versions(spec)
         current = versions.current()
+        if current is None and self.spark.catalog.tableExists(self.name_of(spec)):
+            raise ValueError(f"table {self.name_of(spec)} was not written by this library and is left as it is")
         buckets = _buckets_of(current) if current else self.buckets
         self._register(spec, versions.publish(lambda folder: self._write(spec, stored, folder, buckets)), stored.schema)
 
@@ -99,10 +102,15 @@ class TableStore:
 
     @cached_property
     def folder(self) -> Location:
-        if self.location:
-            return Location(self.spark, Location(self.spark, self.location).qualified())
-        self._create_database()
-        return Location.from_uri(self.spark, self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
+        wanted = self.location and Location(self.spark, self.location).qualified()
+        if not self.spark.catalog.databaseExists(quoted(self.database)):
+            if wanted:
+                return Location(self.spark, wanted)
+            self._create_database()
+        found = Location.from_uri(self.spark, self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
+        if wanted and found.qualified() != wanted:
+            raise ValueError(f"database {self.database} exists already at {found}, not at {wanted}")
+        return found
 
     def _physical_name(self, spec: TableSpec) -> str:
         return self.table_names.get(spec.name, spec.name)
@@ -111,10 +119,11 @@ class TableStore:
         return Versions(self.folder / self._physical_name(spec))
 
     def _registered_version(self, spec: TableSpec) -> str | None:
+        """The version that the catalog points to; None if it lacks the table or someone else has made that."""
         name = self.name_of(spec)
         if not self.spark.catalog.tableExists(name):
             return None
-        return self.spark.sql(f"SHOW TBLPROPERTIES {name} ('version')").first()["value"]
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(VERSION_PROPERTY)
 
     def _create_database(self) -> None:
         place = f"LOCATION {_literal(self.folder.path)}" if self.location else ""
@@ -134,22 +143,22 @@ class TableStore:
         (version / BUCKETS_FILE).write_text(str(buckets))
 
     def _register(self, spec: TableSpec, version: Location, schema: StructType) -> None:
+        """Point the catalog's external table to a version. Only changed or dropped columns need a new entry."""
         name, place, schema, key = self.name_of(spec), _literal(version.path), schema.toNullable(), ", ".join(spec.key)
-        properties = f"TBLPROPERTIES ('version' = {_literal(version.name)}, 'key' = {_literal(key)})"
-        if not self.spark.catalog.tableExists(name):
-            buckets = _buckets_of(version)
-            layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
-            self._create_database()
-            self.spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {place} {properties}"
-            )
-            return
-        known = self.spark.table(name).columns
-        added = StructType([field for field in schema if field.name not in known])
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
-        self.spark.sql(f"ALTER TABLE {name} SET {properties}")
+        properties = f"TBLPROPERTIES ('{VERSION_PROPERTY}' = {_literal(version.name)}, 'key' = {_literal(key)})"
+        if self._registered_version(spec):
+            known = self.spark.table(name).schema
+            if all(field in schema.fields for field in known):
+                if added := StructType([field for field in schema if field not in known.fields]):
+                    self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
+                self.spark.sql(f"ALTER TABLE {name} SET {properties}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        buckets = _buckets_of(version)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
+        self._create_database()
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {place} {properties}")
 
 
 def scratch_store(spark: SparkSession, any_type: bool = False) -> TableStore:

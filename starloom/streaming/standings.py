@@ -17,24 +17,23 @@ from starloom.streaming.live_tables import BEFORE_FIRST_BATCH, LiveTotals
 
 
 class BusinessRatings(StreamingJob):
-    """Every business's rating, over a feed that creates, edits, moves and deletes reviews."""
+    """Every business's rating, over a feed that creates, edits, moves and deletes reviews.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.ratings = LiveTotals(self.folder, "struct<changed: boolean, at: timestamp_ntz, number: bigint>")
+    The job's first run starts from the given keyed `reviews`, which any change beats.
+    """
 
-    def seed(self, reviews: DataFrame) -> None:
-        """Start from the review rows of a dump, before the first batch. Any change beats them."""
-        if self.ratings.totals.has(BEFORE_FIRST_BATCH):
-            return
-        version = "named_struct('changed', false, 'at', CAST(NULL AS timestamp_ntz), 'number', line_no) AS version"
-        records = reviews.selectExpr("review_id AS key", version, "business_id AS group", "stars")
-        self.ratings.apply(records, BEFORE_FIRST_BATCH)
+    def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.ratings = LiveTotals(self.folder, "struct<event_ts: timestamp_ntz, change_id: bigint>")
+        if not self.ratings.totals.has(BEFORE_FIRST_BATCH):
+            oldest = "struct(CAST(NULL AS timestamp_ntz) AS event_ts, bigint(NULL) AS change_id) AS version"
+            records = reviews.selectExpr("review_id AS key", oldest, "business_id AS group", "stars")
+            self.ratings.apply(records, BEFORE_FIRST_BATCH)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         records = stream.selectExpr(
             "review_id AS key",
-            "named_struct('changed', true, 'at', event_ts, 'number', change_id) AS version",
+            "struct(event_ts, change_id) AS version",
             "business_id AS group",
             "IF(op = 'delete', NULL, stars) AS stars",
         )

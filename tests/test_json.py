@@ -1,16 +1,20 @@
 """Reading JSON lines strictly. The broken lines here are made up."""
 
+import json
+from collections import defaultdict
+from contextlib import suppress
+
 import pytest
 
 from starloom.filesystem import Location
 from starloom.operators.keys import NullKeyError
 from starloom.quality.deliveries import parse_declared, quarantine_staged_lines
-from starloom.quality.schemas import infer_field_types
+from starloom.quality.schemas import infer_field_types, infer_staged_schema
 from starloom.sources.dump import Dump
 from starloom.sources.json_lines import JsonFolders
-from starloom.sources.tables import BUSINESS, NEXT_BUSINESS, REVIEW, REVIEW_CHANGE
+from starloom.sources.tables import BUSINESS, NEXT_BUSINESS, REVIEW, REVIEW_CHANGE, STAGED_LINE
 from tests.comparing import assert_rows, rows_of
-from tests.dumps import json_lines
+from tests.dumps import json_lines, read_table
 
 NOT_OBJECTS = [
     '{"n": 1',
@@ -90,6 +94,25 @@ def test_field_types_hold_all_values(spark):
     )
 
 
+def type_of(values: list) -> str:
+    kinds = {type(value) for value in values}
+    if kinds == {list}:
+        return f"array<{type_of([element for value in values for element in value if element is not None])}>"
+    if float in kinds and kinds <= {int, float}:
+        return "double"
+    return {int: "bigint", bool: "boolean", dict: "struct"}.get(kinds.pop(), "string") if len(kinds) == 1 else "string"
+
+
+def test_the_staged_schema_equals_a_plain_reading_of_all_lines(spark, any_dump):
+    values = defaultdict(list)
+    for row in read_table(any_dump, STAGED_LINE):
+        with suppress(ValueError, AttributeError):
+            for field, value in json.loads(row["line"]).items():
+                values[row["file_name"], field] += [] if value is None else [value]
+    expected = [(*field, type_of(found), len(found)) for field, found in values.items()]
+    assert_rows(infer_staged_schema(spark, any_dump), expected)
+
+
 def test_inferred_columns_keep_keys_as_text_and_stars_as_numbers(spark, tmp_path):
     (tmp_path / "review.json").write_text(
         json_lines(

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from starloom import cli
 from starloom.plans import exports, maintenance, storing
 from starloom.plans.full_run import run
 from starloom.reports.fans import top_fans
@@ -60,9 +61,25 @@ def test_a_table_made_by_someone_else_counts_as_finished(spark):
     assert store.create(BUSINESS, spark.range(1))
     spark.range(3).write.saveAsTable(store.name_of(REVIEW))
     assert not store.create(REVIEW, spark.range(1))
+    with pytest.raises(ValueError, match="left as it is"):
+        store.replace(REVIEW, spark.range(1))
     assert (store.read(BUSINESS).count(), store.read(REVIEW).count()) == (1, 3)
 
 
+def test_a_database_is_not_silently_used_from_another_place(spark, store, tmp_path):
+    store.create(REVIEW, spark.range(1))
+    with pytest.raises(ValueError, match="exists already at"):
+        TableStore(spark, store.database, str(tmp_path / "elsewhere")).read(REVIEW)
+
+
+def test_a_new_version_may_change_the_type_of_a_column(spark, store):
+    store.create(REVIEW, spark.range(2))
+    earlier = store.read(REVIEW)
+    store.replace(REVIEW, earlier.selectExpr("id / 2 AS id"))
+    assert_rows(store.read(REVIEW), [(0.0,), (0.5,)])
+    assert_rows(earlier, [(0,), (1,)])
+
+
 def test_tables_are_found_again_from_their_files_alone(spark, store):
     store.create(REVIEW, spark.range(2))
     store.replace(REVIEW, spark.range(3))
@@ -113,6 +130,12 @@ def test_merging_the_feed_twice_changes_nothing(spark, awkward, store):
     assert_rows(maintenance.merge_review_feed(spark, awkward, store), once)
 
 
+def test_the_command_line_merges_into_the_target(spark, awkward, store):
+    where = ["--database", store.database, "--target", store.location]
+    cli.main(["query", "merge_review_feed", "--dump", awkward, *where])
+    assert not store.read(REVIEW).where("origin = 'updated'").isEmpty()
+
+
 def test_a_bucketed_table_is_merged_without_being_shuffled(spark, awkward, store, many_tasks, capsys):
     bucketed = TableStore(spark, store.database, store.location, buckets=8)
     merged = maintenance.merge_review_feed(spark, awkward, bucketed)

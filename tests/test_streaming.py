@@ -9,6 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom import cli
 from starloom.filesystem import Location
 from starloom.reports.fans import top_fans
 from starloom.sources.dump import Dump
@@ -17,6 +18,7 @@ from starloom.streaming import live_tables
 from starloom.streaming.archives import ArchiveIngest, archive_stream
 from starloom.streaming.feed import FeedLanding, HourlyCityActivity, LowRatingAlerts
 from starloom.streaming.job import table_stream
+from starloom.streaming.launch import STREAMS
 from starloom.streaming.live_tables import LiveTable
 from starloom.streaming.sessions import ReviewerSessions
 from starloom.streaming.standings import BusinessRatings, CityCensus, TopFans
@@ -37,8 +39,8 @@ def catch_up_after_crash(monkeypatch):
     def run(new_job, stream):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
             patch.setattr(LiveTable, "upsert", write_and_die)
-            new_job().catch_up(stream)
-        new_job().catch_up(stream)
+            new_job().run(stream)
+        new_job().run(stream)
 
     return run
 
@@ -59,7 +61,7 @@ def replay(spark, awkward, tmp_path, catch_up_after_crash):
             if crash and number == 1:
                 catch_up_after_crash(new_job, table_stream(spark, str(drop), spec))
             else:
-                new_job().catch_up(table_stream(spark, str(drop), spec))
+                new_job().run(table_stream(spark, str(drop), spec))
         return new_job().result()
 
     return run
@@ -81,7 +83,7 @@ def test_landing(replay, changes, tmp_path):
     assert (tmp_path / "job" / "landed" / "received_day=2017-01-02").is_dir()
 
 
-def test_business_ratings(spark, awkward, tmp_path, replay, changes):
+def test_business_ratings(spark, awkward, replay, changes):
     reviews = {row["review_id"]: row for row in read_current(awkward, REVIEW)}
     in_order = sorted(changes, key=lambda row: (row["event_ts"] or datetime.datetime.min, row["change_id"]))
     reviews |= {row["review_id"]: row for row in in_order if row["review_id"] is not None}
@@ -89,9 +91,8 @@ def test_business_ratings(spark, awkward, tmp_path, replay, changes):
     for row in reviews.values():
         if row.get("op") != "delete" and None not in (row["business_id"], row["stars"]):
             stars[row["business_id"]].append(row["stars"])
-    BusinessRatings(spark, str(tmp_path / "job")).seed(Dump(spark, awkward).rows(REVIEW))
     expected = [(business, len(given), fmean(given)) for business, given in stars.items()]
-    assert_rows(replay(REVIEW_CHANGE, BusinessRatings), expected)
+    assert_rows(replay(REVIEW_CHANGE, BusinessRatings, Dump(spark, awkward).current(REVIEW)), expected)
 
 
 @pytest.mark.parametrize("large_table_bytes", [0, live_tables.LARGE_TABLE_BYTES])
@@ -172,7 +173,7 @@ def test_archives_are_loaded_once_as_they_arrive(spark, tmp_path, catch_up_after
     first = json_lines({"review_id": "r1", "stars": 1}, {"review_id": "r2", "stars": "2", "app": 3})
     first += json_lines({"review_id": 3}, "{")
     (drop / "9-a.tar.gz").write_bytes(archive(("a/review.json", first), ("a/checkin.json", visit)))
-    new_job().catch_up(archive_stream(spark, str(drop)))
+    new_job().run(archive_stream(spark, str(drop)))
     (drop / "10-b.tar.gz").write_bytes(archive(("b/review.json", json_lines({"review_id": "lost"})))[:-9])
     (drop / "11-c.tar.gz").write_bytes(
         archive(
@@ -198,3 +199,10 @@ def test_a_live_table_compacts_and_still_reads_as_of_any_batch(spark, tmp_path):
     assert_rows(table.read(), [(key, min(key, 6)) for key in range(8)])
     assert_rows(table.read(before=4), [(key, min(key, 3)) for key in range(5)])
     assert len(list(tmp_path.iterdir())) - len(table.superseded()) <= 3
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_job_starts_from_the_command_line_before_anything_has_arrived(awkward, tmp_path, name, capsys):
+    (tmp_path / "drop").mkdir()
+    cli.main(["stream", name, "--watch", str(tmp_path / "drop"), "--state", str(tmp_path / "job"), "--dump", awkward])
+    assert capsys.readouterr().out.startswith("+-")
