@@ -29,8 +29,10 @@ from starloom.sources.tables import REVIEW, TIP
 VOCABULARY_SIZE = 2_000
 # Words that are spread over the businesses by chance alone have a dispersion of about 1.
 MIN_DISPERSION = 2.0
+# A word that fewer businesses share is a name rather than a theme.
+MIN_BUSINESSES = 8
 WORDS_PER_TOPIC = 8
-TOPIC_TRAINING = {"maxIter": 12, "subsamplingRate": 1.0, "learningOffset": 1.0, "optimizeDocConcentration": False}
+TOPIC_TRAINING = {"maxIter": 10, "subsamplingRate": 1.0, "learningOffset": 1.0, "optimizeDocConcentration": False}
 TOPIC_COLUMNS = "business_id string, topic int, top_words string, share double"
 
 
@@ -96,9 +98,10 @@ def _telling_words(counts: DataFrame, n_words: int) -> DataFrame:
     lengths = counts.groupBy("business_id").agg(F.sum("count").alias("length"))
     chi_square = F.sum(F.pow("count", 2) / F.col("length")) * n_words / F.sum("count") - F.sum("count")
     spread = skew_join(counts, lengths, "business_id").groupBy("word")
-    spread = spread.agg(F.sum("count").alias("uses"), chi_square.alias("chi_square"))
+    spread = spread.agg(F.sum("count").alias("uses"), F.count("*").alias("reach"), chi_square.alias("chi_square"))
+    dispersion = F.col("chi_square") / lengths.agg(F.count("*")).scalar()
     spread, found = materialize_measured(
-        spread.withColumn("clusters", F.col("chi_square") >= lengths.agg(F.count("*")).scalar() * MIN_DISPERSION),
+        spread.withColumn("clusters", (dispersion >= MIN_DISPERSION) & (F.col("reach") >= MIN_BUSINESSES)),
         clustering=F.count_if("clusters"),
     )
     candidates = spread.where("clusters") if found["clustering"] else spread
@@ -106,12 +109,12 @@ def _telling_words(counts: DataFrame, n_words: int) -> DataFrame:
 
 
 def _count_vectors(counts: DataFrame, size: int) -> DataFrame:
-    """Each business's counts as a sparse vector, `features`.
+    """Each business's counts as a sparse vector, `features`; logarithms, so that the busiest shapes no topic alone.
 
     No built-in function makes sparse vectors, so they are written in their stored form and read back as such.
     """
     spark, folder = counts.sparkSession, scratch_folder(counts.sparkSession, "documents")
-    entries = "sort_array(collect_list(IF(rank IS NULL, NULL, struct(rank - 1 AS index, double(count) AS value))))"
+    entries = "sort_array(collect_list(IF(rank IS NULL, NULL, struct(rank - 1 AS index, log1p(count) AS value))))"
     vector = f"struct(0Y AS type, {size} AS size, entries.index AS indices, entries.value AS values) AS features"
     documents = counts.groupBy("business_id").agg(F.expr(f"{entries} AS entries")).selectExpr("business_id", vector)
     materialize(documents.repartition(task_count(spark), "business_id"), folder)

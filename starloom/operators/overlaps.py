@@ -79,6 +79,8 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     def suffices(overlap: str, sizes_together: str) -> Column:
         return F.expr(f"{overlap} * {top + bottom} >= {top} * ({sizes_together})")
 
+    # Two sets share at most the `rest` of either from their first common item on. For the smaller set that must
+    # suffice against a partner of its own size, and for the larger against one that it contains.
     smaller = ranked.where(suffices("rest", "2 * size"))
     larger = ranked.where(f"rest * {bottom} >= {top} * size").toDF("item", "other", "other_size", "other_rest")
     candidates = (
@@ -128,12 +130,12 @@ def _meet(members: DataFrame, block_size: int) -> DataFrame:
     carried, tasks = members.drop("item", "n_owners").columns, task_count(members.sparkSession)
     blocks = f"int(ceil(n_owners / {block_size}))"
     own_block, every_block = f"pmod(hash({carried[0]}), {blocks})", f"explode(sequence(0, {blocks} - 1))"
+    tile = ["item", "row", "column"]
 
     def side(prefix: str, row: str, column: str) -> DataFrame:
         renamed = [f"{name} AS {prefix}_{name}" for name in carried]
         return members.selectExpr("item", f"{row} AS row", f"{column} AS column", *renamed).repartition(tasks, *tile)
 
-    tile = ["item", "row", "column"]
     return side("a", own_block, every_block).join(side("b", every_block, own_block), tile)
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,18 +14,28 @@ from starloom.filesystem import FreshFolder, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_roots: dict[tuple[str, str], FreshFolder] = {}
-_roots_lock = threading.Lock()
+
+class _Workspace:
+    """One application's own folder within the shared one, and what else has to go when that does."""
+
+    def __init__(self, shared: Location) -> None:
+        self.folder = FreshFolder(shared, "starloom")
+        self.cleanup = ExitStack()
+        self.cleanup.callback(self.folder.remove)
+
+
+_workspaces: dict[tuple[str, str], _Workspace] = {}
+_workspaces_lock = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     """An unused folder name for working files, which stay until `release_scratch` is called."""
-    with _roots_lock:
-        shared = _shared_folder(spark)
-        root = _roots.setdefault(
-            (spark.sparkContext.applicationId, shared), FreshFolder(Location(spark, shared), "starloom")
-        )
-    return FreshFolder(Location(spark, root.path), label)
+    return FreshFolder(Location(spark, _workspace(spark).folder.path), label)
+
+
+def on_release(spark: SparkSession, action: Callable[[], object]) -> None:
+    """Have `release_scratch` run an action first, such as forgetting a scratch table."""
+    _workspace(spark).cleanup.callback(action)
 
 
 @contextmanager
@@ -40,9 +50,9 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[FreshFolder]:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove this application's working files. Results that were not written elsewhere become unreadable."""
-    with _roots_lock:
-        for key in [key for key in _roots if key[0] == spark.sparkContext.applicationId]:
-            _roots.pop(key).remove()
+    with _workspaces_lock:
+        for key in [key for key in _workspaces if key[0] == spark.sparkContext.applicationId]:
+            _workspaces.pop(key).cleanup.close()
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
@@ -86,6 +96,12 @@ class LoopState:
             self._folder.remove()
 
 
+def _workspace(spark: SparkSession) -> _Workspace:
+    shared = _shared_folder(spark)
+    with _workspaces_lock:
+        return _workspaces.setdefault((spark.sparkContext.applicationId, shared), _Workspace(Location(spark, shared)))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -14,7 +14,7 @@ from starloom.filesystem import Location
 from starloom.functions.columns import quoted
 from starloom.functions.sets import lists_as_sets
 from starloom.operators.keys import WRITE_ORDER, has_key, latest_by_key, with_surrogate_key
-from starloom.scratch import scratch_folder
+from starloom.scratch import on_release, scratch_folder
 from starloom.sources.folders import Versions
 from starloom.sources.store_types import check_storable
 from starloom.sources.tables import TableSpec
@@ -79,7 +79,7 @@ class TableStore:
         return self.spark.table(self.name_of(spec))
 
     def create(self, spec: TableSpec, rows: DataFrame) -> bool:
-        """Store `rows` as a new table, with columns derived from them. False if it was there already."""
+        """Store `keyed_rows` as a new table, with columns derived from them. False if it was there already."""
         if self.skips(spec):
             return False
         self.replace(spec, rows)
@@ -163,8 +163,10 @@ class TableStore:
 
 def scratch_store(spark: SparkSession, any_type: bool = False) -> TableStore:
     """A new, empty database in the scratch folder, for jobs that are given no target of their own."""
-    folder = scratch_folder(spark, "database")
-    return TableStore(spark, folder.name.replace("-", "_"), folder.path, any_type=any_type)
+    folder = scratch_folder(spark, "scratch")
+    database = folder.name.replace("-", "_")
+    on_release(spark, lambda: spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
+    return TableStore(spark, database, folder.path, any_type=any_type)
 
 
 def _buckets_of(version: Location) -> int:

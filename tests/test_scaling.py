@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import skew_join
 from starloom.operators.keys import latest_by_key
 from starloom.reports.fans import top_fans
-from starloom.scratch import LoopState, materialize, scratch_folder
+from starloom.scratch import LoopState, materialize, release_scratch, scratch_folder
+from starloom.sources.store import scratch_store
+from starloom.sources.tables import REVIEW
 
 
 def plan_of(frame, capsys) -> str:
@@ -52,6 +54,16 @@ def test_working_files_go_to_the_checkpoint_folder_and_loops_keep_only_their_new
     assert not Path(first.inputFiles()[0].removeprefix("file:")).exists()
 
 
+def test_releasing_scratch_removes_only_what_the_library_made(spark):
+    theirs = Path(spark.conf.get("spark.checkpoint.dir"), "theirs")
+    theirs.write_text("keep")
+    store = scratch_store(spark)
+    store.create(REVIEW, spark.range(1))
+    release_scratch(spark)
+    assert theirs.exists()
+    assert not Path(store.location).exists() and not spark.catalog.databaseExists(store.database)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
