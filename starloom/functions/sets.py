@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from starloom.functions.columns import named
 
@@ -16,7 +16,8 @@ def as_set(elements: Column | str) -> Column:
 
 def lists_as_sets(rows: DataFrame) -> DataFrame:
     """Every list column as a set, lists of lists included."""
-    return rows.select([_nested_sets(named(f.name), f.dataType).alias(f.name) for f in rows.schema])
+    lists = [field for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    return rows.withColumns({field.name: _nested_sets(named(field.name), field.dataType) for field in lists})
 
 
 def set_text(elements: Column | str) -> Column:
@@ -24,9 +25,7 @@ def set_text(elements: Column | str) -> Column:
     return F.array_join(elements, "|")
 
 
-def _nested_sets(value: Column, data_type: DataType) -> Column:
-    if not isinstance(data_type, ArrayType):
-        return value
+def _nested_sets(value: Column, data_type: ArrayType) -> Column:
     if isinstance(data_type.elementType, ArrayType):
         value = F.transform(value, lambda element: _nested_sets(element, data_type.elementType))
     return as_set(value)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructField
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructField
 
 from starloom.operators.keys import latest_by_key
 from starloom.sources.tables import REVIEW, TableSpec
 
+NO_LINE_NO = "0L AS line_no"
+
 
 class Dump:
     """A folder with one `NAME.parquet` per table, not yet cleaned: keys may be null or repeated."""
@@ -38,7 +39,7 @@ class Dump:
         rows, wanted = rows.withColumns(derived) if derived else rows, [*columns, *derived]
         if spec.key_is_unique and not self.is_collapsed:
             return latest_by_key(rows, spec.key, columns=wanted)
-        return rows.select(wanted or "*")
+        return rows.selectExpr(wanted or "*")
 
     def with_review_text(self, reviews: DataFrame) -> DataFrame:
         """Reviews, given by `review_id` and `line_no`, with their `text`.
@@ -61,16 +62,19 @@ class LoadedDump(Dump):
         self.tables = tables
 
     def delivered(self, spec: TableSpec) -> DataFrame:
-        if spec.name not in self.tables:
-            raise LookupError(f"a loaded dataset has no {spec.dump_name}; this query needs a dump folder")
-        table = self.tables[spec.name]
-        needs_line_no = spec.has_line_no and "line_no" not in table.columns
-        return table.select(F.lit(0).cast("bigint").alias("line_no"), "*") if needs_line_no else table
+        table = self._table(spec)
+        return table.selectExpr(NO_LINE_NO, "*") if spec.has_line_no and "line_no" not in table.columns else table
 
     def rows(self, spec: TableSpec) -> DataFrame:
-        table = spec.with_declared_columns(self.delivered(spec))
-        declared = [_conformed(table.schema[field.name], field) for field in spec.schema]
-        return table.select("line_no", *declared) if spec.has_line_no else table.select(*declared)
+        table = self._table(spec)
+        found = {field.name: field.dataType for field in table.schema}
+        line_no = ["line_no" if "line_no" in found else NO_LINE_NO] if spec.has_line_no else []
+        return table.selectExpr(*line_no, *[_conformed(field, found.get(field.name)) for field in spec.schema])
+
+    def _table(self, spec: TableSpec) -> DataFrame:
+        if spec.name not in self.tables:
+            raise LookupError(f"a loaded dataset has no {spec.dump_name}; this query needs a dump folder")
+        return self.tables[spec.name]
 
 
 Source = str | Dump
@@ -81,11 +85,10 @@ def open_dump(spark: SparkSession, source: Source) -> Dump:
     return source if isinstance(source, Dump) else Dump(spark, str(source))
 
 
-def _conformed(found: StructField, declared: StructField) -> Column:
-    """An inferred column in its declared type. Numbers keep their own, so that half stars survive."""
-    column = F.col(found.name)
-    if isinstance(found.dataType, NumericType) and isinstance(declared.dataType, NumericType):
-        return column
-    if isinstance(found.dataType, ArrayType) != isinstance(declared.dataType, ArrayType):
-        column = F.lit(None)
-    return column.try_cast(declared.dataType).alias(declared.name)
+def _conformed(declared: StructField, found: DataType | None) -> str:
+    """The SQL for a column in its declared type, null if it is missing. Numbers keep their type, and so half stars."""
+    name, wanted = declared.name, declared.dataType
+    if found == wanted or (isinstance(found, NumericType) and isinstance(wanted, NumericType)):
+        return name
+    can_cast = found is not None and isinstance(found, ArrayType) == isinstance(wanted, ArrayType)
+    return f"try_cast({name if can_cast else 'NULL'} AS {wanted.simpleString()}) AS {name}"

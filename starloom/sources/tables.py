@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,7 +19,7 @@ class TableSpec:
     key_is_unique: bool = True
     has_line_no: bool = True
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
@@ -33,11 +32,6 @@ class TableSpec:
         """The name of the table's JSON-lines file."""
         return f"{prefix}{self.name}.json"
 
-    def with_declared_columns(self, rows: DataFrame) -> DataFrame:
-        """`rows`, with nulls for the declared columns that no record brought."""
-        present = {name.lower() for name in rows.columns}
-        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in present})
-
 
 BUSINESS = TableSpec(
     "business",

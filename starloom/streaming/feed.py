@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.columns import union_all
-from starloom.functions.ratings import FEW_RATINGS, mean_rating, rating_totals
+from starloom.functions.ratings import FEW_RATINGS, combined_totals, mean_rating, rating_totals
+from starloom.operators.joins import skew_join
 from starloom.sources.tables import REVIEW_CHANGE
 from starloom.streaming.job import FeedJob
-from starloom.streaming.live_tables import LiveTable
+from starloom.streaming.live_tables import LiveSums, LiveTable
 
 COUNTED_OPS = {"create": "n_created", "edit": "n_edited", "delete": "n_deleted"}
+HOURLY_COUNTS = ("n_changes", *COUNTED_OPS.values())
 LOW_RATING = 2
 
 
@@ -53,26 +55,31 @@ class HourlyCityActivity(FeedJob):
     ) -> None:
         super().__init__(spark, folder, forget_after)
         self.businesses = self.keep("businesses", businesses.select("business_id", "city"))
-        counts = ", ".join(f"{name} bigint" for name in ("n_changes", *COUNTED_OPS.values()))
-        columns = f"city string, hour_start timestamp_ntz, {counts}, avg_new_rating double"
-        self.hours = LiveTable(self.folder / "hours", columns, ["city", "hour_start"])
+        counts = ", ".join(f"{name} bigint" for name in (*HOURLY_COUNTS, "count_ratings"))
+        columns = f"city string, hour_start timestamp_ntz, {counts}, sum_ratings double"
+        self.hours = LiveSums(self.folder / "hours", columns, ["city", "hour_start"])
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        hourly = (
-            self.once_per_change(stream.where(~arrived_later_than(24)), "op", "business_id", "stars", "event_ts")
-            .join(self.businesses, "business_id")
-            .groupBy("city", F.window("event_ts", "1 hour"))
+        timely = self.once_per_change(stream.where(~arrived_later_than(24)), "op", "business_id", "stars", "event_ts")
+        return [timely.writeStream.foreachBatch(self._process)]
+
+    def result(self) -> DataFrame:
+        return self.hours.read().select("city", "hour_start", *HOURLY_COUNTS, mean_rating().alias("avg_new_rating"))
+
+    def _process(self, changes: DataFrame, batch_id: int) -> None:
+        """Changes are counted before their city is looked up, so a busy business is one row an hour in the join."""
+        by_business = (
+            changes.withColumn("stars", F.when(F.col("op") == "create", F.col("stars")))
+            .groupBy("business_id", F.window("event_ts", "1 hour")["start"].alias("hour_start"))
             .agg(
                 F.count("*").alias("n_changes"),
                 *[F.count_if(F.col("op") == op).alias(name) for op, name in COUNTED_OPS.items()],
-                F.avg(F.when(F.col("op") == "create", F.col("stars"))).alias("avg_new_rating"),
+                *rating_totals(),
             )
-            .withColumn("hour_start", F.col("window.start"))
         )
-        return [hourly.writeStream.outputMode("update").foreachBatch(self.hours.upsert)]
-
-    def result(self) -> DataFrame:
-        return self.hours.read()
+        by_city = skew_join(by_business, self.businesses, "business_id").groupBy("city", "hour_start")
+        counts = [F.sum(name).alias(name) for name in HOURLY_COUNTS]
+        self.hours.upsert(by_city.agg(*counts, *combined_totals()), batch_id)
 
 
 class LowRatingAlerts(FeedJob):

@@ -19,7 +19,7 @@ from starloom.streaming.archives import ArchiveIngest, archive_stream
 from starloom.streaming.feed import FeedLanding, HourlyCityActivity, LowRatingAlerts
 from starloom.streaming.job import table_stream
 from starloom.streaming.launch import STREAMS
-from starloom.streaming.live_tables import LiveTable
+from starloom.streaming.live_tables import LiveSums, LiveTable
 from starloom.streaming.sessions import ReviewerSessions
 from starloom.streaming.standings import BusinessRatings, CityCensus, TopFans
 from tests.comparing import assert_rows, rows_of
@@ -201,6 +201,13 @@ def test_a_live_table_compacts_and_still_reads_as_of_any_batch(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) - len(table.superseded()) <= 3
 
 
+def test_live_sums_count_every_batch_once_through_merges_and_repeats(spark, tmp_path):
+    table = LiveSums(Location(spark, str(tmp_path)), "amount bigint, id bigint", ["id"], fan_in=2)
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        table.upsert(spark.range(0, 2, 1, 1).selectExpr("id", f"{10**batch} AS amount"), batch)
+    assert_rows(table.read(), [(0, 11111), (1, 11111)])
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_job_starts_from_the_command_line_before_anything_has_arrived(awkward, tmp_path, name, capsys):
     (tmp_path / "drop").mkdir()
