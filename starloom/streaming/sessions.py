@@ -49,7 +49,7 @@ class ReviewerSessions(FeedJob):
         new_slots = self.visits.written_by(batch_id).groupBy("user_id", "slot").agg(*_joined_span())
         changed = _merge(self._sessions(before=batch_id, users=new_slots.select("user_id")), new_slots)
         slots = changed.withColumn("slot", F.explode(F.sequence(_slot("first_ts"), _slot("last_ts"))))
-        visited = self.visits.read().select("user_id", "slot", "business_id")
+        visited = self.visits.candidates(keys=slots.select("user_id", "slot")).select("user_id", "slot", "business_id")
         counted = (
             skew_join(visited, slots.drop("absorbed"), ["user_id", "slot"])
             .groupBy("user_id", "first_ts", "last_ts", "n_changes")

@@ -67,6 +67,12 @@ def replay(spark, awkward, tmp_path, catch_up_after_crash):
     return run
 
 
+@pytest.fixture(params=[live_tables.LARGE_TABLE_BYTES, 0], ids=["small", "large"])
+def small_and_large(request, monkeypatch):
+    """Runs a test a second time with every table treated as large."""
+    monkeypatch.setattr(live_tables, "LARGE_TABLE_BYTES", request.param)
+
+
 @pytest.fixture
 def changes(awkward) -> list[dict]:
     return list({row["change_id"]: row for row in read_table(awkward, REVIEW_CHANGE)}.values())
@@ -95,9 +101,7 @@ def test_business_ratings(spark, awkward, replay, changes):
     assert_rows(replay(REVIEW_CHANGE, BusinessRatings, Dump(spark, awkward).current(REVIEW)), expected)
 
 
-@pytest.mark.parametrize("large_table_bytes", [0, live_tables.LARGE_TABLE_BYTES])
-def test_city_census(awkward, replay, monkeypatch, large_table_bytes):
-    monkeypatch.setattr(live_tables, "LARGE_TABLE_BYTES", large_table_bytes)
+def test_city_census(awkward, replay, small_and_large):
     sizes = Counter(row["city"] for row in read_current(awkward, BUSINESS))
     assert_rows(replay(BUSINESS, CityCensus), [(city, size, city == "Ash") for city, size in sizes.items()])
 
@@ -146,7 +150,7 @@ def test_old_change_ids_can_be_forgotten(spark, tmp_path):
     assert_rows(job.result().select("count_ratings"), [(9,)] * 4)
 
 
-def test_sessions(replay, changes):
+def test_sessions(replay, changes, small_and_large):
     timed = sorted(
         (row for row in changes if None not in (row["user_id"], row["event_ts"])),
         key=lambda row: (row["user_id"], row["event_ts"]),
