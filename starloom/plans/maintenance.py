@@ -35,8 +35,9 @@ def latest_changes(spark: SparkSession, source: Source) -> DataFrame:
 def apply_changes(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     """Keyed reviews after a feed, with their `origin`: 'kept', 'updated' or 'inserted'.
 
-    Columns that the feed does not carry, such as votes, stay as they are. Applying a feed again changes nothing.
-    Stored texts stay where they are if the feed is small enough to broadcast, or if the table is bucketed.
+    Any change beats the stored row, so successive feeds must be applied in order; applying one again changes
+    nothing. Columns that the feed does not carry, such as votes, stay as they are. Stored texts are not shuffled
+    if the feed is small enough to broadcast, or if the table is bucketed.
     """
     deciding = latest_by_key(feed, REVIEW.key, CHANGE_ORDER)
     changes = deciding.select("review_id", F.struct("op", *CHANGED_COLUMNS).alias("change"))

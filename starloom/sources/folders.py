@@ -67,7 +67,7 @@ class Versions:
         """Let `write` fill the folder of the next version."""
         attempts = self._attempts()
         if attempts and not is_finished(attempts[-1]):
-            log.warning("%s was left by a run that was killed; it is never read and can be removed", attempts[-1])
+            log.warning("%s is unfinished and is not read; remove it unless its run is still going", attempts[-1])
         number = int(attempts[-1].name[1:9]) + 1 if attempts else 1
         version = FreshFolder(self.folder, f"v{number:08d}")
         _fill(version, write)
