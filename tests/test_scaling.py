@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import sieved, skew_join
 from starloom.operators.keys import latest_by_key
 from starloom.reports.fans import top_fans
+from starloom.reports.texts import most_useful_reviews
 from starloom.scratch import LoopState, materialize, release_scratch, scratch_folder
 from starloom.sources.store import scratch_store
 from starloom.sources.tables import REVIEW
@@ -44,6 +45,18 @@ def test_a_hot_key_is_split_even_between_a_collapse_and_a_grouping_by_that_key(s
     assert "skew=true" in plan_of(totals, capsys)
 
 
+def test_review_texts_cross_only_one_shuffle(spark, sample, many_tasks, capsys):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(most_useful_reviews(spark, sample), capsys))
+    assert len(shuffled) > 2 and sum("text#" in columns for columns in shuffled) == 1
+
+
+def test_a_sieve_keeps_every_match_and_little_else(spark):
+    rows = spark.range(200_000).selectExpr("string(nullif(id, 0)) AS key")
+    keys = spark.range(0, 200_000, 200).selectExpr("string(nullif(id, 0)) AS key")
+    kept = sieved(rows, keys)
+    assert keys.exceptAll(kept).isEmpty() and kept.count() < 1_050
+
+
 def test_working_files_go_to_the_checkpoint_folder_and_loops_keep_only_their_newest(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
