@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIEVE_WORDS = 1 << 22
+BROADCAST_ROWS = 500_000
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,6 +25,11 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.join(other.withColumnsRenamed(keys), F.expr(equal), how).drop(*keys.values())
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows whose `count` is known, marked for broadcast if they are few. More are joined by a shuffle."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all of its columns; null matches null."""
     twins = {key: f"__wanted_{key}" for key in keys.columns}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,11 +41,21 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Use that many shuffle partitions, if a number is given, for the streams that start within the block."""
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count or before)
+def configured(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the jobs that start within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
+        spark.conf.set(name, before)
+
+
+def shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
+    """Use that many shuffle partitions, if a number is given, for the streams that start within the block."""
+    return configured(spark, SHUFFLE_PARTITIONS, count or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def transient_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each action in the block as it ends, instead of at some later garbage collection."""
+    return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)

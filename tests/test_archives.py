@@ -11,7 +11,7 @@ from starloom.filesystem import Location
 from starloom.quality.deliveries import archive_inventory
 from starloom.sources.archives import list_archives
 from starloom.sources.staging import StagingFolder
-from starloom.sources.tar_tasks import Files
+from starloom.task_files import Files
 from tests.comparing import assert_rows
 from tests.dumps import FOLDER, LINK, archive
 
