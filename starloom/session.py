@@ -57,5 +57,8 @@ def shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContex
 
 
 def transient_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Free the shuffle files of each action in the block as it ends, instead of at some later garbage collection."""
+    """Free an action's shuffle files as it ends, instead of at some later garbage collection.
+
+    That holds for writes within the block, and for other actions on DataFrames that are made within it.
+    """
     return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
