@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import whole_text
 from starloom.llm.exact_dedup import mark_copies
+from starloom.llm.extraction import extract_main_text
+from starloom.llm.labelled import labelled_texts, verdicts
 from starloom.llm.language_model import train_language_model
+from starloom.llm.mixing import plan_mix
+from starloom.llm.packing import cut_into_pieces, place_pieces
+from starloom.llm.quality import train_quality_model
+from starloom.llm.secret_scan import BASE_RULES, find_secrets
+from starloom.llm.simhash import group_near_copies
+from starloom.llm.toxicity import ToxicityModel, train_toxicity_model
+
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +34,27 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """The `verdicts` that classifiers may learn from, which are those of four fifths of the ids."""
+    return verdicts(table(spark, folder, "labels").where(~in_fold(0, 5)), column)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
+    """A model of those of `docs` that the folder's labels confirm as toxic, against all of them as unlabelled.
+
+    The other labels only serve to estimate the share of toxic documents.
+    """
+    labels = training_labels(spark, folder, "toxic").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    prior = labels.agg(F.avg("label")).first()[0] or 0.0
+    return train_toxicity_model(labelled_texts(docs, labels.where("label = 1")), docs, prior)
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents goes, with a CRC-32 in place of its ids."""
+    pieces = cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return place_pieces(pieces)
+
+
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each text is under a trigram model of six sevenths of the documents."""
     docs, held_out = table(spark, folder, "documents").select("doc_id", "text"), in_fold(2, 7)
@@ -38,3 +70,66 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.sha2(whole_text(), 256).alias("text_sha256")
     marked = mark_copies(table(spark, folder, "documents").select("doc_id", "text", digest), ["doc_id", "text_sha256"])
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality from 0 to 1, and whether it is `predicted` to be good."""
+    docs = table(spark, folder, "documents")
+    model = train_quality_model(labelled_texts(docs, training_labels(spark, folder, "quality")))
+    return _predictions(docs, model.score(), GOOD_FROM)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint in 16 hex digits, and the smallest id of its group of near copies."""
+    return group_near_copies(table(spark, folder, "documents")).withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """How all documents are packed into sequences of 2,048 tokens, one row per piece."""
+    return packing_layout(table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, and its length in code points."""
+    pages = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 3, 1, 2 in turn."""
+    plan = plan_mix(table(spark, folder, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with the counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, and whether it is `predicted` to be toxic."""
+    docs = table(spark, folder, "documents")
+    return _predictions(docs, toxicity_model(spark, docs, folder).score(), TOXIC_FROM)
+
+
+def as_hex(number: Column) -> Column:
+    """A bigint's 64 bits in 16 lower-case hex digits."""
+    return F.lower(F.lpad(F.hex(number), 16, "0"))
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", in_fold(0, 5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
