@@ -17,7 +17,7 @@ import numpy as np
 
 from starloom.llm.descent import minimize, sigmoid
 
-STEPS, RATE, PENALTY = 500, 0.1, 1e-5
+STEPS, RATE, SHRINKAGE = 400, 0.1, 1.5e-5
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,16 @@ def non_negative_risk(
     return missed + false_alarms, alarm_slope - prior * positive_slope
 
 
-def fit_classifier(positives: Examples, unlabelled: Examples, prior: float, start: np.ndarray) -> np.ndarray:
-    """The weights and the bias of least risk. A small penalty takes the weight off features that add nothing."""
+def fit_classifier(
+    positives: Examples, unlabelled: Examples, prior: float, start: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The weights and the bias of least risk, with a quadratic `penalty` on leaving their `start`.
+
+    A slight shrinkage takes the weight off features that only accompany the telling ones.
+    """
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        shrinkage = PENALTY * np.append(np.sign(parameters[:-1]), 0)
-        return non_negative_risk(positives, unlabelled, prior, parameters)[1] + shrinkage
+        pull = penalty * (parameters - start) + SHRINKAGE * np.append(np.sign(parameters[:-1]), 0)
+        return non_negative_risk(positives, unlabelled, prior, parameters)[1] + pull
 
     return minimize(gradient, start, STEPS, RATE)

@@ -1,13 +1,16 @@
 """Toxicity, learned from confirmed toxic texts and unlabelled ones; no text has to be confirmed clean.
 
-A text's terms are its lower-case words and their stems. Spark counts in how many toxic texts and in how many of all
-unlabelled texts each term occurs. The terms that are clearly more common in toxic texts are the cues, and a
-positive-unlabelled classifier (`pu_learning`) weighs them. Only whether a cue occurs counts, so that one insult
-weighs as much at the end of a long text as in a short one.
+A text's terms are its lower-case words and their stems. Spark counts in how many toxic and in how many unlabelled
+texts each term occurs, and the terms that are clearly more common in toxic texts become cues. The unlabelled texts
+are then dealt into shards. Each shard fits a positive-unlabelled classifier (`pu_learning`) against the toxic texts,
+and the model is the mean of those. No unlabelled text is left out.
+
+Only whether a cue occurs counts, so an insult weighs as much at the end of a long text as in a short one.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,15 +22,20 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import Words, find, hashes, per_chunk, per_text
 from starloom.llm.descent import sigmoid
+from starloom.llm.labelled import MAX_LABELLED
 from starloom.llm.pu_learning import Examples, fit_classifier
+from starloom.llm.rows import content_hash
 from starloom.operators.ranking import first_rows
 from starloom.scratch import materialize_measured
 
-MAX_EXAMPLES = 100_000
 MAX_TERMS = 250_000
 STEM_LETTERS = 5
-# A cue's share of toxic texts must stay above CUE_PRECISION when its count is lowered by so many standard errors.
-CUE_PRECISION, CUE_ERRORS = 0.35, 1.5
+TEXTS_PER_SHARD = 50_000
+# A term is a cue from this much evidence on. Its weight starts at FULL_WEIGHT once the evidence is SURE.
+LEAST_EVIDENCE, SURE_EVIDENCE = 3, 8
+FULL_WEIGHT, START_BIAS = 3.8, -4.0
+# What it costs to move a weight from its start, in the loss of toxic examples.
+PENALTY = 0.06
 
 
 @dataclass(frozen=True)
@@ -47,30 +55,40 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    toxic: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, max_toxic: int = MAX_LABELLED, max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
     """A model of the `text` of toxic rows, given the share `prior` of toxic texts among the unlabelled rows.
 
-    The `max_terms` commonest terms of the toxic texts may become cues. The weights are fitted on at most
-    `max_examples` rows of either kind, drawn by hash. Without toxic or without unlabelled rows, every text scores 0.
+    It learns from at most `max_toxic` toxic rows, drawn by hash, whose `max_terms` commonest terms may become cues.
+    Without toxic or without unlabelled rows, every text scores 0.
     """
-    toxic, measured = materialize_measured(toxic.select("text"), texts=F.count("*"))
+    fraction = max_toxic / max(toxic.count(), 1)
+    drawn = toxic.select("text", F.pmod(content_hash(toxic), 1 << 40).alias("draw"))
+    sample = first_rows(drawn.where(F.col("draw") < fraction * (1 << 40)), ["draw"], max_toxic)
+    toxic, measured = materialize_measured(sample.repartition("draw"), texts=F.count("*"))
     n_toxic, n_unlabelled = measured["texts"], unlabelled.count()
     if not (n_toxic and n_unlabelled and prior):
         return ToxicityModel(np.empty(0, np.uint64), np.array([-np.inf]))
     terms, in_toxic = _collected(first_rows(_term_counts(toxic).where("texts > 1"), ["-texts", "term"], max_terms))
     counted, counts = _collected(_term_counts(unlabelled, terms))
-    in_unlabelled = np.zeros(len(terms))
-    in_unlabelled[np.searchsorted(terms, counted)] = counts
+    by_chance = np.zeros(len(terms))
+    by_chance[np.searchsorted(terms, counted)] = counts * (n_toxic / n_unlabelled)
+    # The log ratio of a count's Poisson likelihood if only toxic texts have the term, to that if any text may.
+    evidence = in_toxic * np.log(1 / prior) - by_chance * (1 / prior - 1)
+    cues, evidence = terms[evidence > LEAST_EVIDENCE], evidence[evidence > LEAST_EVIDENCE]
+    start = np.append(FULL_WEIGHT * np.minimum(evidence / SURE_EVIDENCE, 1) ** 2, START_BIAS)
+
+    cue_set = per_text(partial(_cue_lists, cues), "array<bigint>").alias("cues")
+    positives = _examples(toxic.groupBy(cue_set).count().toArrow())
+
+    def fit_shard(sets: pa.Table) -> pa.Table:
+        parameters = fit_classifier(positives, _examples(sets), prior, start, PENALTY * prior / n_toxic)
+        return pa.table({"place": np.arange(len(parameters)), "value": parameters})
 
-    # By Bayes' rule, P(toxic | term) = prior * P(term | toxic) / P(term).
-    cautious = np.maximum(np.sqrt(in_toxic) - CUE_ERRORS / 2, 0) ** 2
-    precision = prior * (cautious / n_toxic) / ((in_unlabelled + 1) / n_unlabelled)
-    cues = terms[precision > max(CUE_PRECISION, prior)]
-    positives = _examples(toxic, cues, max_examples / n_toxic, max_examples)
-    others = _examples(unlabelled, cues, max_examples / n_unlabelled, max_examples)
-    start = np.append(np.ones(len(cues)), -2.0)
-    return ToxicityModel(cues, fit_classifier(positives, others, prior, start))
+    shard = F.pmod(content_hash(unlabelled), math.ceil(n_unlabelled / TEXTS_PER_SHARD)).alias("shard")
+    shards = unlabelled.select(shard, cue_set).groupBy("shard", "cues").count().groupBy("shard")
+    mean = shards.applyInArrow(fit_shard, "place bigint, value double").groupBy("place").avg("value").toArrow()
+    return ToxicityModel(cues, mean.sort_by("place").column(1).to_numpy())
 
 
 def _term_counts(docs: DataFrame, among: np.ndarray | None = None) -> DataFrame:
@@ -90,13 +108,11 @@ def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(terms), table["texts"].to_numpy()[np.argsort(terms)]
 
 
-def _examples(docs: DataFrame, cues: np.ndarray, fraction: float, limit: int) -> Examples:
-    """The distinct sets of cues in a fraction of the texts, each with its share of them."""
-    drawn = docs.where(F.pmod(F.xxhash64("text"), 1 << 40) < fraction * (1 << 40))
-    sets = drawn.groupBy(per_text(partial(_cue_lists, cues), "array<bigint>").alias("cues")).count()
-    table = first_rows(sets.withColumn("draw", F.xxhash64("cues")), ["-count", "draw"], limit).toArrow()
-    lists, counts = table["cues"].combine_chunks(), table["count"].to_numpy()
-    return Examples(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), counts / max(counts.sum(), 1))
+def _examples(sets: pa.Table) -> Examples:
+    """Sets of `cues` with their `count`, in an order that does not depend on how they arrived."""
+    order = sorted(range(sets.num_rows), key=sets["cues"].to_pylist().__getitem__)
+    lists, counts = sets["cues"].take(order).combine_chunks(), sets["count"].to_numpy()[order]
+    return Examples(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), counts / counts.sum())
 
 
 def _cue_lists(cues: np.ndarray, texts: pa.Array) -> pa.Array:
