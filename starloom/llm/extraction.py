@@ -51,8 +51,8 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     tree = train_block_tree(example_pages(pages.sparkSession)) if tree is None else tree
     parsed, blocks = pages.select(F.struct("*").alias("page"), _blocks().alias("blocks")), F.col("blocks")
     kept = F.filter(blocks, lambda _, place: decide(tree, lambda name: _feature(blocks, place, name)))
-    others = [F.col("page")[name].alias(name) for name in pages.drop("text").columns]
-    return parsed.select(*others, F.array_join(kept["text"], "\n").alias("text"))
+    extracted = parsed.select("page", F.array_join(kept["text"], "\n").alias("text"))
+    return extracted.select(*[extracted["page"][name].alias(name) for name in pages.drop("text").columns], "text")
 
 
 def _feature(blocks: Column, place: Column, name: str) -> Column:
