@@ -40,13 +40,13 @@ BASE_RULES = (
 # The published formats of widely used credentials.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]+-----)?"),
-    Rule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
-    Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("stripe", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
-    Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("github", r"(?<!\w)(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
+    Rule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
+    Rule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", r"\bBearer [A-Za-z0-9._~+/-]{20,}=*"),
-    Rule("url_login", r"\b[a-z]{2,12}://[^\s:/@]+:[^\s:/@]+@"),
+    Rule("bearer", r"(?<!\w)Bearer [A-Za-z0-9._~+/-]{20,}=*"),
+    Rule("url_login", r"(?<!\w)[a-z]{2,12}://[^\s:/@]+:[^\s:/@]+@"),
 )
 RULES = (*BASE_RULES, *FORMAT_RULES)
 
