@@ -1,9 +1,17 @@
 """Models that are learnt from a dump. Anything that is learnt per user or business stays in a DataFrame."""
 
 import datetime
+import logging
 
 # Models that are tested on later reviews learn from those before this day, unless they are given another.
 TRAINING_END = datetime.date(2016, 1, 1)
 # The rating that is predicted when there is nothing to learn from.
 NEUTRAL_STARS = 3.0
 SEED = 7
+# Fits stop when they have converged. This only ends one that never would.
+MAX_ITERATIONS = 500
+
+
+def warn_if_unconverged(model: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        logging.getLogger(__name__).warning("the %s has not converged in %d iterations", model, iterations)

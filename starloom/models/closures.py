@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import logistic, sum_of
 from starloom.functions.dates import valid_day
 from starloom.functions.ratings import is_on_scale
-from starloom.models import NEUTRAL_STARS
+from starloom.models import MAX_ITERATIONS, NEUTRAL_STARS, warn_if_unconverged
 from starloom.scratch import materialize_measured
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.tables import BUSINESS, REVIEW
@@ -59,7 +59,8 @@ def closed_business_scores(spark: SparkSession, source: Source, held_out_ids: st
         features = [F.coalesce(F.expr(feature).cast("double"), F.lit(0.0)) for feature in FEATURES]
         described = businesses.withColumn("silence", F.greatest(today - F.col("last_day"), F.lit(0)))
         examples = described.dropna(subset="label").withColumn("features", array_to_vector(F.array(*features)))
-        model = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4).fit(examples)
+        model = LogisticRegression(regParam=0.005, maxIter=MAX_ITERATIONS, tol=1e-4).fit(examples)
+        warn_if_unconverged("model of closures", model.summary.totalIterations)
         log_odds = sum_of(feature * weight for feature, weight in zip(features, model.coefficients.tolist()))
         scored = described.withColumn("closed_score", logistic(log_odds + model.intercept))
     else:

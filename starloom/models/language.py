@@ -5,44 +5,36 @@ from __future__ import annotations
 import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starloom.functions.columns import no_rows, union_all
+from starloom.functions.columns import union_all
 from starloom.functions.dates import valid_day
 from starloom.functions.ratings import clipped_to_scale, is_on_scale
 from starloom.functions.text import words
-from starloom.models import NEUTRAL_STARS, SEED, TRAINING_END
+from starloom.models import MAX_ITERATIONS, NEUTRAL_STARS, TRAINING_END, warn_if_unconverged
+from starloom.models.topics import fit_topics
 from starloom.operators.joins import skew_join
-from starloom.operators.ranking import first_rows, top_n
-from starloom.scratch import materialize, materialize_measured, scratch_folder
-from starloom.session import task_count
+from starloom.operators.ranking import top_n_per_group
+from starloom.scratch import materialize, materialize_measured
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.tables import REVIEW, TIP
 
-VOCABULARY_SIZE = 2_000
-# Words that are spread over the businesses by chance alone have a dispersion of about 1.
-MIN_DISPERSION = 2.0
-# A word that fewer businesses share is a name rather than a theme.
-MIN_BUSINESSES = 8
+# Every word is hashed into one of so many slots, so no model needs a vocabulary or leaves a word out.
+WORD_SLOTS = 1 << 18
 WORDS_PER_TOPIC = 8
-TOPIC_TRAINING = {"maxIter": 10, "subsamplingRate": 1.0, "learningOffset": 1.0, "optimizeDocConcentration": False}
-TOPIC_COLUMNS = "business_id string, topic int, top_words string, share double"
+# What a word weighs that is spread over the businesses by chance alone, if the most telling one weighs 1.
+FILLER_WEIGHT = 0.01
+# A word that only so many businesses share is as likely a name as a theme, and weighs half.
+NAME_REACH = 4
 
 
-def stars_from_text(
-    spark: SparkSession, source: Source, cutoff: datetime.date = TRAINING_END, n_words: int = 1_000
-) -> DataFrame:
+def stars_from_text(spark: SparkSession, source: Source, cutoff: datetime.date = TRAINING_END) -> DataFrame:
     """The stars that the words alone suggest, for every tip and for every review from `cutoff` on.
 
-    A ridge regression on which of the `n_words` commonest words a text uses, learnt from the earlier reviews.
-    Up to 4,096 words it is solved exactly from one pass over them, by its normal equations.
+    A ridge regression on which words a text uses, learnt from the earlier reviews.
     """
     dump = open_dump(spark, source)
     reviews = dump.current(REVIEW, "line_no", "stars", "text", is_past=valid_day("date") < cutoff).where(is_on_scale())
@@ -50,73 +42,55 @@ def stars_from_text(
         rows.withColumn("source", F.lit(name))
         for name, rows in (("review", reviews.dropna(subset="is_past")), ("tip", dump.current(TIP, "line_no", "text")))
     )
-    texts = materialize(texts.withColumn("words", F.array_distinct(words("text"))).drop("text"))
+    texts, seen = materialize_measured(
+        texts.withColumn("words", F.array_distinct(words("text"))).drop("text"),
+        examples=F.count_if("is_past"),
+        worded=F.count_if(F.col("is_past") & (F.size("words") > 0)),
+        mean=F.avg(F.when(F.col("is_past"), F.col("stars"))),
+    )
     past, unrated = texts.where("is_past"), texts.where("is_past IS NOT TRUE")
-    uses = past.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in first_rows(uses, ["-count", "word"], n_words).collect()]
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present")
-        encoder = PipelineModel([counter, Normalizer(inputCol="present", outputCol="features")])
-        regression = LinearRegression(labelCol="stars", regParam=1 / past.count(), standardization=False)
-        scored = regression.fit(encoder.transform(past)).transform(encoder.transform(unrated))
+    if seen["worded"]:
+        hashing = HashingTF(numFeatures=WORD_SLOTS, inputCol="words", outputCol="present")
+        encoder = PipelineModel([hashing, Normalizer(inputCol="present", outputCol="features")])
+        training = {"regParam": 2 / seen["examples"], "standardization": False, "maxIter": MAX_ITERATIONS, "tol": 1e-4}
+        model = LinearRegression(labelCol="stars", **training).fit(encoder.transform(past))
+        warn_if_unconverged("model of stars", model.summary.totalIterations)
+        scored = model.transform(encoder.transform(unrated))
     else:
-        scored = unrated.withColumn("prediction", F.coalesce(past.agg(F.avg("stars")).scalar(), F.lit(NEUTRAL_STARS)))
+        scored = unrated.withColumn("prediction", F.lit(seen["mean"] or NEUTRAL_STARS))
     return scored.select("source", "line_no", "stars", clipped_to_scale(F.col("prediction")).alias("predicted_stars"))
 
 
 def review_topics(spark: SparkSession, source: Source, n_topics: int = 10) -> DataFrame:
-    """Themes of the reviews by latent Dirichlet allocation: per business and `topic`, its `top_words` and `share`.
+    """Themes of the reviews: per business and `topic`, its `top_words` and its `share` of the business's words.
 
-    All reviews of a business make one document, kept as word counts. Only words that cluster in some
-    businesses take part, which leaves out filler words in any language without a list of them.
+    All reviews of a business make one document, of logarithmic counts so that the busiest shapes no topic alone.
     """
     reviews = open_dump(spark, source).current(REVIEW, "business_id", "text").dropna()
-    counts, corpus = materialize_measured(
-        reviews.select("business_id", F.explode(words("text")).alias("word")).groupBy("business_id", "word").count(),
-        words=F.sum("count"),
-    )
-    if not corpus["words"]:
-        return no_rows(spark, StructType.fromDDL(TOPIC_COLUMNS))
-    vocabulary = materialize(_telling_words(counts, corpus["words"]))
-    # At most VOCABULARY_SIZE words are collected and broadcast.
-    spelled = [row.word for row in sorted(vocabulary.collect())]
-    documents = _count_vectors(counts.join(F.broadcast(vocabulary), "word", "left"), len(spelled))
-    model = LDA(k=n_topics, seed=SEED, **TOPIC_TRAINING).fit(documents)
-    topics = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    top_words = F.lit([" ".join(spelled[index] for index in topic.termIndices) for topic in topics])
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    even_if_unknown = F.coalesce(F.nullif("share", F.lit(0.0)), F.lit(1 / n_topics)).alias("share")
-    return (
-        model.transform(documents)
-        .select("business_id", mix)
-        .select("business_id", "topic", top_words[F.col("topic")].alias("top_words"), even_if_unknown)
-    )
-
-
-def _telling_words(counts: DataFrame, n_words: int) -> DataFrame:
-    """The commonest words among those whose chi-square over the businesses shows them to cluster, by `rank`."""
+    uses = reviews.select("business_id", F.explode(words("text")).alias("word")).groupBy("business_id", "word").count()
+    counts, corpus = materialize_measured(uses, words=F.sum("count"))
+    vocabulary = materialize(_word_weights(counts, corpus["words"] or 0))
+    weighted = skew_join(counts, vocabulary, "word").withColumn("mass", F.col("weight") * F.log1p("count"))
+    entries = weighted.groupBy(F.col("business_id").alias("document"), "slot").agg(F.sum("mass").alias("mass"))
+    shares, slots = fit_topics(entries, n_topics)
+
+    # Words that share a slot divide its probability by their mass.
+    slot_masses = vocabulary.groupBy("slot").agg(F.sum("word_mass").alias("slot_mass"))
+    spelled = skew_join(vocabulary.join(slot_masses, "slot"), slots, "slot")
+    spelled = spelled.selectExpr("topic", "word", "probability * word_mass / slot_mass AS probability")
+    best = top_n_per_group(spelled, ["topic"], ["-probability", "word"], WORDS_PER_TOPIC).groupBy("topic")
+    named = best.agg(F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ' ') AS top_words"))
+    return shares.join(F.broadcast(named), "topic").selectExpr("document AS business_id", "topic", "top_words", "share")
+
+
+def _word_weights(counts: DataFrame, n_words: int) -> DataFrame:
+    """Each word's `slot` and `weight`. That grows with its chi-square over the businesses, in any language."""
     lengths = counts.groupBy("business_id").agg(F.sum("count").alias("length"))
     chi_square = F.sum(F.pow("count", 2) / F.col("length")) * n_words / F.sum("count") - F.sum("count")
     spread = skew_join(counts, lengths, "business_id").groupBy("word")
-    spread = spread.agg(F.sum("count").alias("uses"), F.count("*").alias("reach"), chi_square.alias("chi_square"))
-    dispersion = F.col("chi_square") / lengths.agg(F.count("*")).scalar()
-    spread, found = materialize_measured(
-        spread.withColumn("clusters", (dispersion >= MIN_DISPERSION) & (F.col("reach") >= MIN_BUSINESSES)),
-        clustering=F.count_if("clusters"),
-    )
-    candidates = spread.where("clusters") if found["clustering"] else spread
-    return top_n(candidates, ["-uses", "word"], VOCABULARY_SIZE).select("rank", "word")
-
-
-def _count_vectors(counts: DataFrame, size: int) -> DataFrame:
-    """Each business's counts as a sparse vector, `features`; logarithms, so that the busiest shapes no topic alone.
-
-    No built-in function makes sparse vectors, so they are written in their stored form and read back as such.
-    """
-    spark, folder = counts.sparkSession, scratch_folder(counts.sparkSession, "documents")
-    entries = "sort_array(collect_list(IF(rank IS NULL, NULL, struct(rank - 1 AS index, log1p(count) AS value))))"
-    vector = f"struct(0Y AS type, {size} AS size, entries.index AS indices, entries.value AS values) AS features"
-    documents = counts.groupBy("business_id").agg(F.expr(f"{entries} AS entries")).selectExpr("business_id", vector)
-    materialize(documents.repartition(task_count(spark), "business_id"), folder)
-    schema = StructType().add("business_id", "string").add("features", VectorUDT())
-    return spark.read.schema(schema).parquet(folder.path)
+    spread = spread.agg(F.sum(F.log1p("count")).alias("uses"), F.count("*").alias("reach"), chi_square.alias("chi"))
+    # By chance alone, the dispersion is about 1.
+    dispersion = F.greatest(F.col("chi") / lengths.agg(F.count("*")).scalar(), F.lit(1.0))
+    weight = FILLER_WEIGHT + F.pow(1 - 1 / dispersion, 2) * F.col("reach") / (F.col("reach") + NAME_REACH)
+    slot = F.pmod(F.hash("word"), WORD_SLOTS).alias("slot")
+    return spread.select("word", slot, weight.alias("weight"), (weight * F.col("uses")).alias("word_mass"))

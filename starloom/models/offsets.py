@@ -19,17 +19,16 @@ from starloom.scratch import materialize, materialize_measured
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.tables import REVIEW
 
+TOTALS = ("count_ratings", "sum_ratings")
 
-def debiased_business_ratings(
-    spark: SparkSession, source: Source, penalty: float = 5, max_error: float = 5e-4
-) -> DataFrame:
-    """Each business's plain mean, and its `fair_rating` once its authors' generosity is taken out.
+
+def fit_offsets(ratings: DataFrame, penalty: float, max_error: float) -> tuple[DataFrame, DataFrame, float]:
+    """The `offset` and the rating totals of each `user_id`, those of each `business_id`, and the mean rating.
 
     The offsets minimise the squared errors plus `penalty` times their own squares. In the equations for that,
-    the diagonal exceeds the rest of its row by `penalty`, so no rating is off by more than `max_error` stars
+    the diagonal exceeds the rest of its row by `penalty`, so no offset is off by more than `max_error` stars
     once no equation is off by more than `penalty` times as much.
     """
-    ratings = open_dump(spark, source).current(REVIEW, "user_id", "business_id", "stars").dropna().where(is_on_scale())
     ends = [F.concat(F.lit("u"), "user_id").alias("a"), F.concat(F.lit("b"), "business_id").alias("b")]
     edges = materialize(ratings.groupBy(*ends).agg(*rating_totals()))
     # Users and businesses are numbered, so that the solver's passes move 8-byte numbers instead of ids.
@@ -41,53 +40,49 @@ def debiased_business_ratings(
         mean=F.sum("sum_ratings") / F.sum("count_ratings"),
     )
     numbered = materialize(relabelled(edges, totals).selectExpr("a", "b", "count_ratings AS weight"))
-    totals = totals.selectExpr("node AS id", "label AS node", "count_ratings", "sum_ratings")
-    mean = F.lit(overall["mean"]).cast("double")
+    totals = totals.selectExpr("node AS id", "label AS node", *TOTALS)
+    mean = overall["mean"] or NEUTRAL_STARS
     with Network(both_ways(numbered)) as network:
         system = network.nodes.join(totals, "node").withColumns(
             {"diagonal": F.col("degree") + penalty, "wanted": F.col("sum_ratings") - F.col("degree") * mean}
         )
         offsets = solve(network, system, coupling=1.0, tolerance=penalty * max_error)
-    return (
-        totals.where(F.col("id").startswith("b"))
-        .join(offsets, "node")
-        .select(
-            F.substr("id", F.lit(2)).alias("business_id"),
-            "count_ratings",
-            mean_rating(),
-            (mean + F.col("x")).alias("fair_rating"),
-        )
+    fitted = totals.join(offsets, "node")
+    users, businesses = (
+        fitted.where(F.col("id").startswith(key[0])).selectExpr(f"substr(id, 2) AS {key}", "x AS offset", *TOTALS)
+        for key in ("user_id", "business_id")
     )
+    return users, businesses, mean
+
+
+def debiased_business_ratings(
+    spark: SparkSession, source: Source, penalty: float = 5, max_error: float = 5e-4
+) -> DataFrame:
+    """Each business's plain mean, and its `fair_rating` once its authors' generosity is taken out."""
+    ratings = open_dump(spark, source).current(REVIEW, "user_id", "business_id", "stars").dropna().where(is_on_scale())
+    _, businesses, mean = fit_offsets(ratings, penalty, max_error)
+    fair_rating = (F.col("offset") + mean).alias("fair_rating")
+    return businesses.select("business_id", "count_ratings", mean_rating(), fair_rating)
 
 
 def predict_ratings(
-    spark: SparkSession, source: Source, cutoff: datetime.date = TRAINING_END, penalty: float = 3, sweeps: int = 2
+    spark: SparkSession,
+    source: Source,
+    cutoff: datetime.date = TRAINING_END,
+    penalty: float = 3,
+    max_error: float = 0.05,
 ) -> DataFrame:
     """For each rating from `cutoff` on, the stars that earlier ratings predict from its two ids alone.
 
-    Business and user offsets are fitted in turn; an id without history has none.
+    An id without history has no offset.
     """
     ratings = open_dump(spark, source).current(
         REVIEW, "review_id", "user_id", "business_id", "stars", is_past=valid_day("date") < cutoff
     )
-    ratings, learnt = materialize_measured(
-        ratings.dropna().where(is_on_scale()), mean=F.avg(F.when(F.col("is_past"), F.col("stars")))
-    )
-    mean = learnt["mean"] or NEUTRAL_STARS
-    past = ratings.where("is_past").select("user_id", "business_id", "stars")
-
-    def fit(key: str, given: DataFrame | None) -> DataFrame:
-        rows, unexplained = past, F.col("stars") - mean
-        if given is not None:
-            other_key, other_offset = given.columns
-            rows, unexplained = skew_join(past, given, other_key), unexplained - F.col(other_offset)
-        return rows.groupBy(key).agg((F.sum(unexplained) / (F.count("*") + penalty)).alias(f"{key}_offset"))
-
-    users = None
-    for _ in range(sweeps):
-        businesses = materialize(fit("business_id", users))
-        users = fit("user_id", businesses)
-    future = skew_join(ratings.where("NOT is_past"), businesses, "business_id", "left")
-    future = skew_join(future, users, "user_id", "left")
+    ratings = materialize(ratings.dropna().where(is_on_scale()))
+    users, businesses, mean = fit_offsets(ratings.where("is_past"), penalty, max_error)
+    future = ratings.where("NOT is_past")
+    for key, offsets in (("business_id", businesses), ("user_id", users)):
+        future = skew_join(future, offsets.selectExpr(key, f"offset AS {key}_offset"), key, "left")
     predicted = clipped_to_scale(mean + zero_if_null("business_id_offset") + zero_if_null("user_id_offset"))
     return future.select("review_id", "user_id", "business_id", "stars", predicted.alias("predicted_stars"))

@@ -20,8 +20,7 @@ from starloom.sources.tables import BUSINESS, REVIEW
 HALF_LIFE_DAYS = 365
 # What a visit weighs at first. Weights are whole numbers, so that their sums do not depend on the order of rows.
 FRESH_VISIT = 100_000
-CITIES_PER_USER = 2
-# The chart of all businesses. It sorts before every city's key, so it is always a user's first.
+# The chart of all businesses. No city has this key.
 EVERYWHERE = "*"
 
 
@@ -49,7 +48,6 @@ def recommend_businesses(
 
     is_everywhere = F.col("chart") == EVERYWHERE
     habits = charted.groupBy("user_id", "chart").agg(F.count("*").alias("known"))
-    habits = top_n_per_group(habits, ["user_id"], ["-known", "chart"], CITIES_PER_USER + 1)
     habits = skew_join(habits, sizes, "chart").select(
         "user_id",
         "chart",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import zero_if_null
 from starloom.functions.ratings import FEW_RATINGS
-from starloom.models import SEED
+from starloom.models import MAX_ITERATIONS, SEED, warn_if_unconverged
 from starloom.scratch import materialize_measured
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.tables import REVIEW
@@ -48,5 +48,6 @@ def reviewer_segments(spark: SparkSession, source: Source, n_segments: int = 5)
     if not standardised:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=n_segments, predictionCol="segment", tol=0.01, seed=SEED).fit(points)
+    model = KMeans(k=n_segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=0.01, seed=SEED).fit(points)
+    warn_if_unconverged("segmentation", model.summary.numIter)
     return model.transform(points).drop("features")

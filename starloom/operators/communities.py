@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,40 +15,47 @@ from starloom.scratch import LoopState, materialize
 
 # If all nodes moved at once, neighbours would swap communities for ever.
 MOVING_PERCENT = 65
+MIN_GAIN = 0.02
+MAX_SWEEPS = 200
 
+log = logging.getLogger(__name__)
 
-def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (6, 5)) -> DataFrame:
+
+def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each `node` of the edges (`a`, `b`) with the `label` of its community.
 
-    In a sweep, nodes move to the neighbouring community that gains most modularity. For the next level each
-    community becomes one node of a smaller graph. Labels only ever travel along edges.
+    In a sweep, nodes move to the neighbouring community that gains most modularity, until all their best moves
+    together promise less than `min_gain`. Each community then becomes one node of a smaller graph, until such a
+    level has nothing to gain. Labels only ever travel along edges.
     """
-    edges, levels = edges.selectExpr("a", "b", "1L AS weight"), []
-    for sweeps in sweeps_per_level:
+    edges, levels, has_gained = edges.selectExpr("a", "b", "1L AS weight"), [], True
+    while has_gained:
         if levels:
             edges = materialize(relabelled(edges, levels[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
         with Network(both_ways(edges)) as network:
-            levels.append(_move_nodes(network, sweeps))
+            labels, has_gained = _move_nodes(network, min_gain)
+        levels.append(labels)
     final = levels.pop()
     for labels in reversed(levels):
         final = skew_join(labels.toDF("node", "merged"), final.toDF("merged", "label"), "merged").drop("merged")
     return final
 
 
-def _move_nodes(network: Network, sweeps: int) -> DataFrame:
+def _move_nodes(network: Network, min_gain: float) -> tuple[DataFrame, bool]:
+    """The labels of one level, and whether another level is worth trying."""
     state, nodes = LoopState(), network.nodes.selectExpr("*", "node AS label")
-    kept = network.nodes.columns
-    for sweep in range(sweeps):
+    for sweep in range(MAX_SWEEPS):
         label = f"IF(pmod(hash(node, {sweep}), 100) < {MOVING_PERCENT}, preferred, label) AS label"
-        moved = _preferences(network, nodes).selectExpr(*kept, label, "preferred != label AS restless")
-        nodes = state.advance(moved, restless=F.count_if("restless")).drop("restless")
-        if not state.metrics["restless"]:
-            break
-    return nodes.select("node", "label")
+        moved = _preferences(network, nodes).selectExpr(*network.nodes.columns, label, "promise")
+        nodes = state.advance(moved, promise=F.sum("promise")).drop("promise")
+        if 2 * (state.metrics["promise"] or 0) <= min_gain * network.total_weight:
+            return nodes.select("node", "label"), sweep > 0
+    log.warning("the communities have not settled in %d sweeps", MAX_SWEEPS)
+    return nodes.select("node", "label"), False
 
 
 def _preferences(network: Network, nodes: DataFrame) -> DataFrame:
-    """Each node with the `preferred` community, among its neighbours' and its own."""
+    """Each node with the `preferred` community, among its neighbours' and its own, and the `promise` of that move."""
     placed = skew_join(nodes, nodes.groupBy("label").agg(F.expr("sum(degree) AS volume")), "label")
     offered = network.send(placed.selectExpr("*", "node AS sender"), "sender", "label", "volume")
     options = (
@@ -58,4 +65,5 @@ def _preferences(network: Network, nodes: DataFrame) -> DataFrame:
     )
     gain = f"ties - degree * ((volume - IF(option = label, degree, 0)) / {max(network.total_weight, 1)})"
     preferred = F.expr(f"max_by(option, struct({gain}, option = label, option)) AS preferred")
-    return skew_join(options, nodes, "node").groupBy(nodes.columns).agg(preferred)
+    promise = F.expr(f"max({gain}) - max(IF(option = label, {gain}, NULL)) AS promise")
+    return skew_join(options, nodes, "node").groupBy(nodes.columns).agg(preferred, promise)

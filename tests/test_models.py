@@ -1,6 +1,7 @@
 """Models beat simple baselines on held-out data, never see that data, and cope with having none."""
 
 import math
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -183,6 +184,33 @@ def test_topics_recover_planted_themes_without_filler_words(spark, dump_of):
     assert all(set(row.top_words.split()[:3]) == set(themes[int(row.business_id) % 2]) for row in found)
 
 
+def test_a_rare_word_moves_the_stars_and_can_name_a_topic(spark, dump_of):
+    common = ["".join(letters) for letters in itertools.product("abcdefghijklmn", repeat=3)]
+    rows = [(f"b{number}", 3, " ".join(common)) for number in range(20)] + [("c", 5, "truffle " * 5)] * 3
+    reviews = [
+        {"review_id": f"r{number}", "business_id": business, "stars": stars, "text": text, "date": "2015-01-01"}
+        for number, (business, stars, text) in enumerate(rows)
+    ]
+    tips = [{"user_id": "u", "business_id": text, "text": text} for text in ("truffle", "unheard")]
+    dump = dump_of(reviews=reviews, tips=tips)
+    predicted = dict(language.stars_from_text(spark, dump).select("line_no", "predicted_stars").collect())
+    assert predicted[1] > predicted[2] + 0.4
+    theme = language.review_topics(spark, dump, n_topics=2).where("business_id = 'c' AND share > 0.9").first()
+    assert theme.top_words.split()[0] == "truffle"
+
+
+def test_every_city_of_a_user_gives_recommendations(spark, dump_of):
+    cities = {f"{city}{number}": city for city in "abc" for number in range(2)} | {"z0": "z"}
+    visits = [("me", f"{city}0") for city in "abc"] + [("you", f"{city}1") for city in "abc"]
+    visits += [(f"local{number}", "z0") for number in range(2)]
+    dump = dump_of(
+        businesses=[{"business_id": business, "city": city} for business, city in cities.items()],
+        reviews=[{"review_id": u + b, "user_id": u, "business_id": b, "date": "2015-12-31"} for u, b in visits],
+    )
+    mine = recommendations.recommend_businesses(spark, dump, n=3).where("user_id = 'me'")
+    assert_rows(mine.select("business_id"), [("a1",), ("b1",), ("c1",)])
+
+
 def test_every_review_gets_a_suspicion(spark, any_dump):
     found = suspicion.suspicious_review_scores(spark, any_dump).collect()
     assert sorted(row.review_id for row in found) == sorted(row["review_id"] for row in read_current(any_dump, REVIEW))
