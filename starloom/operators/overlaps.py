@@ -1,26 +1,33 @@
-"""Exact overlaps between sets, given as distinct rows (`owner`, `item`), that never pair up a hub's owners.
+"""Exact overlaps between sets, given as distinct rows (`owner`, `item`), that never shuffle the pairs of a hub.
 
 `members` is read more than once, so pass a materialized frame.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import zero_if_null
+from starloom.operators import overlap_tasks
 from starloom.operators.joins import skew_join
 from starloom.operators.network import both_ways
-from starloom.operators.ranking import top_n, top_n_per_group, with_places
+from starloom.operators.ranking import top_n_per_group, with_places
 from starloom.operators.sequences import along, running_count
 from starloom.scratch import materialize, materialize_measured
 from starloom.session import task_count
 
+cloudpickle.register_pickle_by_value(overlap_tasks)
+
 HUB_SIZE = 1_000
-MAX_HUBS = 1_024
+HUBS_PER_PROFILE = 256
+ROWS_PER_BLOCK = 2_000
+SKETCH_WORDS = 4
+TILE = ("item", "row", "column")
 
 
 def top_overlaps(
@@ -30,31 +37,29 @@ def top_overlaps(
     by_similarity: bool,
     excluded: DataFrame | None = None,
     hub_size: int = HUB_SIZE,
-    max_hubs: int = MAX_HUBS,
+    hubs_per_profile: int = HUBS_PER_PROFILE,
 ) -> DataFrame:
     """Per `owner`, the `n` best `other` owners that share at least `min_shared` items with it, by `rank`.
 
     Best means highest Jaccard `similarity` if asked for, then highest `n_shared`, then least id. Pairs
     (`owner`, `other`) in `excluded` do not compete.
 
-    Hubs, the items with more than `hub_size` owners, are kept out of the join and become bits of a mask per
-    owner. That adds them exactly to every pair that an ordinary item yields. Pairs that share nothing but hubs are
-    never listed: owners with the same mask are interchangeable but for size and id, so only the first few can win.
+    Hubs, the items with more than `hub_size` owners, are kept out of the join, however many there are. An owner's
+    hubs are its profile, which adds them exactly to every pair that an ordinary item yields. For pairs that share
+    nothing but hubs, profiles are compared inside tasks, and only the few partners that can still win come out.
+    An owner with more than `hubs_per_profile` hubs is too large to carry along, and meets the others hub by hub.
     """
-    items = members.groupBy("item").agg(F.count("*").alias("n_owners"))
-    hubs = top_n(items.where(F.col("n_owners") > hub_size), ["-n_owners", "item"], max_hubs)
-    hubs, found = materialize_measured(hubs.selectExpr("item", "rank - 1 AS bit"), hubs=F.count("*"))
-    mask = _Mask(found["hubs"])
-    marked = members.join(F.broadcast(hubs), "item", "left")
-    owners = marked.groupBy("owner").agg(F.count("*").alias("size"), mask.of_bits("bit").alias("hubs"))
-    owners = owners.where(F.col("size") >= min_shared)
-
-    ordinary = skew_join(marked.where("bit IS NULL").drop("bit"), items.where("n_owners > 1"), "item")
-    pairs = _through_ordinary_items(skew_join(ordinary, owners, "owner"), mask, min_shared, hub_size)
-    if mask.n_bits >= min_shared:
-        order = ["size", "owner"] if by_similarity else ["owner"]
-        lists = _ranked_by_mask(owners, mask, min_shared, order)
-        found_twice = pairs.unionByName(_through_hubs_alone(lists, mask, n, min_shared, excluded))
+    items = members.groupBy("item").agg(F.count("*").alias("n_owners")).where("n_owners > 1")
+    marked = skew_join(members, items, "item", "left").withColumn("is_hub", F.col("n_owners") > hub_size)
+    is_busy = (F.count_if("is_hub") > hubs_per_profile).alias("is_busy")
+    sizes = marked.groupBy("owner").agg(F.count("*").alias("size"), is_busy).where(F.col("size") >= min_shared)
+    shared, found = materialize_measured(skew_join(marked.dropna(), sizes, "owner"), in_hubs=F.count_if("is_hub"))
+    profiles = shared.where("is_hub AND NOT is_busy").groupBy("owner", "size")
+    profiles = profiles.agg(F.sort_array(F.collect_list("item")).alias("hubs"))
+
+    pairs = _counted_pairs(skew_join(shared, profiles.drop("size"), "owner", "left"), min_shared)
+    if found["in_hubs"]:
+        found_twice = pairs.unionByName(through_hubs_alone(profiles, n, min_shared, by_similarity, excluded))
         pairs = found_twice.groupBy("owner", "other", "sizes").agg(F.max("n_shared").alias("n_shared"))
     if excluded is not None:
         pairs = pairs.join(excluded, ["owner", "other"], "left_anti")
@@ -64,126 +69,120 @@ def top_overlaps(
 
 
 def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """All pairs `a` < `b` of owners of `min_size` items or more whose Jaccard `similarity` reaches the threshold.
-
-    Prefix filtering (Xiao et al., 2008): with items ordered from rarest to commonest, two similar sets must
-    meet within their first few. Popular items come last and so yield no candidates, but count in `n_shared`.
-    """
-    top, bottom = threshold.numerator, threshold.denominator
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
-    described = skew_join(skew_join(members, sizes, "owner"), popularity, "item")
-    ranked = along(described, ["owner"], ["popularity", "item"], place=running_count())
-    ranked = ranked.selectExpr("item", "owner", "size", "size - place + 1 AS rest")
-
-    def suffices(overlap: str, sizes_together: str) -> Column:
-        return F.expr(f"{overlap} * {top + bottom} >= {top} * ({sizes_together})")
-
-    # Two sets share at most the `rest` of either from their first common item on. For the smaller set that must
-    # suffice against a partner of its own size, and for the larger against one that it contains.
-    smaller = ranked.where(suffices("rest", "2 * size"))
-    larger = ranked.where(f"rest * {bottom} >= {top} * size").toDF("item", "other", "other_size", "other_rest")
-    candidates = (
-        skew_join(smaller, larger, "item")
-        .where(F.struct("size", "owner") < F.struct("other_size", "other"))
-        .where(suffices("least(rest, other_rest)", "size + other_size"))
-        .selectExpr("owner", "other", "size + other_size AS sizes")
-        .distinct()
-    )
-    to_check = skew_join(candidates, members, "owner")
+    """All pairs `a` < `b` of owners of `min_size` items or more whose Jaccard `similarity` reaches the threshold."""
+    to_check = skew_join(similarity_candidates(members, threshold, min_size).distinct(), members, "owner")
     return (
         skew_join(to_check, members.withColumnRenamed("owner", "other"), ["other", "item"], "left_semi")
         .groupBy(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b"), "sizes")
         .agg(F.count("*").alias("n_shared"))
-        .where(suffices("n_shared", "sizes"))
+        .where(_suffices("n_shared", "sizes", threshold))
         .selectExpr("a", "b", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
     )
 
 
-@dataclass(frozen=True)
-class _Mask:
-    """Expressions for a set of hubs, held as an array of 64-bit words."""
-
-    n_bits: int
+def similarity_candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Pairs of a smaller `owner` and an `other`, with their summed `sizes`, among which are all similar ones.
 
-    def of_bits(self, bit: str) -> Column:
-        """The aggregate that sets each row's bit."""
-        words = [f"bit_or(IF({bit} DIV 64 = {word}, shiftleft(1L, {bit} & 63), 0L))" for word in self._words()]
-        return F.expr(f"array({', '.join(words)})")
+    Prefix filtering (Xiao et al., 2008): with items ordered from rarest to commonest, two similar sets must meet
+    within their first few. Where even those are popular, the sets meet tile by tile, and a sketch of each rules out
+    nearly all pairs on the spot: it is the parity of its hashed items, so only unshared items make bits differ.
+    """
+    bit = f"pmod(xxhash64(item), {64 * SKETCH_WORDS})"
+    sketch = [f"bit_xor(IF({bit} DIV 64 = {at}, 1L << int({bit} % 64), 0L)) AS w{at}" for at in range(SKETCH_WORDS)]
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"), *map(F.expr, sketch)).where(f"size >= {min_size}")
+    popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
+    described = skew_join(skew_join(members, sizes, "owner"), popularity, "item")
+    ranked = along(described, ["owner"], ["popularity", "item"], place=running_count())
 
-    def bits(self, mask: str) -> Column:
-        is_set = f"getbit({mask}[int(bit DIV 64)], bit & 63) = 1"
-        return F.expr(f"filter(sequence(0, {self.n_bits - 1}), bit -> {is_set})")
+    # Two sets share at most the `rest` of either from their first common item on. For the smaller set that must
+    # suffice against a partner of its own size, and for the larger against one that it contains.
+    larger = ranked.withColumn("rest", F.expr("size - place + 1")).where(_suffices("rest", "size + rest", threshold))
+    larger = materialize(skew_join(larger, larger.groupBy("item").agg(F.count("*").alias("n_owners")), "item"))
+    smaller = larger.where(_suffices("rest", "2 * size", threshold))
+    unshared = " + ".join(f"bit_count(a.w{word} ^ b.w{word})" for word in range(SKETCH_WORDS))
+    most_shared = f"least(a.rest, b.rest, (a.size + b.size - ({unshared})) DIV 2)"
+    return (
+        _meet(smaller, larger, "n_owners", "n_owners")
+        .where("struct(a.size, a.owner) < struct(b.size, b.owner)")
+        .where(_suffices(most_shared, "a.size + b.size", threshold))
+        .selectExpr("a.owner", "b.owner AS other", "a.size + b.size AS sizes")
+    )
 
-    def overlap(self, one: str, other: str) -> Column:
-        return F.expr(" + ".join(f"bigint(bit_count({one}[{word}] & {other}[{word}]))" for word in self._words()))
 
-    def _words(self) -> range:
-        return range(max(self.n_bits - 1, 0) // 64 + 1)
+def _suffices(overlap: str, sizes_together: str, threshold: Fraction) -> Column:
+    top, bottom = threshold.numerator, threshold.denominator
+    return F.expr(f"{overlap} * {top + bottom} >= {top} * ({sizes_together})")
 
 
-def _meet(members: DataFrame, block_size: int) -> DataFrame:
-    """Rows of the same `item` side by side, their other columns prefixed with `a_` and `b_`.
+def _tiled(left: DataFrame, right: DataFrame, n_left: str, n_right: str) -> tuple[DataFrame, DataFrame]:
+    """Two frames dealt out by TILE, so that any two rows of an `item` lie in exactly one tile, of bounded size.
 
-    An item that still has many rows, by `n_owners`, meets block by block, so that no join key grows large.
+    `n_left` and `n_right` are SQL, valid on both frames, for about how many rows the item has on either side.
     """
-    carried, tasks = members.drop("item", "n_owners").columns, task_count(members.sparkSession)
-    blocks = f"int(ceil(n_owners / {block_size}))"
-    own_block, every_block = f"pmod(hash({carried[0]}), {blocks})", f"explode(sequence(0, {blocks} - 1))"
-    tile = ["item", "row", "column"]
-
-    def side(prefix: str, row: str, column: str) -> DataFrame:
-        renamed = [f"{name} AS {prefix}_{name}" for name in carried]
-        return members.selectExpr("item", f"{row} AS row", f"{column} AS column", *renamed).repartition(tasks, *tile)
-
-    return side("a", own_block, every_block).join(side("b", every_block, own_block), tile)
-
-
-def _through_ordinary_items(members: DataFrame, mask: _Mask, min_shared: int, block_size: int) -> DataFrame:
-    """The pairs that meet in an ordinary item, with their whole overlap and their summed `sizes`."""
-    pairs = (
-        _meet(members.select("item", "n_owners", "owner", "size", "hubs"), block_size)
-        .where("a_owner < b_owner")
-        .groupBy(
-            F.col("a_owner").alias("a"),
-            F.col("b_owner").alias("b"),
-            F.expr("a_size + b_size AS sizes"),
-            mask.overlap("a_hubs", "b_hubs").alias("shared_hubs"),
-        )
-        .count()
-        .selectExpr("a", "b", "sizes", "count + shared_hubs AS n_shared")
-        .where(F.col("n_shared") >= min_shared)
-    )
+    rows, columns = (f"int(ceil({count} / {ROWS_PER_BLOCK}))" for count in (n_left, n_right))
+    own_block, every_block = "pmod(hash(*), {})", "explode(sequence(0, {} - 1))"
+
+    def side(frame: DataFrame, row: str, column: str) -> DataFrame:
+        dealt = frame.selectExpr("*", f"{row.format(rows)} AS row", f"{column.format(columns)} AS column")
+        return dealt.repartition(task_count(frame.sparkSession), *TILE)
+
+    return side(left, own_block, every_block), side(right, every_block, own_block)
+
+
+def _meet(left: DataFrame, right: DataFrame, n_left: str, n_right: str) -> DataFrame:
+    """Rows of the same `item` side by side, as structs `a` and `b`. No task meets more than a tile's pairs per key."""
+    tiles = _tiled(left, right, n_left, n_right)
+    a, b = (side.select(*TILE, F.struct("*").alias(name)) for side, name in zip(tiles, "ab"))
+    return a.join(b, list(TILE))
+
+
+def _counted_pairs(shared: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that meet in an ordinary item or have a busy owner, with their whole overlap and summed `sizes`."""
+    ordinary, in_hubs = shared.where("NOT is_hub"), shared.where("is_hub")
+    crowds = in_hubs.where("is_busy").groupBy("item").agg(F.count("*").alias("n_busy"))
+    in_hubs = skew_join(in_hubs, crowds, "item")
+    pair = ["least(a.owner, b.owner) AS a", "greatest(a.owner, b.owner) AS b", "a.size + b.size AS sizes"]
+    met = [
+        _meet(ordinary, ordinary, "n_owners", "n_owners")
+        .where("a.owner < b.owner")
+        .selectExpr(*pair, "coalesce(array_size(array_intersect(a.hubs, b.hubs)), 0) AS shared_hubs"),
+        _meet(in_hubs.where("is_busy"), in_hubs, "n_busy", "n_owners")
+        .where("a.owner < b.owner OR NOT b.is_busy")
+        .selectExpr(*pair, "0 AS shared_hubs"),
+    ]
+    counted = met[0].union(met[1]).groupBy("a", "b", "sizes", "shared_hubs").count()
+    pairs = counted.selectExpr("a", "b", "sizes", "count + shared_hubs AS n_shared").where(f"n_shared >= {min_shared}")
     return both_ways(pairs).withColumnsRenamed({"source": "owner", "target": "other"})
 
 
-def _ranked_by_mask(owners: DataFrame, mask: _Mask, min_shared: int, order: list[str]) -> DataFrame:
-    """The owners with enough hubs, each with its `place` among those of the same mask."""
-    eligible = owners.where(mask.overlap("hubs", "hubs") >= min_shared)
-    return materialize(along(eligible, ["hubs"], order, place=running_count()))
-
-
-def _through_hubs_alone(
-    lists: DataFrame, mask: _Mask, n: int, min_shared: int, excluded: DataFrame | None
+def through_hubs_alone(
+    profiles: DataFrame, n: int, min_shared: int, by_similarity: bool, excluded: DataFrame | None
 ) -> DataFrame:
-    """Each owner with the head of every list of owners whose mask overlaps enough with its own.
+    """For each `owner` with its `size` and `hubs`: every `other` that could be among its `n` best by hubs alone.
 
-    The head is long enough to leave `n` after the owner itself and all of its excluded partners.
+    Owners of one profile are interchangeable but for size and id, so they form a ranked list of which only the head
+    can win. A head is long enough to leave `n` after the owner itself and all of its excluded partners.
     """
-    masks = lists.groupBy("hubs").agg(F.count("*").alias("length")).withColumn("item", F.explode(mask.bits("hubs")))
-    masks = skew_join(masks, masks.groupBy("item").agg(F.count("*").alias("n_owners")), "item")
-    related = (
-        _meet(masks, HUB_SIZE)
-        .withColumn("n_shared", mask.overlap("a_hubs", "b_hubs"))
-        .where(F.col("n_shared") >= min_shared)
-        .selectExpr("a_hubs AS hubs", "b_hubs AS other_hubs", "b_length AS length", "n_shared")
-        .distinct()
-    )
-    owners, barred = lists.drop("place"), F.lit(0)
+    barred = F.lit(0)
     if excluded is not None:
-        owners, barred = owners.join(excluded.groupBy("owner").count(), "owner", "left"), zero_if_null("count")
-    wanted = skew_join(owners, related, "hubs").withColumn("needed", F.least(barred + (n + 1), F.col("length")))
-    partners = lists.toDF("other", "other_size", "other_hubs", "place")
+        profiles, barred = profiles.join(excluded.groupBy("owner").count(), "owner", "left"), zero_if_null("count")
+    standing = F.struct(*["size"] * by_similarity, "owner").alias("standing")
+    owners = materialize(profiles.select("owner", "size", "hubs", standing, (barred + n + 1).alias("wanted")))
+    lists = materialize(along(owners, ["hubs"], ["standing"], place=running_count()))
+    heads = lists.groupBy("hubs").agg(F.min("standing"), F.max("wanted"), F.count("*"))
+    heads = heads.toDF("hubs", "standing", "wanted", "length").withColumn("item", F.explode("hubs"))
+    heads = materialize(skew_join(heads, heads.groupBy("item").agg(F.count("*").alias("n_lists")), "item"))
+
+    def best_partners(tile_rows: pa.Table, tile_columns: pa.Table) -> pa.Table:
+        return overlap_tasks.best_partners(tile_rows, tile_columns, min_shared, by_similarity)
+
+    # Spark confuses the sides of a cogroup unless each has columns of its own.
+    rows, columns = (side.toDF(*side.columns).groupBy(*TILE) for side in _tiled(heads, heads, "n_lists", "n_lists"))
+    schema = heads.selectExpr("hubs", "hubs AS other_hubs", "length", "0L AS n_shared", "0L AS ahead").schema
+    related = rows.cogroup(columns).applyInArrow(best_partners, schema.toNullable())
+    wanted = skew_join(owners, related, "hubs").withColumn("needed", F.expr("least(wanted - ahead, length)"))
+    wanted = wanted.where("needed > 0").select("owner", "size", "other_hubs", "n_shared", "needed")
+    partners = lists.selectExpr("owner AS other", "size AS other_size", "hubs AS other_hubs", "place")
     return (
         skew_join(with_places(wanted, "needed"), partners, ["other_hubs", "place"])
         .where("owner != other")

@@ -42,20 +42,22 @@ def neighbourhoods(
     """Per probe `id`: `n_nearby` points within the radius, itself included, and the nearest other one.
 
     Points have an `id` and a `kind`; `accept` may compare the kind with the probe's columns. The nearest is
-    given as `nearest_id`, the least one on a tie, and `distance`.
+    given as `nearest_id`, the least one on a tie, and `distance`. Probes may share an id, and may have a `weight`
+    by which their counts are multiplied.
     """
+    probes = probes if "weight" in probes.columns else probes.withColumn("weight", F.lit(1))
     frontier, findings = _touched_cells(probes.withColumn("counted", F.lit(False)), radius), []
     for level in _levels(points, radius, match, crowd):
         findings.append(
             level.points_near(frontier, accept).selectExpr(
-                "id", "IF(counted, 0L, 1L) AS n", "IF(point.id != id, struct(distance, point.id), NULL) AS other"
+                "id", "IF(counted, 0L, weight) AS n", "IF(point.id != id, struct(distance, point.id), NULL) AS other"
             )
         )
         if level.boxes is None:
             break
         boxes = materialize(level.boxes_near(frontier, accept))
         is_inside = F.col("farthest") <= radius
-        findings.append(boxes.where(is_inside & ~F.col("counted")).select("id", "n"))
+        findings.append(boxes.where(is_inside & ~F.col("counted")).selectExpr("id", "n * weight AS n"))
         may_hold_nearest = F.col("closest") <= F.min("farthest").over(Window.partitionBy("id"))
         undecided = boxes.withColumn("undecided", ~is_inside | may_hold_nearest).where("undecided")
         frontier = undecided.select(*probes.columns, is_inside.alias("counted"), "kind", "cell")

@@ -15,18 +15,35 @@ from starloom.scratch import materialize
 from starloom.sources.dump import Source, open_dump
 from starloom.sources.tables import BUSINESS
 
+# A list of up to so many categories is counted by all of its subsets.
+SHORT_LIST = 5
+
 
 def nearby_competitors(spark: SparkSession, source: Source, metres: float = 500, crowd: int = CROWD) -> DataFrame:
-    """For each located business, how many others nearby share a category with it, and the nearest of them."""
+    """For each located business, how many others nearby share a category with it, and the nearest of them.
+
+    Businesses with short lists count each other by inclusion and exclusion: those that have one given category,
+    less those that have a given two, and so on. No such count looks at the rest of a list, so a crowd is counted in
+    bulk however varied its lists are. A long list has too many subsets. Its business meets others category by
+    category and counts them under the first that they share, the categories before that being a listing's kind.
+    """
     located = materialize(_located(spark, source).select("id", *AXES, as_set("categories").alias("categories")))
-    # Two businesses meet under every category they share, and count under the first: where they share none of the
-    # categories before it. Those earlier categories are a listing's kind.
-    listings = located.selectExpr("*", "posexplode(categories) AS (place, category)").selectExpr(
-        "id", *AXES, "category", "slice(categories, 1, place) AS kind"
-    )
-    probes = listings.withColumnRenamed("kind", "earlier")
+    listed = located.where("size(categories) > 0").withColumn("is_long", F.size("categories") > SHORT_LIST)
+    subsets = listed.where("NOT is_long").selectExpr("*", "explode(sequence(1, (1 << size(categories)) - 1)) AS bits")
+    subsets = subsets.selectExpr("*", "filter(categories, (_, at) -> getbit(bits, at) = 1) AS shared")
+    subsets = subsets.withColumns({"kind": F.slice("categories", 1, 0), "lane": F.lit("short")})
+    singles = listed.selectExpr("*", "posexplode(categories) AS (place, category)")
+    singles = singles.selectExpr("*", "array(category) AS shared", "slice(categories, 1, place) AS kind")
+
+    def in_lanes(of_long: str, of_short: str) -> DataFrame:
+        laned = singles.withColumn("lane", F.expr(f"explode(IF(is_long, array({of_long}), array({of_short})))"))
+        return union_all([subsets, laned]).select("id", *AXES, "lane", "shared", "kind")
+
+    points = in_lanes("'from long', 'to long'", "'from long'")
+    probes = in_lanes("'from long'", "'to long'").withColumnRenamed("kind", "earlier")
+    probes = probes.withColumn("weight", F.expr("size(shared) % 2 * 2 - 1"))
     is_first_shared = F.expr("size(earlier) = 0 OR size(kind) = 0 OR NOT arrays_overlap(earlier, kind)")
-    rivals = neighbourhoods(probes, listings, chord_of(metres), ["category"], is_first_shared, crowd)
+    rivals = neighbourhoods(probes, points, chord_of(metres), ["lane", "shared"], is_first_shared, crowd)
     return located.join(rivals, "id", "left").select(
         F.col("id").alias("business_id"),
         F.coalesce(F.col("n_nearby") - 1, F.lit(0)).alias("n_competitors"),

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.functions.sets import lists_as_sets
-from starloom.operators import ranking
+from starloom.operators import overlaps, ranking
 from starloom.operators.equations import solve
 from starloom.operators.graphs import connected_components, name_groups, nearest_origins
 from starloom.operators.keys import latest_by_key
@@ -117,16 +117,21 @@ def random_sets(n_hubs: int) -> dict[int, set[int]]:
     }
 
 
+@pytest.fixture
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(overlaps, "ROWS_PER_BLOCK", 12)
+
+
 def as_members(spark, sets):
     rows = [(owner, item) for owner, items in sets.items() for item in items]
     return materialize(spark.createDataFrame(rows, "owner long, item long"))
 
 
 @pytest.mark.parametrize(
-    ("n_hubs", "max_hubs", "by_similarity"),
-    [(0, 99, True), (1, 99, True), (4, 99, True), (4, 99, False), (70, 99, True), (70, 63, True)],
+    ("n_hubs", "hubs_per_profile", "by_similarity"),
+    [(0, 99, True), (1, 99, True), (4, 99, True), (4, 99, False), (70, 99, True), (70, 14, False)],
 )
-def test_top_overlaps_are_exact_whatever_the_hubs(spark, n_hubs, max_hubs, by_similarity):
+def test_top_overlaps_are_exact_whatever_the_hubs(spark, small_tiles, n_hubs, hubs_per_profile, by_similarity):
     sets = random_sets(n_hubs)
     excluded = {(owner, other) for owner in range(0, 90, 7) for other in range(owner)}
     expected = []
@@ -139,12 +144,12 @@ def test_top_overlaps_are_exact_whatever_the_hubs(spark, n_hubs, max_hubs, by_si
         scored.sort(key=lambda row: (-row[2] * by_similarity, -row[1], row[0]))
         expected += [(owner, *row, rank) for rank, row in enumerate(scored[:3], start=1)]
     barred = materialize(spark.createDataFrame(list(excluded), "owner long, other long"))
-    found = top_overlaps(as_members(spark, sets), 3, 2, by_similarity, barred, hub_size=8, max_hubs=max_hubs)
+    found = top_overlaps(as_members(spark, sets), 3, 2, by_similarity, barred, 8, hubs_per_profile)
     assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 5), Fraction(1)])
-def test_similar_pairs_misses_none(spark, threshold):
+def test_similar_pairs_misses_none(spark, small_tiles, threshold):
     sets = random_sets(6)
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
