@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +46,17 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def as_pattern(self) -> str:
+        """The path for a reader, which would otherwise take some characters for wildcards."""
+        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
+
+    def scheme(self) -> str:
+        """The kind of file system. One that the session is not set up for is an error."""
+        try:
+            return self.qualified().partition(":")[0]
+        except Py4JJavaError as error:
+            raise ValueError(f"the session has no file system for {self}: {error.java_exception}") from error
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -10,6 +12,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegralType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -18,6 +21,7 @@ from pyspark.sql.types import (
 from starloom.functions.columns import let
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = secrets.token_hex(8)
 
 
 def is_blank(line: Column | str) -> Column:
@@ -28,23 +32,18 @@ def is_blank(line: Column | str) -> Column:
 def parse_object(line: Column | str, shape: DataType) -> Column:
     """The line as `shape`, a struct or a map; null unless it is exactly one JSON object that fits.
 
-    Spark's parser stops after a line's first value and takes an array for several records. Parsed inside
-    an envelope, anything before or after the object becomes a syntax error.
+    Spark's parser stops after a line's first value and takes an array for several records. Parsed inside an
+    envelope, anything before or after the object becomes a syntax error or an entry too many. A line can neither
+    close the envelope nor open another, because it cannot know the seal.
     """
-    envelope = StructType(
-        [
-            StructField("values", ArrayType(shape)),
-            StructField("closed", BooleanType()),
-            StructField("error", StringType()),
-        ]
-    )
-    text = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
-    return let(
-        F.from_json(text, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}),
-        lambda parsed: F.when(
-            parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1), parsed["values"][0]
-        ),
-    )
+    envelope = StructType([StructField(_SEAL, MapType(StringType(), shape)), StructField("error", StringType())])
+    text = F.concat(F.lit(f'{{"{_SEAL}":{{"line":'), line, F.lit(f',"{_SEAL}":null}}}}'))
+
+    def opened(parsed: Column) -> Column:
+        is_intact = parsed["error"].isNull() & (F.map_keys(parsed[_SEAL]) == F.lit(["line", _SEAL]))
+        return F.when(is_intact, parsed[_SEAL]["line"])
+
+    return let(F.from_json(text, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}), opened)
 
 
 def is_object(line: Column | str) -> Column:

@@ -12,12 +12,24 @@ from starloom.operators.ranking import rank_in_group
 
 SURROGATE_KEY = "key_uuid"
 WRITE_ORDER = ("line_no",)
+# Where a row lies in its files. It orders rows that have no line number, and is never stored.
+POSITION = "__position"
+# A number that a load gives each row, unique in its table.
+ROW_NUMBER = "_row_no"
 
 
 class NullKeyError(ValueError):
     """Rows lack a part of their key, and the strict policy is in force."""
 
 
+class MissingKeyError(ValueError):
+    """Rows lack a whole column of their key."""
+
+
+class RepeatedKeyError(ValueError):
+    """Rows that were to have a key each share one."""
+
+
 def has_key(key: Sequence[str]) -> Column:
     """Whether no part of the key is null."""
     return F.expr(_has_key(key))
@@ -30,6 +42,14 @@ def require_keys(rows: DataFrame, key: Sequence[str], table: str) -> None:
         raise NullKeyError(f"{missing} rows of {table} lack their key ({', '.join(key)})")
 
 
+def require_unique_keys(rows: DataFrame, key: Sequence[str], table: str) -> None:
+    """Fail unless every row has a whole key of its own."""
+    counts = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("__rows"))
+    if not counts.where(f"__rows > 1 OR NOT ({_has_key(key)})").isEmpty():
+        require_keys(rows, key, table)
+        raise RepeatedKeyError(f"rows of {table} repeat their key ({', '.join(key)})")
+
+
 def latest_by_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str] = WRITE_ORDER, columns: Sequence[str] = ()
 ) -> DataFrame:

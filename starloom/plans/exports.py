@@ -10,7 +10,6 @@ from starloom.filesystem import Location
 from starloom.functions.columns import union_all
 from starloom.functions.dates import valid_day
 from starloom.operators.joins import skew_join
-from starloom.operators.keys import latest_by_key
 from starloom.reports.census import in_leading_city
 from starloom.scratch import materialize, scratch_folder
 from starloom.sources.dump import Source, open_dump
@@ -56,14 +55,19 @@ def extract_leading_city(spark: SparkSession, source: Source, target: str | None
     def in_city(rows: DataFrame) -> DataFrame:
         return skew_join(rows, city, "business_id", "left_semi")
 
+    def winners(spec: TableSpec) -> DataFrame:
+        """The `line_no` of each row of the extract, chosen on narrow columns so that texts cross one shuffle."""
+        if spec is not USER:
+            return in_city(dump.current(spec, "line_no", "business_id"))
+        authors = union_all(in_city(dump.current(written, "business_id", "user_id")) for written in (REVIEW, TIP))
+        return dump.current(USER, "line_no", "user_id").join(authors.select("user_id").distinct(), "user_id")
+
     def cut(spec: TableSpec) -> DataFrame:
         rows = dump.delivered(spec)
-        rows = rows if spec is CHECKIN else latest_by_key(rows, spec.key)
-        if spec is USER:
-            authors = union_all(in_city(dump.current(written, "business_id", "user_id")) for written in (REVIEW, TIP))
-            selected = rows.join(authors.select("user_id").distinct(), "user_id", "left_semi").select(rows.columns)
-        else:
+        if spec is CHECKIN:
             selected = in_city(rows)
+        else:
+            selected = rows.join(winners(spec).select("line_no"), "line_no", "left_semi").select(rows.columns)
         extract.create(spec, selected)
         copy = extract.read(spec)
         return copy.select(

@@ -60,8 +60,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
 def merge_review_feed(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
     """Apply the feed to the stored review table, which is created first if absent, and read it back."""
     store, dump = store or scratch_store(spark), open_dump(spark, source)
-    store.create(REVIEW, keyed_rows(dump.delivered(REVIEW), REVIEW))
-    store.replace(REVIEW, apply_changes(store.read(REVIEW), dump.rows(REVIEW_CHANGE)))
+    store.create(REVIEW, dump.delivered(REVIEW))
+    store.rewrite(REVIEW, apply_changes(store.read(REVIEW), dump.rows(REVIEW_CHANGE)))
     return store.read(REVIEW).select("review_id", *CHANGED_COLUMNS, "origin")
 
 
@@ -71,9 +71,9 @@ def upsert_next_dump(spark: SparkSession, source: Source, store: TableStore | No
     `action` tells whether a business was 'inserted', 'replaced' or 'kept'. The store must allow any type.
     """
     store, dump = store or scratch_store(spark, any_type=True), open_dump(spark, source)
-    store.create(BUSINESS, keyed_rows(dump.delivered(BUSINESS), BUSINESS))
+    store.create(BUSINESS, dump.delivered(BUSINESS))
     before, incoming = store.read(BUSINESS), keyed_rows(dump.delivered(NEXT_BUSINESS), BUSINESS)
-    store.replace(BUSINESS, upsert(before, incoming, BUSINESS.key))
+    store.rewrite(BUSINESS, upsert(before, incoming, BUSINESS.key))
     action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("replaced")
     return (
         store.read(BUSINESS)

@@ -17,7 +17,7 @@ from starloom.scratch import scratch_folder
 from starloom.settings import Settings
 from starloom.sources.dataset import dataset_sizes, open_dataset, open_storage
 from starloom.sources.dump import Source, open_dump
-from starloom.sources.store import TableStore, keyed_rows, scratch_store
+from starloom.sources.store import TableStore, scratch_store
 from starloom.sources.store_types import UnstorableColumnError, store_type
 from starloom.sources.tables import BUSINESS, CHECKIN, DATASET, NEXT_BUSINESS, REVIEW_CHANGE, TIP, TableSpec
 
@@ -27,12 +27,7 @@ log = logging.getLogger(__name__)
 def store_dump(spark: SparkSession, source: Source, settings: Settings) -> None:
     """Write the five tables of a dump to the storage of the settings: keyed for tables, whole for JSON."""
     dump, storage = open_dump(spark, source), open_storage(spark, settings)
-
-    def write(spec: TableSpec) -> None:
-        rows = dump.delivered(spec)
-        storage.create(spec, keyed_rows(rows, spec) if settings.storage == "table" else rows)
-
-    side_by_side(spark, write, DATASET)
+    side_by_side(spark, lambda spec: storage.create(spec, dump.delivered(spec)), DATASET)
 
 
 def compare_storages(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
@@ -55,7 +50,7 @@ def store_tips_by_key(spark: SparkSession, source: Source, store: TableStore | N
     tips = open_dump(spark, source).delivered(TIP)
     keyless = tips.where(~has_key(TIP.key)).count()
     log.log(logging.WARNING if keyless else logging.INFO, "%d tips have a null key and are not stored", keyless)
-    store.create(TIP, keyed_rows(tips, TIP))
+    store.create(TIP, tips)
     return store.read(TIP).select("user_id", "business_id", "line_no", "date", "text", "likes")
 
 
@@ -71,7 +66,7 @@ def newest_tips(spark: SparkSession, source: Source) -> DataFrame:
 def store_checkins_surrogate_key(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
     """Store every check-in row of a business under a key of its own, and read the table back."""
     store = store or scratch_store(spark)
-    store.create(CHECKIN, keyed_rows(open_dump(spark, source).delivered(CHECKIN), CHECKIN))
+    store.create(CHECKIN, open_dump(spark, source).delivered(CHECKIN))
     stored = store.read(CHECKIN)
     if not stored.groupBy(SURROGATE_KEY).count().where(F.col("count") > 1).isEmpty():
         raise RuntimeError(f"table {store.name_of(CHECKIN)} holds a {SURROGATE_KEY} more than once")
@@ -85,24 +80,23 @@ def store_businesses_as_sets(spark: SparkSession, source: Source, store: TableSt
     """
     store, dump = store or scratch_store(spark), open_dump(spark, source)
     for delivery in (BUSINESS, NEXT_BUSINESS):
-        store.create(BUSINESS, keyed_rows(dump.delivered(delivery), BUSINESS))
+        store.create(BUSINESS, dump.delivered(delivery))
     sets = [set_text(name).alias(name) for name in ("attributes", "categories", "hours")]
     return store.read(BUSINESS).select("business_id", "name", "city", *sets)
 
 
 def store_type_gate(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
-    """Offer every delivered table to the store; report each column's store type and whether its table got in."""
+    """Each delivered column's store type, and whether the store would take its table. No row is read or written."""
     store, dump = store or scratch_store(spark), open_dump(spark, source)
 
     def offer(spec: TableSpec) -> list[tuple]:
         rows = dump.delivered(spec)
-        try:
-            store.check(spec, rows.schema)
-        except UnstorableColumnError as refusal:
-            log.warning("%s", refusal)
-        else:
-            store.create(spec, keyed_rows(rows, spec))
-        accepted = store.exists(spec)
+        accepted = store.any_type or all(store_type(field.dataType) for field in rows.schema)
+        if not accepted:
+            try:
+                store.create(spec, rows)
+            except UnstorableColumnError as refusal:
+                log.warning("%s", refusal)
         return [(spec.dump_name, f.name, at, store_type(f.dataType), accepted) for at, f in enumerate(rows.schema, 1)]
 
     verdicts = side_by_side(spark, offer, (*DATASET, NEXT_BUSINESS, REVIEW_CHANGE))

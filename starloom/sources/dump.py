@@ -7,11 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructField
 
-from starloom.operators.keys import latest_by_key
+from starloom.functions.columns import quoted
+from starloom.operators.keys import ROW_NUMBER, latest_by_key
 from starloom.sources.tables import REVIEW, TableSpec
 
-NO_LINE_NO = "0L AS line_no"
-
 
 class Dump:
     """A folder with one `NAME.parquet` per table, not yet cleaned: keys may be null or repeated."""
@@ -63,13 +62,13 @@ class LoadedDump(Dump):
 
     def delivered(self, spec: TableSpec) -> DataFrame:
         table = self._table(spec)
-        return table.selectExpr(NO_LINE_NO, "*") if spec.has_line_no and "line_no" not in table.columns else table
+        return table.selectExpr(*_line_no(spec, table), *map(quoted, table.drop("line_no", ROW_NUMBER).columns))
 
     def rows(self, spec: TableSpec) -> DataFrame:
         table = self._table(spec)
         found = {field.name: field.dataType for field in table.schema}
-        line_no = ["line_no" if "line_no" in found else NO_LINE_NO] if spec.has_line_no else []
-        return table.selectExpr(*line_no, *[_conformed(field, found.get(field.name)) for field in spec.schema])
+        declared = [_conformed(field, found.get(field.name)) for field in spec.schema]
+        return table.selectExpr(*_line_no(spec, table), *declared)
 
     def _table(self, spec: TableSpec) -> DataFrame:
         if spec.name not in self.tables:
@@ -85,6 +84,13 @@ def open_dump(spark: SparkSession, source: Source) -> Dump:
     return source if isinstance(source, Dump) else Dump(spark, str(source))
 
 
+def _line_no(spec: TableSpec, table: DataFrame) -> list[str]:
+    """The SQL for a number that tells a table's rows apart: the one from their load, or else a hash of their key."""
+    stored = [name for name in (ROW_NUMBER, "line_no") if name in table.columns]
+    number = stored[0] if stored else f"xxhash64({', '.join(spec.key)})"
+    return [f"{number} AS line_no"] if spec.has_line_no else []
+
+
 def _conformed(declared: StructField, found: DataType | None) -> str:
     """The SQL for a column in its declared type, null if it is missing. Numbers keep their type, and so half stars."""
     name, wanted = declared.name, declared.dataType

@@ -2,25 +2,41 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.filesystem import FreshFolder, Location
 
 FINISHED_MARKER = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
+EDITIONS, EDITION_FILE = "_editions", "_edition"
 CLEARING_ATTEMPTS = 20
 SECONDS_TO_SETTLE = 0.3
+PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,200}"
 
 log = logging.getLogger(__name__)
 
 
+def folder_name(file_name: str) -> str:
+    """What the folder of a JSON file's parts is called: the same, or by a digest if some file system might object."""
+    digest = f"{hashlib.sha256(file_name.encode()).hexdigest()}.json"
+    return file_name if re.fullmatch(PLAIN_NAME, file_name) else digest
+
+
+def folder_names(file_name: Column) -> Column:
+    """`folder_name` for a column."""
+    digest = F.concat(F.sha2(file_name, 256), F.lit(".json"))
+    return F.when(file_name.rlike(rf"\A{PLAIN_NAME}\z"), file_name).otherwise(digest)
+
+
 def is_finished(folder: Location) -> bool:
     return (folder / FINISHED_MARKER).exists()
 
@@ -61,15 +77,17 @@ class Versions:
         self.folder = folder
 
     def current(self) -> Location | None:
-        return next(filter(is_finished, reversed(self._attempts())), None)
+        return next(filter(self._counts, reversed(self.attempts())), None)
 
-    def publish(self, write: Callable[[Location], None]) -> Location:
-        """Let `write` fill the folder of the next version."""
-        attempts = self._attempts()
-        if attempts and not is_finished(attempts[-1]):
+    def publish(self, write: Callable[[Location], None], edition: Location | None = None) -> FreshFolder:
+        """Let `write` fill the folder of the next version. As part of an `edition`, it counts once that is finished."""
+        attempts = self.attempts()
+        if attempts and not self._counts(attempts[-1]):
             log.warning("%s is unfinished and is not read; remove it unless its run is still going", attempts[-1])
         number = int(attempts[-1].name[1:9]) + 1 if attempts else 1
         version = FreshFolder(self.folder, f"v{number:08d}")
+        if edition:
+            (version / EDITION_FILE).write_text(edition.name)
         _fill(version, write)
         return version
 
@@ -79,9 +97,16 @@ class Versions:
             raise FileNotFoundError(f"{self.folder} has no finished version")
         return self.folder.spark.read.parquet(version.path)
 
-    def _attempts(self) -> list[Location]:
+    def attempts(self) -> list[Location]:
+        """The folders of all versions from the oldest on, finished or not."""
         return [child for child in self.folder.children() if re.fullmatch(r"v[0-9]{8}-[0-9a-f]+", child.name)]
 
+    def _counts(self, version: Location) -> bool:
+        if not is_finished(version):
+            return False
+        edition = version / EDITION_FILE
+        return not edition.exists() or is_finished(self.folder.parent / EDITIONS / edition.read_text())
+
 
 def _fill(folder: FreshFolder, write: Callable[[Location], None]) -> None:
     """Run a write into a fresh folder and mark it finished. A write that fails clears its own leftovers."""

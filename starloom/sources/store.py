@@ -2,38 +2,62 @@
 
 from __future__ import annotations
 
+import dataclasses
+import json
 import logging
 import threading
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.filesystem import Location
-from starloom.functions.columns import quoted
+from starloom.filesystem import FreshFolder, Location
+from starloom.functions.columns import no_rows, quoted
 from starloom.functions.sets import lists_as_sets
-from starloom.operators.keys import WRITE_ORDER, has_key, latest_by_key, with_surrogate_key
+from starloom.operators.keys import (
+    POSITION,
+    SURROGATE_KEY,
+    WRITE_ORDER,
+    MissingKeyError,
+    has_key,
+    latest_by_key,
+    require_keys,
+    require_unique_keys,
+    with_surrogate_key,
+)
 from starloom.scratch import on_release, scratch_folder
 from starloom.sources.folders import Versions
 from starloom.sources.store_types import check_storable
 from starloom.sources.tables import TableSpec
 
 BUCKETS_FILE = "_buckets"
+KEY_FILE = "_key.json"
 VERSION_PROPERTY = "starloom.version"
+_CONTENT = "__content"
 
 log = logging.getLogger(__name__)
 
 
 def keyed_rows(rows: DataFrame, spec: TableSpec, order: Sequence[str] = WRITE_ORDER) -> DataFrame:
-    """Rows under a unique key: the last one per key, or all with a surrogate where the key may repeat."""
-    if spec.key_is_unique:
-        return latest_by_key(rows, spec.key, order)
-    return with_surrogate_key(rows.where(has_key(spec.key)))
+    """Rows under a unique key: the last one per key, or all with a surrogate where the key may repeat.
+
+    Among rows that lack the columns of the `order`, a hash of the content decides, so that reruns agree.
+    """
+    if not spec.key_is_unique and SURROGATE_KEY not in rows.columns:
+        return with_surrogate_key(rows.where(has_key(spec.key)))
+    if not spec.key_is_unique:
+        rows = rows.withColumn(SURROGATE_KEY, F.coalesce(SURROGATE_KEY, F.uuid()))
+    if set(order) <= set(rows.columns):
+        return latest_by_key(rows, _whole_key(spec), order)
+    hashed = rows.withColumn(_CONTENT, F.xxhash64(F.to_json(F.struct("*"))))
+    return latest_by_key(hashed, _whole_key(spec), [_CONTENT]).drop(_CONTENT)
 
 
 class TableStore:
-    """A database of Parquet tables that appear in the catalog only once they are completely written.
+    """A database of Parquet tables that enforce their keys and appear in the catalog only once completely written.
 
     The files say what is finished, so a new session with an empty catalog finds the tables again.
     `location` defaults to the database's folder in the warehouse, `table_names` maps logical names to
@@ -57,13 +81,14 @@ class TableStore:
         self.any_type = any_type
         self.buckets = buckets
         self._creating = threading.Lock()
+        self._written: dict[str, list[FreshFolder]] = defaultdict(list)
 
     def name_of(self, spec: TableSpec) -> str:
         """The table's full name in the catalog, quoted for SQL."""
         return f"{quoted(self.database)}.{quoted(self._physical_name(spec))}"
 
     def exists(self, spec: TableSpec) -> bool:
-        return self._versions(spec).current() is not None or self.spark.catalog.tableExists(self.name_of(spec))
+        return self.version_of(spec) is not None or self.spark.catalog.tableExists(self.name_of(spec))
 
     def skips(self, spec: TableSpec) -> bool:
         """Whether a load has to leave the table alone, which it is warned of."""
@@ -73,32 +98,71 @@ class TableStore:
         return finished
 
     def read(self, spec: TableSpec) -> DataFrame:
-        version = self._versions(spec).current()
+        version = self.version_of(spec)
         if version and self._registered_version(spec) != version.name:
-            self._register(spec, version, self.spark.read.parquet(version.path).schema)
+            self._register(self._as_created(spec), version, self.spark.read.parquet(version.path).schema)
+        if not version and not self.exists(spec) and self._awaited(spec).exists():
+            return no_rows(self.spark, spec.schema)
         return self.spark.table(self.name_of(spec))
 
-    def create(self, spec: TableSpec, rows: DataFrame) -> bool:
-        """Store `keyed_rows` as a new table, with columns derived from them. False if it was there already."""
+    def version_of(self, spec: TableSpec) -> Location | None:
+        """The folder that holds the table's present content, and that will never change."""
+        return self._versions(spec).current()
+
+    def await_delivery(self, spec: TableSpec) -> None:
+        """Let a table read as empty until it is created, without counting as finished."""
+        self._awaited(spec).make_folder()
+
+    def create(
+        self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = WRITE_ORDER, strict: bool = False
+    ) -> bool:
+        """Store rows as a new table under the key of `spec`, as `replace` does. False if it was there already."""
         if self.skips(spec):
             return False
-        self.replace(spec, rows)
+        self.replace(spec, rows, order, strict)
         return True
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make `rows`, which may bring new columns, the table's content. Until then the old one is read."""
+    def replace(
+        self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = WRITE_ORDER, strict: bool = False
+    ) -> None:
+        """Make raw `rows`, which may bring new columns, the table's content. Until then the old one is read.
+
+        The table keeps the key that it was created with, and stores the last row per key by `order`. Rows with a
+        null in their key are dropped, or refuse the whole write if it is `strict`; a missing key column always does.
+        """
+        spec = self._as_created(spec)
         self.check(spec, rows.schema)
-        stored, versions = lists_as_sets(rows), self._versions(spec)
-        current = versions.current()
-        if current is None and self.spark.catalog.tableExists(self.name_of(spec)):
-            raise ValueError(f"table {self.name_of(spec)} was not written by this library and is left as it is")
-        buckets = _buckets_of(current) if current else self.buckets
-        self._register(spec, versions.publish(lambda folder: self._write(spec, stored, folder, buckets)), stored.schema)
+        if strict:
+            require_keys(rows, spec.key, self.name_of(spec))
+        self._publish(spec, keyed_rows(rows, spec, order).drop(POSITION))
+
+    def replace_in(self, edition: Location, spec: TableSpec, rows: DataFrame) -> Location:
+        """`replace`, taking effect only once the `edition` is finished. Returns the folder of the new content."""
+        spec = self._as_created(spec)
+        self.check(spec, rows.schema)
+        return self._publish(spec, keyed_rows(rows, spec), edition)
+
+    def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
+        """`replace` for rows that are keyed already, such as a merge's. That is verified on the key columns alone."""
+        spec = self._as_created(spec)
+        self.check(spec, rows.schema)
+        require_unique_keys(rows, _whole_key(spec), self.name_of(spec))
+        self._publish(spec, rows)
 
     def check(self, spec: TableSpec, schema: StructType) -> None:
         """Fail if this store would refuse a table with that schema."""
+        if lacking := [part for part in spec.key if part not in schema.names]:
+            raise MissingKeyError(f"table {self.name_of(spec)} needs its key column {', '.join(lacking)}")
         if not self.any_type:
-            check_storable(schema, self.name_of(spec))
+            check_storable(StructType([field for field in schema if field.name != POSITION]), self.name_of(spec))
+
+    def erase_history(self, spec: TableSpec) -> list[str]:
+        """Remove the earlier versions that this store has written, and return the folders of those that others have."""
+        current = self.version_of(spec)
+        for version in self._written[self._physical_name(spec)]:
+            if version.name != current.name:
+                version.remove()
+        return [folder.path for folder in self._versions(spec).attempts() if not current or folder.name != current.name]
 
     @cached_property
     def folder(self) -> Location:
@@ -118,6 +182,28 @@ class TableStore:
     def _versions(self, spec: TableSpec) -> Versions:
         return Versions(self.folder / self._physical_name(spec))
 
+    def _awaited(self, spec: TableSpec) -> Location:
+        return self.folder / "_awaited" / self._physical_name(spec)
+
+    def _as_created(self, spec: TableSpec) -> TableSpec:
+        """The spec with the key that the table remembers."""
+        version = self.version_of(spec)
+        if not version or not (version / KEY_FILE).exists():
+            return spec
+        key, is_unique = json.loads((version / KEY_FILE).read_text())
+        return dataclasses.replace(spec, key=tuple(key), key_is_unique=is_unique)
+
+    def _publish(self, spec: TableSpec, rows: DataFrame, edition: Location | None = None) -> Location:
+        stored, current = lists_as_sets(rows), self.version_of(spec)
+        if current is None and self.spark.catalog.tableExists(self.name_of(spec)):
+            raise ValueError(f"table {self.name_of(spec)} was not written by this library and is left as it is")
+        buckets = _buckets_of(current) if current else self.buckets
+        version = self._versions(spec).publish(lambda folder: self._write(spec, stored, folder, buckets), edition)
+        self._written[self._physical_name(spec)].append(version)
+        if not edition:
+            self._register(spec, version, stored.schema)
+        return version
+
     def _registered_version(self, spec: TableSpec) -> str | None:
         """The version that the catalog points to; None if it lacks the table or someone else has made that."""
         name = self.name_of(spec)
@@ -131,16 +217,16 @@ class TableStore:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {place}")
 
     def _write(self, spec: TableSpec, rows: DataFrame, version: Location, buckets: int) -> None:
+        (version / KEY_FILE).write_text(json.dumps([spec.key, spec.key_is_unique]))
         if not buckets:
-            rows.write.parquet(version.path)
+            rows.write.parquet(version.path, mode="append")
             return
+        (version / BUCKETS_FILE).write_text(str(buckets))
         # Spark writes buckets only into a table. This one is external, so dropping it leaves the files.
-        self._create_database()
         draft = f"{quoted(self.database)}.{version.name.replace('-', '_')}"
-        writer = rows.repartition(buckets, *spec.key).write.bucketBy(buckets, *spec.key).sortBy(*spec.key)
-        writer.saveAsTable(draft, format="parquet", path=version.path)
+        self._create_table(draft, spec, version, rows.schema.toNullable())
+        rows.repartition(buckets, *spec.key).write.insertInto(draft)
         self.spark.sql(f"DROP TABLE {draft}")
-        (version / BUCKETS_FILE).write_text(str(buckets))
 
     def _register(self, spec: TableSpec, version: Location, schema: StructType) -> None:
         """Point the catalog's external table to a version. Only changed or dropped columns need a new entry."""
@@ -155,10 +241,13 @@ class TableStore:
                 self.spark.sql(f"ALTER TABLE {name} SET {properties}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        buckets = _buckets_of(version)
+        self._create_table(name, spec, version, schema, properties)
+
+    def _create_table(self, name: str, spec: TableSpec, version: Location, schema: StructType, extra: str = "") -> None:
+        buckets, key, place = _buckets_of(version), ", ".join(map(quoted, spec.key)), _literal(version.path)
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
         self._create_database()
-        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {place} {properties}")
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {place} {extra}")
 
 
 def scratch_store(spark: SparkSession, any_type: bool = False) -> TableStore:
@@ -169,6 +258,10 @@ def scratch_store(spark: SparkSession, any_type: bool = False) -> TableStore:
     return TableStore(spark, database, folder.path, any_type=any_type)
 
 
+def _whole_key(spec: TableSpec) -> tuple[str, ...]:
+    return spec.key if spec.key_is_unique else (*spec.key, SURROGATE_KEY)
+
+
 def _buckets_of(version: Location) -> int:
     file = version / BUCKETS_FILE
     return int(file.read_text()) if file.exists() else 0

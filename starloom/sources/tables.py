@@ -93,6 +93,9 @@ REVIEW_CHANGE = TableSpec(
 # Of two changes to one review, the greater by these columns is the later; a null time is oldest.
 CHANGE_ORDER = ("event_ts", "change_id")
 
+# The decisions of the site's moderators; the last one about a review stands.
+VERDICT = TableSpec("verdict", "review_verdicts", REVIEW.key, "review_id string, verdict string, date string")
+
 # A dump that is not parsed yet, held as a table: one row per archive file, or one per line.
 ARCHIVE = TableSpec(
     "archive", "dump_archives", ("archive_id",), "archive_id bigint, path string, content binary", has_line_no=False

@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_BYTES = 1 << 20
 S3_SCHEMES = ("s3", "s3a", "s3n")
-SCHEMES = ("file", "hdfs", "viewfs", "gs", "abfs", "abfss", *S3_SCHEMES)
+SCHEMES = ("file", "hdfs", "gs", *S3_SCHEMES)
 # The session's S3 settings that tasks take over, and Arrow's name for each.
 S3_OPTIONS = {
     "fs.s3a.endpoint": "endpoint_override",
@@ -42,15 +42,31 @@ class Files:
         system, inner = self.resolve(path)
         return system.open_input_stream(inner, compression=None, buffer_size=CHUNK_BYTES)
 
+    def read(self, path: str, start: int, end: int) -> bytes:
+        system, inner = self.resolve(path)
+        with system.open_input_file(inner) as file:
+            return file.read_at(end - start, start)
+
+    def exists(self, path: str) -> bool:
+        system, inner = self.resolve(path)
+        return system.get_file_info(inner).type != fs.FileType.NotFound
+
+    def create(self, path: str) -> BinaryIO:
+        system, inner = self.resolve(path)
+        system.create_dir(posixpath.dirname(inner))
+        return system.open_output_stream(inner, compression=None)
+
+    def move(self, path: str, target: str) -> None:
+        system, inner = self.resolve(target)
+        system.create_dir(posixpath.dirname(inner))
+        system.move(self.resolve(path)[1], inner)
+
     def put(self, path: str, content: BinaryIO) -> None:
         """Write under a hidden name and rename, so that neither a lost nor a repeated task leaves half a file."""
-        system, inner = self.resolve(path)
-        folder = posixpath.dirname(inner)
-        pending = f"{folder}/_pending-{uuid.uuid4().hex}"
-        system.create_dir(folder)
-        with system.open_output_stream(pending, compression=None) as output:
+        pending = f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}"
+        with self.create(pending) as output:
             shutil.copyfileobj(content, output, CHUNK_BYTES)
-        system.move(pending, inner)
+        self.move(pending, path)
 
     def resolve(self, path: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, rest = split_uri(path)
@@ -69,9 +85,7 @@ def split_uri(path: str) -> tuple[str, str, str]:
 
 def require_reachable(location: Location) -> None:
     """Fail before any task starts if tasks have no file system for a location."""
-    named = re.match(r"([\w+.-]+):/", location.path)
-    scheme = named.group(1) if named else split_uri(location.qualified())[0]
-    if scheme not in SCHEMES:
+    if location.scheme() not in SCHEMES:
         raise ValueError(f"tasks cannot open {location}: its scheme is not one of {', '.join(SCHEMES)}")
 
 

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.sources.tables import ARCHIVE, DATASET, NEXT_BUSINESS, REVIEW_CHANGE, STAGED_LINE, TableSpec
+from starloom.sources.tables import ARCHIVE, DATASET, NEXT_BUSINESS, REVIEW_CHANGE, STAGED_LINE, VERDICT, TableSpec
 
 FOLDER = tarfile.DIRTYPE
 LINK = tarfile.SYMTYPE
@@ -29,7 +29,7 @@ def write_table(path: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
 
 
 def write_dump(folder: Path, **tables: Iterable[dict]) -> str:
-    for spec in (*DATASET, NEXT_BUSINESS, REVIEW_CHANGE, ARCHIVE, STAGED_LINE):
+    for spec in (*DATASET, NEXT_BUSINESS, REVIEW_CHANGE, ARCHIVE, STAGED_LINE, VERDICT):
         write_table(folder / f"{spec.dump_name}.parquet", spec, tables.pop(spec.dump_name, []))
     assert not tables, f"unknown tables {list(tables)}"
     return str(folder)

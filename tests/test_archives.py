@@ -3,12 +3,14 @@
 import gzip
 import hashlib
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from starloom.filesystem import Location
 from starloom.quality.deliveries import archive_inventory
+from starloom.sources import tar_tasks
 from starloom.sources.archives import list_archives
 from starloom.sources.staging import StagingFolder
 from starloom.task_files import Files
@@ -77,8 +79,8 @@ def test_inventory_gives_each_entry_the_first_status_that_applies(spark, dump_of
     assert_rows(archive_inventory(spark, dump_of(dump_archives=rows)), [*expected, (9, 1, "early.json", 3, "ok")])
 
 
-def test_lines_are_exact_however_a_file_is_split(spark, configure, drop, staging):
-    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})
+def test_lines_are_exact_however_a_file_is_split(spark, drop, staging, capsys):
+    staging.split_bytes = 70
     many = [f"line {number} " + "é" * (number % 40) for number in range(300)]
     files = {
         "a/many.json": ("\r\n".join(many) + "\r\n", many),
@@ -92,6 +94,8 @@ def test_lines_are_exact_however_a_file_is_split(spark, configure, drop, staging
     staging.expand(list_archives(spark, str(drop)))
     expected = [(name, number, 4, line) for name, (_, lines) in files.items() for number, line in enumerate(lines, 1)]
     assert_rows(staging.lines(), expected)
+    staging.lines().explain("formatted")
+    assert not re.search(r"\) Exchange\nInput .*\bline#", capsys.readouterr().out)
 
 
 def test_only_safe_entries_of_complete_archives_are_staged(spark, tmp_path, drop, staging, caplog):
@@ -140,3 +144,31 @@ def test_a_resumed_expansion_redoes_only_what_is_unfinished(spark, tmp_path, dro
     assert_rows(staging.lines().select("line"), [("done",), ("whole",), ("new",)])
     assert done.stat().st_ino == untouched
     assert_rows(staging.expand(list_archives(spark, str(drop))).select("action"), [("skipped",)] * 3)
+
+
+def test_an_archive_is_decompressed_once_and_never_again(spark, tmp_path, drop, staging, monkeypatch):
+    def counted(stream, entries=tar_tasks._entries, tally=str(tmp_path / "passes")):
+        with open(tally, "a") as passes:
+            passes.write("x")
+        return entries(stream)
+
+    monkeypatch.setattr(tar_tasks, "_entries", counted)
+    (drop / "1-a.tar.gz").write_bytes(GOOD)
+    for _ in range(2):
+        staging.expand(list_archives(spark, str(drop)))
+    assert (tmp_path / "passes").read_text() == "x"
+    assert not list((tmp_path / "stage é").glob("_unpacked*"))
+
+
+@pytest.mark.parametrize("through_spark", [False, True])
+def test_a_zero_byte_archive_is_reported(spark, drop, staging, caplog, through_spark):
+    (drop / "1-not yet+.tar.gz").write_bytes(b"")
+    (drop / "2-a é+.tar.gz").write_bytes(GOOD)
+    assert list_archives(spark, str(drop)).count() == 2
+    assert staging.expand(list_archives(spark, str(drop), through_spark)).count() == 2
+    assert "1-not yet+.tar.gz" in caplog.text
+
+
+def test_an_unknown_file_system_is_refused_before_any_work(spark):
+    with pytest.raises(ValueError, match="no file system for tape://shelf/drop"):
+        list_archives(spark, "tape://shelf/drop")

@@ -11,7 +11,7 @@ from starloom.operators.keys import NullKeyError
 from starloom.quality.deliveries import parse_declared, quarantine_staged_lines
 from starloom.quality.schemas import infer_field_types, infer_staged_schema
 from starloom.sources.dump import Dump
-from starloom.sources.json_lines import JsonFolders
+from starloom.sources.json_lines import JsonFolders, infer_schema
 from starloom.sources.tables import BUSINESS, NEXT_BUSINESS, REVIEW, REVIEW_CHANGE, STAGED_LINE
 from tests.comparing import assert_rows, rows_of
 from tests.dumps import json_lines, read_table
@@ -22,6 +22,13 @@ NOT_OBJECTS = [
     '{"n": 1}{"n": 2}',
     '{"n": 1}, {"n": 2}',
     '{"n": 1}]}',
+    '{"n":1}],"x":[',
+    '{"n":1}],"closed":true} junk',
+    '{"n": 1}, "line": {"n": 2}',
+    '{"n": 1}}, "x": {"line": {}',
+    '{"n": 1}}} junk',
+    '{"user_id":"u2","ok":true} junk',
+    '{"business_id":"b2","categories":"none"} junk',
     '[{"n": 1}]',
     '{"n": 1,}',
     "{'n': 1}",
@@ -113,6 +120,14 @@ def test_the_staged_schema_equals_a_plain_reading_of_all_lines(spark, any_dump):
     assert_rows(infer_staged_schema(spark, any_dump), expected)
 
 
+def test_the_staged_schema_is_the_one_that_a_load_infers(spark, sample):
+    lines = Dump(spark, sample).rows(STAGED_LINE)
+    for spec in (BUSINESS, REVIEW):
+        of_table = f"file_name = '{spec.file_name()}'"
+        loaded = [(field.name, field.dataType.simpleString()) for field in infer_schema(lines.where(of_table))]
+        assert_rows(infer_staged_schema(spark, sample).where(of_table).select("field", "data_type"), loaded)
+
+
 def test_inferred_columns_keep_keys_as_text_and_stars_as_numbers(spark, tmp_path):
     (tmp_path / "review.json").write_text(
         json_lines(
