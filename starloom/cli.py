@@ -6,22 +6,26 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import Location
 from starloom.plans.full_run import run
+from starloom.quality.scans import ORIGIN, fault_counts, scan_delivery
 from starloom.scratch import release_scratch
 from starloom.session import build_session
 from starloom.settings import Settings, read_settings
 from starloom.sources.dataset import open_dataset, open_storage
+from starloom.sources.delivery import Delivery
 from starloom.sources.dump import Dump, LoadedDump
 from starloom.sources.folders import write_once
+from starloom.streaming.archives import ArchiveIngest
 from starloom.streaming.launch import STREAMS
 
 QUERY_PACKAGES = ("reports", "quality", "models", "plans")
+DELIVERY_CHECKS = ("archive_inventory", "parse_staged_reviews", "quarantine_staged_lines", "infer_staged_schema")
 TEXT_OPTIONS = {
     "storage": "table, json or file",
     "archives": "file, folder or pattern of gzip tar archives",
@@ -35,6 +39,9 @@ SWITCHES = {
     "any_type": "store booleans, structs and other types too",
     "collapse_keys": "read JSON files as keyed tables would hold them",
     "strict_keys": "fail on records without a key",
+    "allow_missing": "let a table whose file was not delivered read as empty until it is",
+    "account": "count the broken and the keyless lines of a run",
+    "through_spark": "read archives with Spark's file systems and credentials",
 }
 
 
@@ -67,6 +74,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         if options.command == "run":
             _run(spark, settings)
+        elif options.command == "scan":
+            _scan(spark, settings, options)
         elif options.command == "query":
             _query(spark, settings, options)
         else:
@@ -77,13 +86,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, settings: Settings) -> None:
     report = run(spark, settings)
-    for title, table in (("Largest cities", report.census), ("Leading city", report.leader), ("Top fans", report.fans)):
-        print(title)
-        table.show(truncate=False)
+    _show({"Lines": report.lines, "Largest cities": report.census, "Leading city": report.leader})
+    _show({"Top fans": report.fans})
+
+
+def _scan(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    scanned = scan_delivery(Delivery(spark, settings), options.quarantine)
+    broken = scanned.dropna(subset="corrupt_record").select(*ORIGIN, "corrupt_record")
+    _show({"Lines": fault_counts(scanned), "Broken lines": broken})
+
+
+def _show(tables: Mapping[str, DataFrame | None]) -> None:
+    for title, table in tables.items():
+        if table is not None:
+            print(title)
+            table.show(truncate=False)
 
 
 def _dump(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> Dump:
-    return Dump(spark, options.dump) if options.dump else LoadedDump(open_dataset(spark, settings))
+    if options.dump:
+        return Dump(spark, options.dump)
+    if options.name in DELIVERY_CHECKS:
+        return Delivery(spark, settings)
+    if options.ingested:
+        return ArchiveIngest(spark, options.ingested).dataset()
+    return LoadedDump(open_dataset(spark, settings))
 
 
 def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -118,6 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all queries")
     commands.add_parser("run", parents=[shared], help="load a dump and print the census and the fan report")
+    scan = commands.add_parser("scan", parents=[shared], help="read a delivery and show its broken lines")
+    scan.add_argument("--quarantine", help="folder to write all broken lines to, with their origin")
     query = commands.add_parser("query", parents=[shared], help="run one query; jobs on a dump write to the target")
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="as given by the list command")
     query.add_argument("--output", help="folder to write the whole result to, as Parquet")
@@ -129,5 +158,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--state-partitions", type=int, help="partitions of the state store, fixed at the first start")
     for command in (query, stream):
         command.add_argument("--dump", help="folder of Parquet tables; without it, the stored dataset is read")
+        command.add_argument("--ingested", help="state folder of an archive_ingest stream, whose tables are read")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     return parser

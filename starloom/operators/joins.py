@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIEVE_WORDS = 1 << 22
 BROADCAST_ROWS = 500_000
 
 
@@ -18,31 +17,15 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     into many tasks, but only if both inputs come straight from the join's own shuffle and nothing above
     relies on its partitioning. A side that was just grouped or collapsed by the same key, as every lookup
     table here is, silently rules that out. Joining on `least(key, key)`, which equals the key but which no
-    other operator is partitioned by, meets both conditions.
+    other operator is partitioned by, meets both conditions. It also hides the key from Spark's own null
+    filters, so those are spelled out, and rows that cannot match are dropped before the shuffle.
     """
     keys = {key: f"__joined_{key}" for key in ([on] if isinstance(on, str) else on)}
-    equal = " AND ".join(f"least(`{key}`, `{key}`) = least(`{twin}`, `{twin}`)" for key, twin in keys.items())
+    match = "least(`{0}`, `{0}`) = least(`{1}`, `{1}`) AND `{0}` IS NOT NULL AND `{1}` IS NOT NULL"
+    equal = " AND ".join(match.format(key, twin) for key, twin in keys.items())
     return rows.join(other.withColumnsRenamed(keys), F.expr(equal), how).drop(*keys.values())
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Narrow rows whose `count` is known, marked for broadcast if they are few. More are joined by a shuffle."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `keys` in all of its columns; null matches null."""
-    twins = {key: f"__wanted_{key}" for key in keys.columns}
-    equal = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
-    return rows.join(keys.withColumnsRenamed(twins), F.expr(equal), "left_semi")
-
-
-def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All `matching` rows and a few more, found without shuffling `rows`: a step before joining a far larger table.
-
-    The keys are hashed into a bitmap. It is broadcast as at most SIEVE_WORDS rows, however many keys there are.
-    """
-    bit = f"pmod(xxhash64({', '.join(keys.columns)}), {SIEVE_WORDS * 64})"
-    word, mask = f"({bit} DIV 64)", f"shiftleft(1L, int({bit} & 63))"
-    sieve = keys.groupBy(F.expr(f"{word} AS __word")).agg(F.expr(f"bit_or({mask}) AS __bits"))
-    return rows.join(F.broadcast(sieve), F.expr(f"{word} = __word AND {mask} & __bits != 0"), "left_semi")

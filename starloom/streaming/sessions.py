@@ -1,89 +1,93 @@
 """Users' sittings in the feed: runs of changes with no more than half an hour between them.
 
-Time is cut into half-hour slots, and the changes of one slot always belong to one sitting. Only slots and
-sittings are put in order, never changes, so the busiest user brings at most 48 rows a day to any one task.
+Spark's state store holds the sittings of each user and day, so a batch touches only the days that it has changes
+of, however old they are, and the busiest user is spread over as many keys as days. A sitting that runs past midnight
+is kept as one piece per day, and its pieces are joined when the table is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+import sys
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starloom.functions.columns import union_all
-from starloom.operators.joins import skew_join
 from starloom.streaming.job import FeedJob
 from starloom.streaming.live_tables import LiveTable
 
-SILENCE_MINUTES = 30
-SPAN_COLUMNS = "user_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_changes bigint"
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Times are microseconds from this one.
+EPOCH = "TIMESTAMP_NTZ '0001-01-01'"
+SILENCE = 30 * 60 * 1_000_000
+DAY = 48 * SILENCE
+DAY_COLUMNS = "user_id string, day bigint, pieces string"
+PIECES = "array<struct<first: bigint, last: bigint, n_changes: bigint, businesses: array<string>>>"
 
 
 class ReviewerSessions(FeedJob):
-    """Keeps the table of sittings. A late change may extend one or join two, however old they are."""
+    """Keeps the table of sittings. A late change may extend one or join two."""
 
     def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
         super().__init__(spark, folder, forget_after)
-        self.visits = LiveTable(self.folder / "visits", f"{SPAN_COLUMNS}, slot bigint, business_id string", key=[])
-        self.sessions = LiveTable(
-            self.folder / "sessions", f"{SPAN_COLUMNS}, n_businesses bigint", key=["user_id", "first_ts"]
-        )
+        self.days = LiveTable(self.folder / "sessions", DAY_COLUMNS, key=["user_id", "day"])
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         timed = stream.dropna(subset=["user_id", "event_ts"])
-        changes = self.once_per_change(timed, "user_id", "business_id", "event_ts")
-        return [changes.writeStream.foreachBatch(self._process)]
+        time = f"timestampdiff(MICROSECOND, {EPOCH}, event_ts)"
+        spans = self.once_per_change(timed, "user_id", "business_id", "event_ts").selectExpr(
+            "user_id", f"{time} DIV {DAY} AS day", "business_id", f"{time} AS first", f"{time} AS last", "1L AS n"
+        )
+        by_day = spans.mapInPandas(_condensed, spans.schema).groupBy("user_id", "day")
+        timeout = GroupStateTimeout.NoTimeout
+        days = by_day.applyInPandasWithState(_merged, DAY_COLUMNS, "pieces string", "append", timeout)
+        return [days.writeStream.foreachBatch(self.days.upsert)]
 
     def result(self) -> DataFrame:
-        return self._sessions()
-
-    def _sessions(self, before: int | None = None, users: DataFrame | None = None) -> DataFrame:
-        """A sitting that was absorbed by another stays in the table without figures, and is hidden here."""
-        return self.sessions.read(before, users).where(F.col("n_changes").isNotNull())
-
-    def _process(self, changes: DataFrame, batch_id: int) -> None:
-        spans = changes.selectExpr("*", "event_ts AS first_ts", "event_ts AS last_ts", "1L AS n_changes")
-        slot = _slot("event_ts").alias("slot")
-        self.visits.upsert(spans.groupBy("user_id", slot, "business_id").agg(*_joined_span()), batch_id)
-
-        new_slots = self.visits.written_by(batch_id).groupBy("user_id", "slot").agg(*_joined_span())
-        changed = _merge(self._sessions(before=batch_id, users=new_slots.select("user_id")), new_slots)
-        slots = changed.withColumn("slot", F.explode(F.sequence(_slot("first_ts"), _slot("last_ts"))))
-        visited = self.visits.candidates(keys=slots.select("user_id", "slot")).select("user_id", "slot", "business_id")
-        counted = (
-            skew_join(visited, slots.drop("absorbed"), ["user_id", "slot"])
-            .groupBy("user_id", "first_ts", "last_ts", "n_changes")
-            .agg(F.count_distinct("business_id").alias("n_businesses"))
-        )
-        withdrawn = changed.selectExpr("user_id", "explode(array_remove(absorbed, first_ts)) AS first_ts")
-        self.sessions.upsert(union_all([counted, withdrawn]), batch_id)
-
-
-def _merge(sessions: DataFrame, new_slots: DataFrame) -> DataFrame:
-    """The sittings that contain a new slot, each with the starts of the known sittings that it `absorbed`."""
-    in_order = Window.partitionBy("user_id").orderBy("first_ts", "slot")
-    busy_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        union_all([sessions, new_slots])
-        .withColumn("opens", F.col("first_ts") > busy_until + F.expr(f"INTERVAL {SILENCE_MINUTES} MINUTES"))
-        .withColumn("sitting", F.count_if("opens").over(in_order))
-        .groupBy("user_id", "sitting")
-        .agg(
-            *_joined_span(),
-            F.count("slot").alias("new_slots"),
-            F.collect_list(F.when(F.col("slot").isNull(), F.col("first_ts"))).alias("absorbed"),
+        pieces = self.days.read().select("user_id", F.inline(F.from_json("pieces", PIECES)))
+        in_order = Window.partitionBy("user_id").orderBy("first")
+        numbered = (
+            pieces.drop("businesses")
+            .withColumn("opens", F.col("first") > F.lag("last").over(in_order) + SILENCE)
+            .withColumn("sitting", F.count_if("opens").over(in_order))
         )
-        .where(F.col("new_slots") > 0)
-    )
-
-
-def _joined_span() -> list[Column]:
-    return [
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("n_changes").alias("n_changes"),
-    ]
-
-
-def _slot(time: str) -> Column:
-    return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {SILENCE_MINUTES} MINUTES")
+        visits = pieces.select("user_id", "first", F.posexplode_outer("businesses").alias("place", "business_id"))
+        sittings = visits.join(numbered, ["user_id", "first"]).groupBy("user_id", "sitting")
+        return sittings.agg(
+            F.expr(f"timestampadd(MICROSECOND, min(first), {EPOCH}) AS first_ts"),
+            F.expr(f"timestampadd(MICROSECOND, max(last), {EPOCH}) AS last_ts"),
+            F.expr("sum(IF(place > 0, 0, n_changes)) AS n_changes"),
+            F.count_distinct("business_id").alias("n_businesses"),
+        ).drop("sitting")
+
+
+def _condensed(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Before the shuffle, one span per user, business and half hour: its changes always belong to one sitting."""
+    for chunk in chunks:
+        slots = chunk.assign(slot=chunk["first"] // SILENCE).groupby([*chunk.columns[:3], "slot"], dropna=False)
+        yield slots.agg({"first": "min", "last": "max", "n": "sum"}).reset_index()[chunk.columns]
+
+
+def _merged(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The pieces of one user's day, as JSON, with new spans worked in."""
+    pieces = json.loads(state.get[0]) if state.exists else []
+    for chunk in chunks:
+        arrived = [
+            {"first": first, "last": last, "n_changes": n, "businesses": [] if pd.isna(business) else [business]}
+            for _, _, business, first, last, n in chunk.to_numpy()
+        ]
+        spans, pieces = sorted(pieces + arrived, key=lambda span: span["first"]), []
+        for span in spans:
+            if not pieces or span["first"] > pieces[-1]["last"] + SILENCE:
+                pieces.append(span | {"n_changes": 0, "businesses": set()})
+            pieces[-1]["last"] = max(pieces[-1]["last"], span["last"])
+            pieces[-1]["n_changes"] += span["n_changes"]
+            pieces[-1]["businesses"].update(span["businesses"])
+    state.update((json.dumps(pieces, default=sorted),))
+    yield pd.DataFrame([(*key, *state.get)], columns=["user_id", "day", "pieces"])

@@ -2,21 +2,51 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.functions.ratings import mean_rating
+from starloom.functions.columns import union_all
+from starloom.functions.ratings import combined_totals, mean_rating
 from starloom.operators.joins import skew_join
 from starloom.operators.ranking import first_rows
 from starloom.reports.census import LARGEST_FIRST, in_leading_city
 from starloom.reports.fans import happiest, with_names
 from starloom.sources.folders import Versions
-from starloom.streaming.job import StreamingJob
-from starloom.streaming.live_tables import BEFORE_FIRST_BATCH, LiveTotals
+from starloom.streaming.differences import rating_differences
+from starloom.streaming.job import StreamingJob, file_stream
+from starloom.streaming.live_tables import LiveSums
+
+BY_LINE = ("line_no AS version", "0 AS tiebreak")
+OLDEST = -(2**63)
+
+
+class _RatingsJob(StreamingJob):
+    """A job whose table of `ratings` takes the `rating_differences` of each batch."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        columns = "group string, count_ratings bigint, sum_ratings double"
+        self._totals = LiveSums(self.folder / "totals", columns, ["group"])
+
+    @abstractmethod
+    def records(self, stream: DataFrame) -> DataFrame:
+        """The stream as the records that `rating_differences` takes."""
+
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        return [rating_differences(self.records(stream)).writeStream.foreachBatch(self._process)]
+
+    def ratings(self) -> DataFrame:
+        """The groups that have ratings, with `count_ratings` and `sum_ratings`."""
+        return self._totals.read().where(F.col("count_ratings") > 0)
+
+    def _process(self, differences: DataFrame, batch_id: int) -> None:
+        self._totals.upsert(differences.groupBy("group").agg(*combined_totals()), batch_id)
 
 
-class BusinessRatings(StreamingJob):
+class BusinessRatings(_RatingsJob):
     """Every business's rating, over a feed that creates, edits, moves and deletes reviews.
 
     The job's first run starts from the given keyed `reviews`, which any change beats.
@@ -24,44 +54,33 @@ class BusinessRatings(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.ratings = LiveTotals(self.folder, "struct<event_ts: timestamp_ntz, change_id: bigint>")
-        if not self.ratings.totals.has(BEFORE_FIRST_BATCH):
-            oldest = "struct(CAST(NULL AS timestamp_ntz) AS event_ts, bigint(NULL) AS change_id) AS version"
-            records = reviews.selectExpr("review_id AS key", oldest, "business_id AS group", "stars")
-            self.ratings.apply(records, BEFORE_FIRST_BATCH)
+        self._start = self.keep("reviews", reviews.select("review_id", "business_id", "stars")).schema.toDDL()
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        records = stream.selectExpr(
-            "review_id AS key",
-            "struct(event_ts, change_id) AS version",
-            "business_id AS group",
-            "IF(op = 'delete', NULL, stars) AS stars",
-        )
-        return [records.writeStream.foreachBatch(self.ratings.apply)]
+    def records(self, stream: DataFrame) -> DataFrame:
+        start = file_stream(self.spark, self._start).parquet((self.folder / "reviews").path)
+        time = f"coalesce(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', event_ts), {OLDEST + 1})"
+        version = [f"IF(op IS NULL, {OLDEST}, {time}) AS version", "coalesce(change_id, 0) AS tiebreak"]
+        rating = ["business_id AS group", "IF(op = 'delete', NULL, stars) AS stars"]
+        return union_all([start, stream]).selectExpr("review_id AS key", *version, *rating)
 
     def result(self) -> DataFrame:
-        rated = self.ratings.read().where(F.col("group").isNotNull())
+        rated = self.ratings().where(F.col("group").isNotNull())
         return rated.select(F.col("group").alias("business_id"), "count_ratings", mean_rating())
 
 
-class CityCensus(StreamingJob):
+class CityCensus(_RatingsJob):
     """Businesses per city and the leading city, over business records that may move between cities."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.cities = LiveTotals(self.folder, "bigint")
-
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        records = stream.selectExpr("business_id AS key", "line_no AS version", "city AS group", "1 AS stars")
-        return [records.writeStream.foreachBatch(self.cities.apply)]
+    def records(self, stream: DataFrame) -> DataFrame:
+        return stream.selectExpr("business_id AS key", *BY_LINE, "city AS group", "1 AS stars")
 
     def result(self) -> DataFrame:
-        counts = self.cities.read().selectExpr("group AS city", "count_ratings AS nr_businesses")
+        counts = self.ratings().selectExpr("group AS city", "count_ratings AS nr_businesses")
         leader = first_rows(counts, LARGEST_FIRST, 1).select("city").scalar()
         return counts.withColumn("is_leader", F.col("city").eqNullSafe(leader))
 
 
-class TopFans(StreamingJob):
+class TopFans(_RatingsJob):
     """The fan report of the leading city, published anew after each batch of review rows.
 
     Businesses and users are fixed when the job first runs: what it needs of them is kept in its folder.
@@ -71,25 +90,23 @@ class TopFans(StreamingJob):
         super().__init__(spark, folder)
         self.businesses = self.keep("businesses", in_leading_city(businesses.select("business_id", "city")))
         self.users = self.keep("users", users.select("user_id", "name"))
-        self.ratings = LiveTotals(self.folder, "bigint")
         self.reports = Versions(self.folder / "report")
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+    def records(self, stream: DataFrame) -> DataFrame:
+        # Reviews of other cities are recorded too: they may replace one that counted, or outrank a late one.
         reviews = stream.select("review_id", "line_no", "user_id", "business_id", "stars")
-        return [reviews.writeStream.foreachBatch(self._process)]
+        return skew_join(reviews, self.businesses, "business_id", "left").selectExpr(
+            "review_id AS key", *BY_LINE, "user_id AS group", "IF(city IS NULL, NULL, stars) AS stars"
+        )
 
     def result(self) -> DataFrame:
         return self.reports.read() if self.reports.current() else self._report()
 
-    def _process(self, reviews: DataFrame, batch_id: int) -> None:
-        # Reviews of other cities are recorded too: they may replace one that counted, or outrank a late one.
-        records = skew_join(reviews, self.businesses, "business_id", "left").selectExpr(
-            "review_id AS key", "line_no AS version", "user_id AS group", "IF(city IS NULL, NULL, stars) AS stars"
-        )
-        self.ratings.apply(records, batch_id)
+    def _process(self, differences: DataFrame, batch_id: int) -> None:
+        super()._process(differences, batch_id)
         self.reports.publish(lambda version: self._report().write.parquet(version.path))
 
     def _report(self) -> DataFrame:
         city = self.businesses.select("city").limit(1).scalar()
-        totals = self.ratings.read().withColumnRenamed("group", "user_id").withColumn("city", city)
+        totals = self.ratings().withColumnRenamed("group", "user_id").withColumn("city", city)
         return happiest(with_names(totals, self.users))

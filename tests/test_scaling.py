@@ -1,19 +1,27 @@
 """Properties of the plans that matter on a cluster and that results on small data do not show."""
 
+import random
 import re
+from fractions import Fraction
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import sieved, skew_join
+from starloom.functions.columns import literal_rows
+from starloom.operators import spatial
+from starloom.operators.joins import skew_join
 from starloom.operators.keys import latest_by_key
+from starloom.operators.overlaps import similarity_candidates, through_hubs_alone
 from starloom.reports.fans import top_fans
+from starloom.reports.places import nearby_competitors
 from starloom.reports.texts import most_useful_reviews
 from starloom.scratch import LoopState, materialize, release_scratch, scratch_folder
+from starloom.sources.dump import Dump
 from starloom.sources.store import scratch_store
-from starloom.sources.tables import REVIEW
+from starloom.sources.tables import REVIEW, TIP
+from tests.comparing import assert_rows
 
 
 def plan_of(frame, capsys) -> str:
@@ -50,11 +58,50 @@ def test_review_texts_cross_only_one_shuffle(spark, sample, many_tasks, capsys):
     assert len(shuffled) > 2 and sum("text#" in columns for columns in shuffled) == 1
 
 
-def test_a_sieve_keeps_every_match_and_little_else(spark):
-    rows = spark.range(200_000).selectExpr("string(nullif(id, 0)) AS key")
-    keys = spark.range(0, 200_000, 200).selectExpr("string(nullif(id, 0)) AS key")
-    kept = sieved(rows, keys)
-    assert keys.exceptAll(kept).isEmpty() and kept.count() < 1_050
+def test_the_fan_report_joins_names_without_a_shuffle_of_its_own(spark, sample, many_tasks, capsys):
+    plan = plan_of(top_fans(spark, sample), capsys)
+    assert len(re.findall(r"hashpartitioning\((least\()?\w*user_id", plan)) == 2
+
+
+def test_null_keys_are_dropped_before_a_join_shuffles(spark, sample, many_tasks, capsys):
+    tips, reviews = (Dump(spark, sample).rows(spec).select("user_id") for spec in (TIP, REVIEW))
+    assert plan_of(skew_join(tips, reviews, "user_id"), capsys).count("PushedFilters: [IsNotNull(user_id)]") == 2
+
+
+def hub_members(spark, owners):
+    """Owners that have nothing but eight of the same forty items."""
+    rows = [(owner, item) for owner in range(owners) for item in random.Random(owner).sample(range(40), 8)]
+    return materialize(literal_rows(spark, rows, "owner long, item long"))
+
+
+def test_twice_the_members_of_hubs_give_far_from_four_times_the_candidates(spark):
+    def candidates(owners):
+        members = hub_members(spark, owners)
+        profiles = members.groupBy("owner").agg(F.count("*"), F.sort_array(F.collect_list("item")))
+        best = through_hubs_alone(profiles.toDF("owner", "size", "hubs"), 5, 2, True, None)
+        return best.count(), similarity_candidates(members, Fraction(3, 5), 1).count()
+
+    (best, _), (best_of_twice, similar_of_twice) = candidates(1000), candidates(2000)
+    assert best_of_twice < 2.3 * best < 100_000 and similar_of_twice < 5_000
+
+
+def test_a_crowd_with_varied_categories_is_counted_in_bulk(spark, dump_of, monkeypatch):
+    def counted(level, frontier, others, accept, meet=spatial._Level._meet):
+        met.append(meet(level, frontier, others, None).count())
+        return meet(level, frontier, others, accept)
+
+    def meetings(size):
+        lists = [set(random.Random(number).sample("abcdefghijkl", 3)) for number in range(size)]
+        spot = {"latitude": 50.0, "longitude": 8.0}
+        dump = dump_of(businesses=[spot | {"business_id": str(n), "categories": own} for n, own in enumerate(lists)])
+        rivals = [(str(number), sum(bool(own & other) for other in lists) - 1) for number, own in enumerate(lists)]
+        met.clear()
+        assert_rows(nearby_competitors(spark, dump, crowd=8).select("business_id", "n_competitors"), rivals)
+        return sum(met)
+
+    met = []
+    monkeypatch.setattr(spatial._Level, "_meet", counted)
+    assert meetings(1000) < 2.5 * meetings(500) < 50_000
 
 
 def test_working_files_go_to_the_checkpoint_folder_and_loops_keep_only_their_newest(spark):
@@ -71,7 +118,7 @@ def test_releasing_scratch_removes_only_what_the_library_made(spark):
     theirs = Path(spark.conf.get("spark.checkpoint.dir"), "theirs")
     theirs.write_text("keep")
     store = scratch_store(spark)
-    store.create(REVIEW, spark.range(1))
+    store.create(REVIEW, spark.range(1).toDF("review_id"))
     release_scratch(spark)
     assert theirs.exists()
     assert not Path(store.location).exists() and not spark.catalog.databaseExists(store.database)

@@ -2,8 +2,11 @@
 
 import datetime
 import itertools
+import os
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -14,7 +17,6 @@ from starloom.filesystem import Location
 from starloom.reports.fans import top_fans
 from starloom.sources.dump import Dump
 from starloom.sources.tables import BUSINESS, CHECKIN, REVIEW, REVIEW_CHANGE, USER
-from starloom.streaming import live_tables
 from starloom.streaming.archives import ArchiveIngest, archive_stream
 from starloom.streaming.feed import FeedLanding, HourlyCityActivity, LowRatingAlerts
 from starloom.streaming.job import table_stream
@@ -67,12 +69,6 @@ def replay(spark, awkward, tmp_path, catch_up_after_crash):
     return run
 
 
-@pytest.fixture(params=[live_tables.LARGE_TABLE_BYTES, 0], ids=["small", "large"])
-def small_and_large(request, monkeypatch):
-    """Runs a test a second time with every table treated as large."""
-    monkeypatch.setattr(live_tables, "LARGE_TABLE_BYTES", request.param)
-
-
 @pytest.fixture
 def changes(awkward) -> list[dict]:
     return list({row["change_id"]: row for row in read_table(awkward, REVIEW_CHANGE)}.values())
@@ -101,7 +97,7 @@ def test_business_ratings(spark, awkward, replay, changes):
     assert_rows(replay(REVIEW_CHANGE, BusinessRatings, Dump(spark, awkward).current(REVIEW)), expected)
 
 
-def test_city_census(awkward, replay, small_and_large):
+def test_city_census(awkward, replay):
     sizes = Counter(row["city"] for row in read_current(awkward, BUSINESS))
     assert_rows(replay(BUSINESS, CityCensus), [(city, size, city == "Ash") for city, size in sizes.items()])
 
@@ -150,7 +146,7 @@ def test_old_change_ids_can_be_forgotten(spark, tmp_path):
     assert_rows(job.result().select("count_ratings"), [(9,)] * 4)
 
 
-def test_sessions(replay, changes, small_and_large):
+def test_sessions(replay, changes):
     timed = sorted(
         (row for row in changes if None not in (row["user_id"], row["event_ts"])),
         key=lambda row: (row["user_id"], row["event_ts"]),
@@ -193,6 +189,64 @@ def test_archives_are_loaded_once_as_they_arrive(spark, tmp_path, catch_up_after
     )
     assert_rows(new_job().result(CHECKIN).dropDuplicates(["key_uuid"]).select("time"), [(["x", "y"],)] * 2)
     assert_rows(new_job().result(USER), [])
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/batch-*"))
+
+
+def make_a_month_old(file):
+    os.utime(file, (time.time() - 30 * 86_400,) * 2)
+
+
+def test_an_old_archive_is_loaded_and_reports_run_on_the_live_tables(spark, tmp_path, capsys):
+    drop, state = tmp_path / "drop", str(tmp_path / "job")
+    drop.mkdir()
+    listings = [("business.json", '{"business_id": "b", "city": "Ash"}'), ("user.json", '{"user_id": "u"}')]
+    (drop / "1-new.tar.gz").write_bytes(archive(*listings))
+    ArchiveIngest(spark, state).run(archive_stream(spark, str(drop)))
+    reviews = [{"review_id": f"r{number}", "user_id": "u", "business_id": "b", "stars": 4} for number in range(6)]
+    (drop / "2-old.tar.gz").write_bytes(archive(("review.json", json_lines(*reviews))))
+    make_a_month_old(drop / "2-old.tar.gz")
+    ArchiveIngest(spark, state).run(archive_stream(spark, str(drop)))
+    cli.main(["query", "top_fans", "--ingested", state])
+    assert "|1|Ash|u|NULL|4.0|6|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_an_old_file_lands(spark, tmp_path):
+    job, drop = FeedLanding(spark, str(tmp_path / "job")), tmp_path / "drop"
+    drop.mkdir()
+    for number in (1, 2):
+        write_table(drop / f"{number}", REVIEW_CHANGE, [{"change_id": number, "op": "edit", "received_ts": NEW_YEAR}])
+        if number == 2:
+            make_a_month_old(drop / "2")
+        job.run(table_stream(spark, str(drop), REVIEW_CHANGE))
+    assert_rows(job.result().select("change_id"), [(1,), (2,)])
+
+
+def test_a_change_that_comes_after_its_id_would_be_forgotten_is_warned_of(spark, tmp_path, caplog):
+    job, drop = LowRatingAlerts(spark, str(tmp_path / "job"), forget_after="1 hour"), tmp_path / "drop"
+    drop.mkdir()
+    rating = {"op": "create", "business_id": "b", "stars": 1, "event_ts": NEW_YEAR}
+    for hours in (9, 1):
+        change = rating | {"change_id": hours, "received_ts": NEW_YEAR + hours * HOUR}
+        write_table(drop / f"{hours}", REVIEW_CHANGE, [change])
+        job.run(table_stream(spark, str(drop), REVIEW_CHANGE))
+    assert caplog.text.count("dropped 1 changes") == 1
+
+
+@pytest.mark.parametrize(("job_class", "spec"), [(CityCensus, BUSINESS), (ReviewerSessions, REVIEW_CHANGE)])
+def test_a_small_batch_reads_nothing_of_the_history(spark, tmp_path, job_class, spec):
+    def deliver(numbers):
+        ids = [{"line_no": n, "change_id": n, "business_id": str(n % 200), "user_id": str(n % 200)} for n in numbers]
+        write_table(drop / str(numbers[0]), spec, [row | {"event_ts": NEW_YEAR} for row in ids])
+        (query,) = job_class(spark, str(tmp_path / "job")).start(table_stream(spark, str(drop), spec))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    deliver(range(200))
+    for written in tmp_path.glob("job/*/batches_*/*.parquet"):
+        written.write_text("deliberately corrupted, so that reading it would fail")
+    assert all(state.numRowsUpdated == 1 and state.numRowsTotal >= 200 for state in deliver([200]))
 
 
 def test_a_live_table_compacts_and_still_reads_as_of_any_batch(spark, tmp_path):
