@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,19 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from starloom import cli
+from starloom.operators.keys import MissingKeyError, NullKeyError, RepeatedKeyError
 from starloom.plans import exports, maintenance, storing
 from starloom.plans.full_run import run
+from starloom.plans.purge import Purge, purge_fake_accounts
+from starloom.plans.refresh import refresh_dataset
 from starloom.reports.fans import top_fans
 from starloom.settings import Settings
 from starloom.sources.dump import Dump
+from starloom.sources.json_lines import JsonFolders
 from starloom.sources.store import TableStore
 from starloom.sources.store_types import UnstorableColumnError, store_type
-from starloom.sources.tables import BUSINESS, CHECKIN, NEXT_BUSINESS, REVIEW, REVIEW_CHANGE
+from starloom.sources.tables import BUSINESS, CHECKIN, NEXT_BUSINESS, REVIEW, REVIEW_CHANGE, TIP, USER, TableSpec
 from starloom.statements import statement_of
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.dumps import read_table
 
 REFUSED_TYPES = ["boolean", "float", "date", "binary", "decimal(9,0)", "map<int,int>", "array<struct<a:int>>"]
+NUMBERS = TableSpec("numbers", "numbers", ("id",), "id bigint")
+PAIRS = TableSpec("pairs", "pairs", ("id", "part"), "id bigint, part bigint")
 
 
 @pytest.fixture
@@ -50,60 +57,77 @@ def test_a_refused_table_is_not_created_and_its_columns_are_named(spark, awkward
 
 
 def test_a_finished_table_is_left_alone(spark, store, caplog):
-    assert store.create(REVIEW, spark.range(2))
-    assert not store.create(REVIEW, spark.range(5).toDF("other"))
+    assert store.create(NUMBERS, spark.range(2))
+    assert not store.create(NUMBERS, spark.range(5).toDF("other"))
     assert "already finished" in caplog.text
-    assert_rows(spark.sql(f"SELECT id FROM {store.database}.review"), [(0,), (1,)])
+    assert_rows(spark.sql(f"SELECT id FROM {store.database}.numbers"), [(0,), (1,)])
 
 
 def test_a_table_made_by_someone_else_counts_as_finished(spark):
     store = TableStore(spark, f"db_{uuid.uuid4().hex}")
-    assert store.create(BUSINESS, spark.range(1))
-    spark.range(3).write.saveAsTable(store.name_of(REVIEW))
-    assert not store.create(REVIEW, spark.range(1))
+    assert store.create(PAIRS, spark.range(1).selectExpr("id", "id AS part"))
+    spark.range(3).write.saveAsTable(store.name_of(NUMBERS))
+    assert not store.create(NUMBERS, spark.range(1))
     with pytest.raises(ValueError, match="left as it is"):
-        store.replace(REVIEW, spark.range(1))
-    assert (store.read(BUSINESS).count(), store.read(REVIEW).count()) == (1, 3)
+        store.replace(NUMBERS, spark.range(1))
+    assert (store.read(PAIRS).count(), store.read(NUMBERS).count()) == (1, 3)
 
 
 def test_a_database_is_not_silently_used_from_another_place(spark, store, tmp_path):
-    store.create(REVIEW, spark.range(1))
+    store.create(NUMBERS, spark.range(1))
     with pytest.raises(ValueError, match="exists already at"):
-        TableStore(spark, store.database, str(tmp_path / "elsewhere")).read(REVIEW)
+        TableStore(spark, store.database, str(tmp_path / "elsewhere")).read(NUMBERS)
 
 
 def test_a_new_version_may_change_the_type_of_a_column(spark, store):
-    store.create(REVIEW, spark.range(2))
-    earlier = store.read(REVIEW)
-    store.replace(REVIEW, earlier.selectExpr("id / 2 AS id"))
-    assert_rows(store.read(REVIEW), [(0.0,), (0.5,)])
+    store.create(NUMBERS, spark.range(2))
+    earlier = store.read(NUMBERS)
+    store.replace(NUMBERS, earlier.selectExpr("id / 2 AS id"))
+    assert_rows(store.read(NUMBERS), [(0.0,), (0.5,)])
     assert_rows(earlier, [(0,), (1,)])
 
 
 def test_tables_are_found_again_from_their_files_alone(spark, store):
-    store.create(REVIEW, spark.range(2))
-    store.replace(REVIEW, spark.range(3))
+    store.create(NUMBERS, spark.range(2))
+    store.replace(NUMBERS, spark.range(3))
     uncatalogued = TableStore(spark, f"{store.database}_again", store.location)
-    assert not uncatalogued.create(REVIEW, spark.range(9))
-    assert uncatalogued.read(REVIEW).count() == 3
+    assert not uncatalogued.create(NUMBERS, spark.range(9))
+    assert uncatalogued.read(NUMBERS).count() == 3
 
 
 def test_a_failed_write_leaves_nothing_or_the_earlier_table(spark, store):
     with pytest.raises(PySparkException):
-        store.create(REVIEW, failing(spark.range(0, 1, 1, 1)))
-    assert not store.exists(REVIEW) and not list(Path(store.location, "review").iterdir())
-    store.create(REVIEW, spark.range(2))
+        store.create(NUMBERS, failing(spark.range(0, 1, 1, 1)))
+    assert not store.exists(NUMBERS) and not list(Path(store.location, "numbers").iterdir())
+    store.create(NUMBERS, spark.range(2))
     with pytest.raises(PySparkException):
-        store.replace(REVIEW, failing(store.read(REVIEW)))
-    assert_rows(store.read(REVIEW), [(0,), (1,)])
+        store.replace(NUMBERS, failing(store.read(NUMBERS)))
+    assert_rows(store.read(NUMBERS), [(0,), (1,)])
 
 
 def test_files_of_a_killed_write_are_never_read(spark, store):
-    killed = Path(store.location, "review", "v00000001-abc")
+    killed = Path(store.location, "numbers", "v00000001-abc")
     spark.range(7).write.parquet(str(killed))
     (killed / "_SUCCESS").unlink()
-    assert store.create(REVIEW, spark.range(1))
-    assert_rows(store.read(REVIEW), [(0,)])
+    assert store.create(NUMBERS, spark.range(1))
+    assert_rows(store.read(NUMBERS), [(0,)])
+
+
+def test_the_table_enforces_the_key_that_it_was_created_with(spark, store):
+    raw = [(4, 1, 1, "last"), (1, 1, 1, "first"), (2, 1, 2, "other"), (3, 1, None, "keyless")]
+    rows = spark.createDataFrame(raw, "line_no long, id long, part long, note string")
+    with pytest.raises(MissingKeyError, match="key column part"):
+        store.create(PAIRS, rows.drop("part").limit(0))
+    assert store.create(PAIRS, rows)
+    rekeyed, later = replace(PAIRS, key=("note",)), TableStore(spark, store.database, store.location)
+    with pytest.raises(NullKeyError, match="id, part"):
+        later.replace(rekeyed, rows, strict=True)
+    with pytest.raises(NullKeyError, match="id, part"):
+        later.rewrite(rekeyed, rows)
+    with pytest.raises(RepeatedKeyError, match="id, part"):
+        later.rewrite(rekeyed, rows.dropna())
+    later.replace(rekeyed, rows)
+    assert_rows(later.read(PAIRS).select("note"), [("last",), ("other",)])
 
 
 def test_every_checkin_row_keeps_a_stable_key_of_its_own(spark, any_dump, store):
@@ -170,3 +194,70 @@ def test_the_fan_report_runs_on_the_extract_of_the_leading_city(spark, awkward,
     counts = rows_of(exports.extract_leading_city(spark, awkward, str(tmp_path)))
     assert_rows(exports.extract_leading_city(spark, empty, str(tmp_path)), counts)
     assert_rows(run(spark, Settings(storage="file", staging=str(tmp_path))).fans, rows_of(top_fans(spark, awkward)))
+
+
+def test_the_extract_shuffles_review_texts_once(spark, awkward, many_tasks, monkeypatch):
+    def create(folders, spec, rows, write=JsonFolders.create):
+        plans[spec] = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        return write(folders, spec, rows)
+
+    plans = {}
+    monkeypatch.setattr(JsonFolders, "create", create)
+    exports.extract_leading_city(spark, awkward)
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plans[REVIEW])) == 1
+
+
+def test_the_type_gate_writes_nothing(spark, awkward, store, caplog):
+    storing.store_type_gate(spark, awkward, store)
+    assert not Path(store.location).exists() and "is_claimed" in caplog.text
+
+
+def files_of(store) -> list[Path]:
+    return sorted(Path(store.location).rglob("*"))
+
+
+def test_a_refresh_changes_all_tables_or_none_and_only_once(spark, awkward, store, monkeypatch):
+    def fail_on_reviews(store, edition, spec, rows, write=TableStore.replace_in):
+        if spec is REVIEW:
+            raise RuntimeError("made-up failure")
+        return write(store, edition, spec, rows)
+
+    store.any_type = True
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(TableStore, "replace_in", fail_on_reviews)
+        refresh_dataset(spark, awkward, store)
+    assert "services" not in store.read(BUSINESS).columns
+    moves, files = rows_of(refresh_dataset(spark, awkward, store)), files_of(store)
+    assert "services" in store.read(BUSINESS).columns and "origin" in store.read(REVIEW).columns
+    assert moves and rows_of(refresh_dataset(spark, awkward, store)) == moves and files_of(store) == files
+
+
+def test_a_purge_that_lost_its_evidence_is_completed_and_leaves_no_trace(spark, dump_of, store, monkeypatch):
+    # The accounts and the moderators' verdicts are made up for this test.
+    def fail_on_tips(store, spec, rows, write=TableStore.rewrite):
+        if spec is TIP:
+            raise RuntimeError("made-up failure")
+        write(store, spec, rows)
+
+    verdicts = [("r0", "fake"), ("r1", "fake"), ("r2", "fake"), ("r3", "fake"), ("r3", "genuine")]
+    dump = dump_of(
+        reviews=[{"review_id": f"r{n}", "user_id": user} for n, user in enumerate(["cheat", "cheat", "ann", "ann"])],
+        review_verdicts=[{"review_id": review, "verdict": verdict} for review, verdict in verdicts],
+        tips=[{"user_id": user, "business_id": "b"} for user in ("cheat", "ann")],
+        reviewers=[{"user_id": user, "friends": ["cheat", "None", None]} for user in ("cheat", "ann")],
+    )
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(TableStore, "rewrite", fail_on_tips)
+        purge_fake_accounts(spark, dump, store)
+    outcome = purge_fake_accounts(spark, dump, store)
+    assert_matches_sql(outcome, statement_of(purge_fake_accounts), dump)
+    assert_rows(outcome.where("action = 'changed'"), [("reviewers", 2, "ann", "changed", "None")])
+    for spec in (REVIEW, TIP, USER):
+        assert "cheat" not in str(spark.read.parquet(f"{store.location}/{spec.name}/*").collect())
+    files = files_of(store)
+    purge_fake_accounts(spark, dump, store)
+    assert files_of(store) == files
+
+    later_run = Purge(TableStore(spark, store.database, store.location))
+    left = later_run.run(spark.createDataFrame([("ann",)], "user_id string"))
+    assert len(left) == 3 and all(Path(folder.removeprefix("file:")).exists() for folder in left)
