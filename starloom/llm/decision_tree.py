@@ -9,6 +9,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_DEPTH = 12
+LEAF_COST = 3
+
 
 @dataclass(frozen=True)
 class Split:
@@ -21,22 +24,26 @@ class Split:
 Tree = Split | bool
 
 
-def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int = 12, min_leaf: int = 4) -> Tree:
-    """A tree for boolean labels. A leaf gives its majority, true on a tie; of equal splits the first feature wins."""
-    majority = bool(2 * labels.sum() >= len(labels))
-    if not max_depth or labels.all() or not labels.any():
-        return majority
-    splits = {name: _best_split(values, labels, min_leaf) for name, values in features.items()}
-    feature = min(splits, key=lambda name: splits[name][0])
-    impurity, threshold = splits[feature]
-    if np.isinf(impurity):
-        return majority
-    low = features[feature] <= threshold
-    at_most, above = (
-        grow_tree({name: values[side] for name, values in features.items()}, labels[side], max_depth - 1, min_leaf)
-        for side in (low, ~low)
-    )
-    return at_most if at_most == above else Split(feature, threshold, at_most, above)
+def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, root: str | None = None) -> Tree:
+    """A tree for boolean labels, pruned of every leaf that does not put more than LEAF_COST examples right.
+
+    The values of the feature `root` are told apart first. A leaf gives its majority, true on a tie.
+    """
+
+    def grown(rows: np.ndarray, depth: int) -> tuple[Tree, int]:
+        """The best tree for some rows, and its errors plus the cost of its leaves."""
+        true = int(labels[rows].sum())
+        leaf, errors = 2 * true >= len(rows), min(true, len(rows) - true)
+        if depth < MAX_DEPTH and errors > LEAF_COST:
+            splits = {name: _best_split(values[rows], labels[rows]) for name, values in features.items()}
+            feature = root if root and splits[root][0] < np.inf else min(splits, key=lambda name: splits[name][0])
+            low = features[feature][rows] <= (threshold := splits[feature][1])
+            (at_most, low_cost), (above, high_cost) = grown(rows[low], depth + 1), grown(rows[~low], depth + 1)
+            if low_cost + high_cost < errors + LEAF_COST:
+                return Split(feature, threshold, at_most, above), low_cost + high_cost
+        return leaf, errors + LEAF_COST
+
+    return grown(np.arange(len(labels)), 0)[0]
 
 
 def decide(tree: Tree, feature: Callable[[str], Column]) -> Column:
@@ -47,12 +54,13 @@ def decide(tree: Tree, feature: Callable[[str], Column]) -> Column:
     return F.when(low, decide(tree.at_most, feature)).otherwise(decide(tree.above, feature))
 
 
-def _best_split(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+def _best_split(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The least impurity that a threshold leaves, and that threshold."""
     order = np.argsort(values)
     values, true_below = values[order], np.cumsum(labels[order])[:-1]
     below = np.arange(1, len(values))
     above, true_above = len(values) - below, labels.sum() - true_below
     impurity = true_below * (1 - true_below / below) + true_above * (1 - true_above / above)
-    impurity[(values[:-1] == values[1:]) | (np.minimum(below, above) < min_leaf)] = np.inf
+    impurity[values[:-1] == values[1:]] = np.inf
     best = np.argmin(impurity)
     return impurity[best], float(values[best : best + 2].mean())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.columns import literal_rows
 
-PAGES = 300
+PAGES = 600
 
 
 def example_pages(spark: SparkSession, count: int = PAGES, seed: int = 0) -> DataFrame:
@@ -25,7 +25,7 @@ def example_pages(spark: SparkSession, count: int = PAGES, seed: int = 0) -> Dat
 class _Page:
     def __init__(self, rng: random.Random) -> None:
         self.rng, self.numbers, self.main_text = rng, itertools.count(), []
-        self.style = rng.choice(("tags", "tags", "classes", "plain"))
+        self.style = rng.choice(("tags", "classes", "plain", "plain"))
 
     def html(self) -> str:
         logo = self.rng.choice(("<div>{}</div>", "<h1>{}</h1>", "<p>{}</p>")).format(self.words(1, 6))
@@ -38,13 +38,18 @@ class _Page:
         if self.style != "plain" and self.rng.random() < 0.3:
             article = f"<main>{article}{after.pop(self.rng.randrange(len(after)))}</main>"
         footer = self.part("footer", "footer", self.some(self.links(5, 2)) + self.prose(3, 40))
-        return f"<html><body>{self.some(*top)}{article}{self.some(*after, self.advert())}{footer}</body></html>"
+        chance = self.rng.choice((0.1, 0.6, 0.6, 0.8, 0.8))
+        top, after, footer = (self.some(*parts, chance=chance) for parts in (top, [*after, self.advert()], [footer]))
+        return f"<html><body>{top}{article}{after}{footer}</body></html>"
 
     def article(self) -> str:
         headline = self.kept("h1", 1, 14) if self.rng.random() < 0.9 else ""
-        if self.style == "tags" and self.rng.random() < 0.2:
-            headline = f"<header>{headline}<p>{self.words(2, 8)}</p></header>"
-        body = "".join(self.passage() for _ in range(self.rng.choice((1, 1, 2, 4, 7, 12))))
+        if self.style != "plain" and self.rng.random() < 0.25:
+            headline = self.part("header", "post-header", headline + self.some(self.prose(2, 8)), marked=True)
+        passage = self.passage if self.rng.random() < 0.9 else lambda: self.kept("div", 3, 150)
+        body = "".join(passage() for _ in range(self.rng.choice((1, 1, 2, 4, 7, 12))))
+        if self.style == "plain" and self.rng.random() < 0.25:
+            return headline + body
         body = f"<div>{body}</div>" if self.rng.random() < 0.25 else body
         extras = self.some(self.links(5, 8), self.comments(marked=True), chance=0.15)
         return self.part("article", "post-content", headline + body + extras, marked=self.style != "plain")
@@ -81,7 +86,8 @@ class _Page:
         return self.part("section id='comments'", "comments", content, marked or entry == "article" or None)
 
     def advert(self, marked: bool | None = None) -> str:
-        return self.part("div class='ad'", "advert", self.words(3, 30), marked)
+        tag = self.rng.choice(("div class='ad'", "p class='sponsored'"))
+        return self.part(tag, "advert", self.words(3, 30), marked)
 
     def part(self, tag: str, name: str, content: str, marked: bool | None = None) -> str:
         """A part in the page's style. Unless it is `marked`, even a page that marks its parts leaves some bare."""

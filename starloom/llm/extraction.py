@@ -38,7 +38,7 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = MAX_BLOCKS) -> Tree:
 
     examples = pages.select(F.inline(F.transform("blocks", example)))
     table = first_rows(examples.withColumn("draw", F.xxhash64("*")), ["draw"], max_blocks).toArrow()
-    return grow_tree({name: table[name].to_numpy() for name in FEATURES}, table["is_main"].to_numpy())
+    return grow_tree({name: table[name].to_numpy() for name in FEATURES}, table["is_main"].to_numpy(), "marking")
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:

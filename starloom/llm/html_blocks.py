@@ -29,6 +29,8 @@ FURNITURE = set(
 HEADER = {"header", "masthead"}
 ARTICLE = {"article", "articlebody"}
 CONTENT = {"content", "entry", "main", "post", "story"}
+# In the search for the fullest container, each step of marking multiplies the weight of words by this.
+MARKED_WEIGHT = 4
 
 # Class names such as "has-sidebar" or "tag-cookies" say something about an element, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|category|tag)[-_]\S*|(?<![a-z])with[-_]\S*")
@@ -42,14 +44,14 @@ BLOCK_FEATURES = (
     "heading",
     "paragraph",
     "list_item",
-    "furniture",
-    "header",
     "marking",
-    "marking_missed",
+    "header",
     "with_headline",
     "before_headline",
     "in_fullest",
+    "after_fullest",
     "container_share",
+    "story_is_page",
 )
 
 
@@ -86,8 +88,9 @@ class _Block:
 def text_blocks(html: str) -> list[tuple]:
     """The text and the BLOCK_FEATURES of each block, in page order.
 
-    `marking` is 2 inside an article, 1 inside other marked content, else 0; `marking_missed` is how far that lies
-    below the page's best. The fullest container is the one whose own blocks have most unlinked words.
+    The fullest container is the one whose own blocks have most unlinked words, and the story is the article or
+    container around the headline. `marking` is 2 inside an article and 1 inside other marked content; it is -1 in
+    furniture, and wherever it would be less than the story's.
     """
     blocks = _BlockParser().parse(html)
     before = [0, *accumulate(block.plain_words for block in blocks)]
@@ -104,11 +107,12 @@ def text_blocks(html: str) -> list[tuple]:
     held = Counter()
     for block in body.values():
         held[block.element.container] += block.plain_words
-    fullest, total = max(held, key=held.get, default=_Element()), held.total() or 1
-    best_marking = max((block.element.marking for block in body.values()), default=0)
+    fullest = max(held, key=lambda container: held[container] * MARKED_WEIGHT**container.marking, default=_Element())
+    last_of_fullest = max((place for place, block in body.items() if block.element.container is fullest), default=0)
     titles = {place: block.element for place, block in body.items() if block.element.block_tag == "h1"}
     headline = max(titles, key=lambda place: (titles[place].marking, held[titles[place].container]), default=0)
     story = titles[headline].article or titles[headline].container if titles else fullest
+    story_marking = story.marking or fullest.marking
     return [
         (
             block.text,
@@ -117,14 +121,14 @@ def text_blocks(html: str) -> list[tuple]:
             (element := block.element).block_tag in HEADINGS,
             element.block_tag == "p",
             element.block_tag == "li",
-            place not in body,
+            element.marking if place in body and element.marking >= story_marking else -1,
             element.header is not None,
-            element.marking,
-            best_marking - element.marking,
             story.first <= place < story.end,
             place < headline,
             fullest.first <= place < fullest.end,
-            held[element.container] / total,
+            place > last_of_fullest,
+            held[element.container] / (held.total() or 1),
+            story.end - story.first == len(blocks),
         )
         for place, block in enumerate(blocks)
     ]
