@@ -39,12 +39,12 @@ def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return verdicts(table(spark, folder, "labels").where(~in_fold(0, 5)), column)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
-    """A model of those of `docs` that the folder's labels confirm as toxic, against all of them as unlabelled.
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of the documents that the labels confirm as toxic, against all documents as unlabelled.
 
     The other labels only serve to estimate the share of toxic documents.
     """
-    labels = training_labels(spark, folder, "toxic").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), training_labels(spark, folder, "toxic")
     prior = labels.agg(F.avg("label")).first()[0] or 0.0
     return train_toxicity_model(labelled_texts(docs, labels.where("label = 1")), docs, prior)
 
@@ -121,8 +121,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity from 0 to 1, and whether it is `predicted` to be toxic."""
-    docs = table(spark, folder, "documents")
-    return _predictions(docs, toxicity_model(spark, docs, folder).score(), TOXIC_FROM)
+    return _predictions(table(spark, folder, "documents"), toxicity_model(spark, folder).score(), TOXIC_FROM)
 
 
 def as_hex(number: Column) -> Column:

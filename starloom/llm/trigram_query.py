@@ -63,7 +63,7 @@ def _required(sequence: Iterable[tuple]) -> Query:
 
 
 def _flattened(sequence: Iterable[tuple]) -> Iterator[tuple]:
-    """The items of a sequence, with groups opened and repeats written as their first mandatory rounds."""
+    """The items of a sequence, with groups opened and repeats written as their first mandatory copies."""
     for kind, value in sequence:
         if kind is syntax.SUBPATTERN:
             yield from _flattened(value[-1])

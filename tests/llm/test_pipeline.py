@@ -23,7 +23,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     toxic = [(1000 + number, f"{prose(rng, 30)} grolk", "s1") for number in range(60)]
     clean = odd_rows() + [(2000 + number, prose(rng, 60), f"s{number % 5}") for number in range(200)]
     labels = [(row[0], 1, int(row in toxic)) for row in (toxic + clean)[::2]]
-    folder, docs, results = write_corpus(tmp_path, [], labels), documents(spark, toxic + clean), []
+    folder, docs, results = write_corpus(tmp_path, toxic + clean, labels), documents(spark, toxic + clean), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents(spark, []).dtypes
         docs = materialize(stage(spark, docs, folder))
