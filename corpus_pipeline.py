@@ -18,8 +18,8 @@ from starloom.session import transient_shuffles
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a toxicity model, trained on them and the folder's labels, does not reject."""
-    return docs.where(toxicity_model(spark, docs, sf_dir).score() < TOXIC_FROM)
+    """The documents that a toxicity model, trained on the folder's documents and labels, does not reject."""
+    return docs.where(toxicity_model(spark, sf_dir).score() < TOXIC_FROM)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
