@@ -174,6 +174,8 @@ class TableStore:
         found = Location.from_uri(self.spark, self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
         if wanted and found.qualified() != wanted:
             raise ValueError(f"database {self.database} exists already at {found}, not at {wanted}")
+        if not wanted and found.scheme() == "file" and not self.spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"the warehouse folder {found} may be on one machine only; name a shared target")
         return found
 
     def _physical_name(self, spec: TableSpec) -> str:
