@@ -1,10 +1,12 @@
 """Turning a stream of writes by key into differences that can simply be added up.
 
 Spark's state store keeps what each key last counted for, so a batch touches its own keys and never the history.
+Keys are hashed into buckets of one state row each, because a call into Python costs far more than a key does.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -16,19 +18,22 @@ from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_COLUMNS = "version bigint, tiebreak bigint, group string, stars double"
+RECORD_COLUMNS = "key string, version bigint, tiebreak bigint, group string, stars double"
+KEYS_PER_BUCKET = 256
 
 
-def rating_differences(records: DataFrame) -> DataFrame:
+def rating_differences(records: DataFrame, buckets: int) -> DataFrame:
     """What a stream of records adds to, and takes from, the `count_ratings` and `sum_ratings` of each `group`.
 
     Records have a `key`, a `group` and `stars`. Of one key's records, the greatest by `version` and `tiebreak` holds,
-    whenever it arrives. Null stars count nowhere, and a record with a null key is ignored.
+    whenever it arrives. Null stars count nowhere, and a record with a null key is ignored. The number of `buckets`
+    must never change, and should give each about KEYS_PER_BUCKET keys.
     """
-    keyed = records.dropna(subset="key").to(StructType.fromDDL(f"key string, {STATE_COLUMNS}"))
-    latest = keyed.mapInPandas(_latest_of_each_chunk, keyed.schema).groupBy("key")
+    keyed = records.dropna(subset="key").to(StructType.fromDDL(RECORD_COLUMNS))
+    latest = keyed.mapInPandas(_latest_of_each_chunk, keyed.schema)
+    by_bucket = latest.selectExpr("*", f"pmod(xxhash64(key), {buckets}) AS bucket").groupBy("bucket")
     columns, timeout = "group string, stars double, sign bigint", GroupStateTimeout.NoTimeout
-    moves = latest.applyInPandasWithState(_moves, columns, STATE_COLUMNS, "append", timeout)
+    moves = by_bucket.applyInPandasWithState(_moves, columns, "records string", "append", timeout)
     return moves.selectExpr("group", "sign AS count_ratings", "sign * stars AS sum_ratings")
 
 
@@ -38,11 +43,16 @@ def _latest_of_each_chunk(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFra
         yield chunk.sort_values(["version", "tiebreak"]).drop_duplicates("key", keep="last")
 
 
-def _moves(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    arrived = max((tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy()), key=lambda record: record[:2])
-    former = state.getOption
-    if former is None or arrived[:2] > former[:2]:
-        state.update(arrived)
-        signed = ((arrived, 1), (former, -1))
-        if moves := [(*record[2:], sign) for record, sign in signed if record and pd.notna(record[3])]:
+def _moves(bucket: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The ratings that begin to count, with sign 1, and those that cease to, with sign -1."""
+    known = json.loads(state.get[0]) if state.exists else {}
+    for chunk in chunks:
+        moves = []
+        for key, *arrived, _ in chunk.to_numpy():
+            former = known.get(key)
+            if former is None or arrived[:2] > former[:2]:
+                known[key], signed = arrived, ((arrived, 1), (former, -1))
+                moves += [(*record[2:], sign) for record, sign in signed if record and pd.notna(record[3])]
+        if moves:
             yield pd.DataFrame(moves, columns=["group", "stars", "sign"])
+    state.update((json.dumps(known),))

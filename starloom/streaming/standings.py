@@ -14,20 +14,27 @@ from starloom.operators.joins import skew_join
 from starloom.operators.ranking import first_rows
 from starloom.reports.census import LARGEST_FIRST, in_leading_city
 from starloom.reports.fans import happiest, with_names
+from starloom.session import SHUFFLE_PARTITIONS
 from starloom.sources.folders import Versions
-from starloom.streaming.differences import rating_differences
+from starloom.streaming.differences import KEYS_PER_BUCKET, rating_differences
 from starloom.streaming.job import StreamingJob, file_stream
 from starloom.streaming.live_tables import LiveSums
 
 BY_LINE = ("line_no AS version", "0 AS tiebreak")
 OLDEST = -(2**63)
+# What a job expects unless it is told.
+KEYS_PER_PARTITION, REVIEWS_PER_USER = 10_000, 10
 
 
 class _RatingsJob(StreamingJob):
-    """A job whose table of `ratings` takes the `rating_differences` of each batch."""
+    """A job whose table of `ratings` takes the `rating_differences` of each batch.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Its first start lays the state out for `expected_keys`. Far more keys than that only make each change dearer.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, expected_keys: int | None = None) -> None:
         super().__init__(spark, folder)
+        self.expected_keys = expected_keys
         columns = "group string, count_ratings bigint, sum_ratings double"
         self._totals = LiveSums(self.folder / "totals", columns, ["group"])
 
@@ -36,12 +43,19 @@ class _RatingsJob(StreamingJob):
         """The stream as the records that `rating_differences` takes."""
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        return [rating_differences(self.records(stream)).writeStream.foreachBatch(self._process)]
+        layout = self.folder / "_buckets"
+        if not layout.exists():
+            layout.write_text(str((self.expected_keys or self._usual_keys()) // KEYS_PER_BUCKET + 1))
+        differences = rating_differences(self.records(stream), int(layout.read_text()))
+        return [differences.writeStream.foreachBatch(self._process)]
 
     def ratings(self) -> DataFrame:
         """The groups that have ratings, with `count_ratings` and `sum_ratings`."""
         return self._totals.read().where(F.col("count_ratings") > 0)
 
+    def _usual_keys(self) -> int:
+        return KEYS_PER_PARTITION * int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+
     def _process(self, differences: DataFrame, batch_id: int) -> None:
         self._totals.upsert(differences.groupBy("group").agg(*combined_totals()), batch_id)
 
@@ -52,12 +66,12 @@ class BusinessRatings(_RatingsJob):
     The job's first run starts from the given keyed `reviews`, which any change beats.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self._start = self.keep("reviews", reviews.select("review_id", "business_id", "stars")).schema.toDDL()
+    def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame, expected_keys: int | None = None) -> None:
+        super().__init__(spark, folder, expected_keys)
+        self._start = self.keep("reviews", reviews.select("review_id", "business_id", "stars"))
 
     def records(self, stream: DataFrame) -> DataFrame:
-        start = file_stream(self.spark, self._start).parquet((self.folder / "reviews").path)
+        start = file_stream(self.spark, self._start.schema.toDDL()).parquet((self.folder / "reviews").path)
         time = f"coalesce(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', event_ts), {OLDEST + 1})"
         version = [f"IF(op IS NULL, {OLDEST}, {time}) AS version", "coalesce(change_id, 0) AS tiebreak"]
         rating = ["business_id AS group", "IF(op = 'delete', NULL, stars) AS stars"]
@@ -67,6 +81,9 @@ class BusinessRatings(_RatingsJob):
         rated = self.ratings().where(F.col("group").isNotNull())
         return rated.select(F.col("group").alias("business_id"), "count_ratings", mean_rating())
 
+    def _usual_keys(self) -> int:
+        return super()._usual_keys() + 2 * self._start.count()
+
 
 class CityCensus(_RatingsJob):
     """Businesses per city and the leading city, over business records that may move between cities."""
@@ -86,8 +103,15 @@ class TopFans(_RatingsJob):
     Businesses and users are fixed when the job first runs: what it needs of them is kept in its folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, businesses: DataFrame, users: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        businesses: DataFrame,
+        users: DataFrame,
+        expected_keys: int | None = None,
+    ) -> None:
+        super().__init__(spark, folder, expected_keys)
         self.businesses = self.keep("businesses", in_leading_city(businesses.select("business_id", "city")))
         self.users = self.keep("users", users.select("user_id", "name"))
         self.reports = Versions(self.folder / "report")
@@ -106,6 +130,9 @@ class TopFans(_RatingsJob):
         super()._process(differences, batch_id)
         self.reports.publish(lambda version: self._report().write.parquet(version.path))
 
+    def _usual_keys(self) -> int:
+        return super()._usual_keys() + REVIEWS_PER_USER * self.users.count()
+
     def _report(self) -> DataFrame:
         city = self.businesses.select("city").limit(1).scalar()
         totals = self.ratings().withColumnRenamed("group", "user_id").withColumn("city", city)

@@ -246,7 +246,7 @@ def test_a_small_batch_reads_nothing_of_the_history(spark, tmp_path, job_class,
     deliver(range(200))
     for written in tmp_path.glob("job/*/batches_*/*.parquet"):
         written.write_text("deliberately corrupted, so that reading it would fail")
-    assert all(state.numRowsUpdated == 1 and state.numRowsTotal >= 200 for state in deliver([200]))
+    assert all(state.numRowsUpdated == 1 and state.numRowsTotal > 100 for state in deliver([200]))
 
 
 def test_a_live_table_compacts_and_still_reads_as_of_any_batch(spark, tmp_path):
