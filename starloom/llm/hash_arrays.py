@@ -34,8 +34,9 @@ Sums = tuple[np.ndarray, np.ndarray]
 class HashArrays:
     """A folder of shards that give each key a row of numbers.
 
-    A shard file holds two counts, the sorted keys whose row is the `usual` one, the other sorted keys, and their
-    rows. Most n-grams occur once and have the same row, which so takes no space.
+    Most n-grams occur once and have the same row, the `usual` one. A shard keeps only 48 bits of such a key, beyond
+    those that name the shard: 32 in a sorted array and 16 to confirm a match. About one lookup in a billion takes an
+    unknown key for one of them, at any size. The other keys are kept whole and sorted, with their rows.
     """
 
     folder: str
@@ -57,13 +58,16 @@ class HashArrays:
         wanted, back = np.unique(keys, return_inverse=True)
         rows = np.zeros((len(wanted), len(self.usual)), self.usual.dtype)
         for shard, part in _by_shard(wanted, self.shards):
-            usual_keys, other_keys, other_rows = self._arrays(shard)
-            rows[part][find(usual_keys, wanted[part])[0]] = self.usual
+            other_keys, other_rows, usual_heads, usual_tails = self._arrays(shard)
+            heads, tails = _shortened(wanted[part], shard, self.shards)
+            found, places = find(usual_heads, heads)
+            rows[part][found[usual_tails[places] == tails[found]]] = self.usual
             found, places = find(other_keys, wanted[part])
             rows[part][found] = other_rows.take(places, axis=0)
         return rows.take(back, axis=0)
 
-    def _arrays(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _arrays(self, shard: int) -> tuple[np.ndarray, ...]:
+        """The four arrays of a shard file, which starts with the sizes of the first three."""
         if shard not in self._mapped:
             if len(self._mapped) >= MAPPED_SHARDS:
                 self._mapped.popitem()
@@ -71,10 +75,9 @@ class HashArrays:
             local = path if scheme == "file" else SparkFiles.get(path.rpartition("/")[2])
             with pa.memory_map(f"{local}/{_shard_name(shard)}") as file:
                 content = np.frombuffer(file.read_buffer(), np.uint8)
-            ends = np.cumsum(content[:16].view(np.int64) * 8)
-            usual_keys, other_keys, rows = np.split(content[16:], ends)
+            keys, rows, heads, tails = np.split(content[24:], np.cumsum(content[:24].view(np.int64)))
             rows = rows.view(self.usual.dtype).reshape(-1, len(self.usual))
-            self._mapped[shard] = usual_keys.view(np.uint64), other_keys.view(np.uint64), rows
+            self._mapped[shard] = keys.view(np.uint64), rows, heads.view(np.uint32), tails.view(np.uint16)
         return self._mapped[shard]
 
 
@@ -101,11 +104,13 @@ def sum_into_arrays(
     def write_shard(blocks: pa.Table) -> pa.Table:
         parts = [_unpacked(block["block"], block["entries"], usual) for block in blocks.to_pylist()]
         keys, rows = _added_up(*map(np.concatenate, zip(*parts)))
-        stored = rows.astype(usual.dtype)
-        plain = (stored == usual).all(axis=1)
-        sections = np.array([plain.sum(), (~plain).sum()], np.int64), keys[plain], keys[~plain], stored[~plain]
-        name = _shard_name(blocks["shard"][0].as_py())
-        files.put(f"{table.folder}/{name}", io.BytesIO(b"".join(section.tobytes() for section in sections)))
+        shard, stored = blocks["shard"][0].as_py(), rows.astype(usual.dtype)
+        heads, tails = _shortened(keys, shard, shards)
+        short = (stored == usual).all(axis=1) & (np.diff(heads.astype(np.int64), prepend=-1) > 0)
+        arrays = keys[~short], stored[~short], heads[short], tails[short]
+        sizes = np.array([array.nbytes for array in arrays[:3]], np.int64)
+        content = b"".join(array.tobytes() for array in (sizes, *arrays))
+        files.put(f"{table.folder}/{_shard_name(shard)}", io.BytesIO(content))
         figures = totals(rows).astype(np.float64)
         return pa.table({"place": np.arange(len(figures)), "figure": figures})
 
@@ -129,6 +134,13 @@ def _by_shard(sorted_keys: np.ndarray, shards: int) -> list[tuple[int, slice]]:
     return [(int(shard[start]), slice(start, end)) for start, end in pairwise(bounds)]
 
 
+def _shortened(keys: np.ndarray, shard: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 32 and the next 16 bits of the keys' places within their shard."""
+    first_key = -(-(shard << 32) // shards) << 32
+    places = (keys - np.uint64(first_key)) << np.uint64(shards.bit_length() - 1)
+    return (places >> np.uint64(32)).astype(np.uint32), (places >> np.uint64(16)).astype(np.uint16)
+
+
 def _added_up(keys: np.ndarray, rows: np.ndarray) -> Sums:
     distinct, index = np.unique(keys, return_inverse=True)
     return distinct, np.column_stack([np.bincount(index, column, len(distinct)) for column in rows.T])
