@@ -112,7 +112,7 @@ def text_blocks(html: str) -> list[tuple]:
     titles = {place: block.element for place, block in body.items() if block.element.block_tag == "h1"}
     headline = max(titles, key=lambda place: (titles[place].marking, held[titles[place].container]), default=0)
     story = titles[headline].article or titles[headline].container if titles else fullest
-    story_marking = story.marking or fullest.marking
+    story_marking, all_held = story.marking or fullest.marking, held.total() or 1
     return [
         (
             block.text,
@@ -127,7 +127,7 @@ def text_blocks(html: str) -> list[tuple]:
             place < headline,
             fullest.first <= place < fullest.end,
             place > last_of_fullest,
-            held[element.container] / (held.total() or 1),
+            held[element.container] / all_held,
             story.end - story.first == len(blocks),
         )
         for place, block in enumerate(blocks)

@@ -39,6 +39,7 @@ PAGES = {
     <div><h3>More</h3>{MENU}</div><div>All rights reserved</div>""": f"Flood\n{STORY}\nShort.\n{STORY}",
     "<article><p>One<br>two<br><br></p><p><b>Ten<p>x &lt;b&gt; &amp;amp; <a href='cut": "One\ntwo\nTen\nx <b> &amp;",
     "<div>" * 5000 + f"<p>{STORY}</p>" * 3000: "\n".join([STORY] * 3000),
+    "<article>" + "<div>Row</div>" * 30_000: "\n".join(["Row"] * 30_000),
     f"<nav>{MENU}</nav><footer>{REMARK}</footer>": "",
     STORY: STORY,
     " \n": "",
