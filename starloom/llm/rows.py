@@ -27,8 +27,10 @@ def with_multiplicity(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The texts cross one shuffle, before which each task drops its own repeated rows.
     """
-    keyed = docs.select(identity(docs).alias("identity"), F.struct("*").alias("row"))
-    chosen = first_per_group(keyed, ["identity"], ["identity"]).join(wanted.where("copies > 0"), "identity")
+    # A join on the struct itself would cast it, and so shuffle the texts a second time.
+    key, flat = ["id", "content"], ["xxhash64(identity.doc_id) AS id", "identity.content"]
+    keyed = docs.select(identity(docs).alias("identity"), F.struct("*").alias("row")).selectExpr(*flat, "row")
+    chosen = first_per_group(keyed, key, key).join(wanted.where("copies > 0").selectExpr(*flat, "copies"), key)
     blocks = chosen.selectExpr("row", "copies", f"explode(sequence(1L, copies, {COPIES_PER_BLOCK})) AS first")
     copy = f"explode(sequence(first, least(first + {COPIES_PER_BLOCK - 1}, copies)))"
     return blocks.selectExpr("row", copy).select("row.*")

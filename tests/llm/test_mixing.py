@@ -1,6 +1,7 @@
 """Every source comes as near to its target as any choice of its documents could."""
 
 import itertools
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -65,14 +66,16 @@ def test_targets_and_selection_equal_brute_force(plan):
         rows, (passes, rest) = [row for row in plan if row.source == source], divmod(targets[source], sum(given) or 1)
         assert all((row.source_size, row.target) == pytest.approx((sum(given), targets[source])) for row in rows)
         assert all(passes <= row.copies <= min(passes + 1, 2) and row.taken == row.copies * row.size for row in rows)
-        assert abs(sum(row.taken for row in rows) - round(targets[source])) == least_error(given, round(rest))
+        assert abs(sum(row.taken for row in rows) - int(targets[source] + 0.5)) == least_error(given, int(rest + 0.5))
 
 
-def test_the_mix_holds_each_row_as_often_as_planned_in_any_order_of_rows(spark, plan):
+def test_the_mix_holds_each_row_as_often_as_planned_in_any_order_of_rows(spark, plan, many_tasks, capsys):
     docs, planned = documents(spark, odd_rows()[::-1]), Counter()
     for row in plan:
         planned[row[:3]] += row.copies
     mixed = mix_sources(docs)
+    mixed.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
     assert mixed.dtypes == docs.dtypes
     assert Counter((row.doc_id, row.source, len(words_of(row.text))) for row in mixed.collect()) == +planned
 
