@@ -41,7 +41,7 @@ def cut_into_pieces(
         return [(start // ID_TYPE.itemsize, ids[start:end]) for start, end in pairwise(bounds)]
 
     def cut(texts: pa.Array) -> pa.Array:
-        end, encoded = id_bytes([end_id]), Encoder.of(shared).encode(texts.to_pylist())
+        end, encoded = id_bytes([end_id]), Encoder.of(shared).encode(texts)
         piece = pa.struct({"start": pa.int64(), "ids": pa.binary()})
         return pa.array([pieces(ids + end) for ids in encoded], pa.list_(piece))
 

@@ -5,22 +5,21 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain, filterfalse, islice, pairwise
+from itertools import filterfalse, islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from starloom.llm.batches import utf8_bytes
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_RUNS = 500_000
 RUNS_PER_CALL = 2_000
-# Unicode's white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Byte-level BPE never merges across the start of white space, nor between a letter and a full stop or comma.
-_RUN = re.compile(rf" [A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ .,])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -46,17 +45,21 @@ class Encoder:
             vocabulary.value["encoder"] = Encoder(vocabulary.value["description"])
         return vocabulary.value["encoder"]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.by_runs:
-            return [id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+            return [id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
         if len(self.known) > REMEMBERED_RUNS:
             # The runs that came first are the frequent ones.
             self.known = dict(islice(self.known.items(), REMEMBERED_RUNS * 3 // 4))
-        runs = [_RUN.findall(text) for text in texts]
-        new = list(dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(runs))))
+        data, bounds = utf8_bytes(texts)
+        cuts = _run_bounds(data, bounds)
+        runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))).dictionary_encode()
+        distinct = runs.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = list(filterfalse(self.known.__contains__, distinct))
         for start in range(0, len(new), RUNS_PER_CALL):
             self._learn(new[start : start + RUNS_PER_CALL])
-        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in runs]
+        ids, ends = utf8_bytes(pa.array([*map(self.known.get, distinct)], pa.large_binary()).take(runs.indices))
+        return [ids[start:end].tobytes() for start, end in pairwise(ends[np.searchsorted(cuts, bounds)])]
 
     def _learn(self, runs: list[str]) -> None:
         encoding = self.tokenizer.encode(runs, is_pretokenized=True, add_special_tokens=False)
@@ -69,6 +72,21 @@ def id_bytes(ids: list[int]) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
+def _run_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 that byte-level BPE never merges across; leaving one out would only cost time.
+
+    They are the start of white space, and a full stop or comma after a letter.
+    """
+    third_last, second_last, last = (np.roll(data, back) for back in (3, 2, 1))
+    # The white space beyond ASCII starts with the byte C2, E1, E2 or E3. C3 starts Latin letters, and × and ÷.
+    after_print = (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    after_letter = ((last | 0x20) - ord("a") < 26) | ((second_last == 0xC3) & ((last | 0x20) != 0xB7))
+    space, stop = ((data == ord(one)) | (data == ord(other)) for one, other in (" \n", ".,"))
+    is_bound = np.append((space & after_print) | (stop & after_letter), True)
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
 def _encodes_runs_alone(description: dict) -> bool:
     """Whether a text's ids are those of its runs end to end, as they are for plain byte-level BPE."""
     splitter = description["pre_tokenizer"] or {}
