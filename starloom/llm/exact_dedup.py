@@ -81,12 +81,16 @@ class Directory:
         return directory
 
     def route(self, entries: DataFrame, spread_by: str) -> DataFrame:
-        """Entries, sent by their `key` to the task that owns their `bucket` and `page`. Overflow pages count from 1."""
+        """Entries, sent by their `key` to the `owner` of their `bucket` and `page`.
+
+        Each task owns one run of buckets. Overflow pages count from 1 and go to the tasks that follow it.
+        """
         slots = broadcast_if_few(self.slots, 2**self.global_depth)
         placed = skew_join(entries.withColumn("slot", _prefix("key", F.lit(self.global_depth))), slots, "slot")
         page = F.pmod(F.xxhash64(spread_by), F.try_element_at("overflow", "key")) + 1
-        owned = placed.select(*entries.columns, "bucket", F.coalesce(page, F.lit(0)).alias("page"))
-        return owned.repartition(self.tasks, "bucket", "page")
+        owner = f"int((shiftright(bucket * {self.tasks}, local_depth) + page) % {self.tasks}) AS owner"
+        paged = placed.withColumn("page", F.coalesce(page, F.lit(0)))
+        return paged.selectExpr(*entries.columns, "bucket", "page", owner).repartitionById(self.tasks, "owner")
 
 
 def mark_copies(
@@ -132,8 +136,8 @@ def _marked(docs: DataFrame, columns: Sequence[str], bucket_bytes: int | None, h
 
 def _chained(owned: DataFrame) -> DataFrame:
     """Entries with their `link` in the chain of their key, one per distinct text, and that link's `head` and size."""
-    chain = Window.partitionBy("bucket", "page", "key")
-    link = Window.partitionBy("bucket", "page", "key", "content").orderBy(F.desc("rank"))
+    chain = Window.partitionBy("owner", "page", "key")
+    link = Window.partitionBy("owner", "page", "key", "content").orderBy(F.desc("rank"))
     whole_link = link.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return owned.withColumns(
         {
