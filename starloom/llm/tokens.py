@@ -19,6 +19,7 @@ from starloom.llm.batches import utf8_bytes
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_RUNS = 500_000
+LONGEST_REMEMBERED_RUN = 64
 RUNS_PER_CALL = 2_000
 
 
@@ -59,6 +60,8 @@ class Encoder:
         for start in range(0, len(new), RUNS_PER_CALL):
             self._learn(new[start : start + RUNS_PER_CALL])
         ids, ends = utf8_bytes(pa.array([*map(self.known.get, distinct)], pa.large_binary()).take(runs.indices))
+        for run in [run for run in new if len(run) > LONGEST_REMEMBERED_RUN]:
+            del self.known[run]
         return [ids[start:end].tobytes() for start, end in pairwise(ends[np.searchsorted(cuts, bounds)])]
 
     def _learn(self, runs: list[str]) -> None:
