@@ -21,28 +21,34 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each of about CHUNK_BYTES, which bounds what a task holds at a time."""
-    run = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // CHUNK_BYTES
+def chunks(texts: pa.Array, chunk_bytes: int | None = None) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, by default of about CHUNK_BYTES, which bounds what a task holds at a time."""
+    run = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // (chunk_bytes or CHUNK_BYTES)
     for start, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(texts)]):
         yield texts.slice(start, end - start)
+    # A worker outlives its task, and would otherwise keep its peak memory while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text", chunk_bytes: int | None = None
+) -> Column:
     """The column that `compute` makes of a text column, a chunk at a time. It sees valid UTF-8 and no nulls."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts)])
+        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
 
     return F.arrow_udf(over_chunks, returns)(F.make_valid_utf8(whole_text(text)))
 
 
-def per_chunk(docs: DataFrame, summarize: Callable[[pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
+def per_chunk(
+    docs: DataFrame, summarize: Callable[[pa.Array], pa.RecordBatch], schema: str, chunk_bytes: int | None = None
+) -> DataFrame:
     """The rows that `summarize` makes of each chunk of texts, such as partial counts for Spark to add up."""
 
     def over_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(summarize, chunks(batch.column(0)))
+            yield from map(summarize, chunks(batch.column(0), chunk_bytes))
 
     return docs.select(F.make_valid_utf8(whole_text()).alias("text")).mapInArrow(over_chunks, schema)
 

@@ -31,6 +31,8 @@ from starloom.scratch import materialize_measured
 MAX_TERMS = 250_000
 STEM_LETTERS = 5
 TEXTS_PER_SHARD = 50_000
+# Finding terms takes about thirty times the memory of the texts.
+CHUNK_BYTES = 1 << 20
 # A term is a cue from this much evidence on. Its weight starts at FULL_WEIGHT once the evidence is SURE.
 LEAST_EVIDENCE, SURE_EVIDENCE = 3, 8
 FULL_WEIGHT, START_BIAS = 3.8, -4.0
@@ -47,7 +49,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, toxic from one half. A null or empty text scores as any text without cues does."""
-        return per_text(self._scores, "double", text)
+        return per_text(self._scores, "double", text, CHUNK_BYTES)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         owners, places, _ = _occurrences(texts, self.cues)
@@ -78,7 +80,7 @@ def train_toxicity_model(
     cues, evidence = terms[evidence > LEAST_EVIDENCE], evidence[evidence > LEAST_EVIDENCE]
     start = np.append(FULL_WEIGHT * np.minimum(evidence / SURE_EVIDENCE, 1) ** 2, START_BIAS)
 
-    cue_set = per_text(partial(_cue_lists, cues), "array<bigint>").alias("cues")
+    cue_set = per_text(partial(_cue_lists, cues), "array<bigint>", chunk_bytes=CHUNK_BYTES).alias("cues")
     positives = _examples(toxic.groupBy(cue_set).count().toArrow())
 
     def fit_shard(sets: pa.Table) -> pa.Table:
@@ -99,7 +101,8 @@ def _term_counts(docs: DataFrame, among: np.ndarray | None = None) -> DataFrame:
         found, counts = np.unique(places, return_counts=True)
         return pa.record_batch({"term": terms[found].view(np.int64), "texts": counts})
 
-    return per_chunk(docs, count, "term bigint, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
+    partial_counts = per_chunk(docs, count, "term bigint, texts bigint", CHUNK_BYTES)
+    return partial_counts.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
 def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
