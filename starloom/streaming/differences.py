@@ -2,6 +2,9 @@
 
 Spark's state store keeps what each key last counted for, so a batch touches its own keys and never the history.
 Keys are hashed into buckets of one state row each, because a call into Python costs far more than a key does.
+
+Spark sizes its Arrow batches by their rows alone, although each row may bring a whole bucket's state with it. So a
+worker's memory is bounded only if batches are small and every bucket that is touched gives a row.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -20,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORD_COLUMNS = "key string, version bigint, tiebreak bigint, group string, stars double"
 KEYS_PER_BUCKET = 256
+ROWS_PER_BATCH = 1_000
+BATCHES_PER_CHUNK = 10
 
 
 def rating_differences(records: DataFrame, buckets: int) -> DataFrame:
@@ -27,24 +33,26 @@ def rating_differences(records: DataFrame, buckets: int) -> DataFrame:
 
     Records have a `key`, a `group` and `stars`. Of one key's records, the greatest by `version` and `tiebreak` holds,
     whenever it arrives. Null stars count nowhere, and a record with a null key is ignored. The number of `buckets`
-    must never change, and should give each about KEYS_PER_BUCKET keys.
+    must never change, and should give each about KEYS_PER_BUCKET keys. Start the stream with `small_arrow_batches` of
+    ROWS_PER_BATCH.
     """
     keyed = records.dropna(subset="key").to(StructType.fromDDL(RECORD_COLUMNS))
     latest = keyed.mapInPandas(_latest_of_each_chunk, keyed.schema)
     by_bucket = latest.selectExpr("*", f"pmod(xxhash64(key), {buckets}) AS bucket").groupBy("bucket")
     columns, timeout = "group string, stars double, sign bigint", GroupStateTimeout.NoTimeout
     moves = by_bucket.applyInPandasWithState(_moves, columns, "records string", "append", timeout)
-    return moves.selectExpr("group", "sign AS count_ratings", "sign * stars AS sum_ratings")
+    return moves.where("sign != 0").selectExpr("group", "sign AS count_ratings", "sign * stars AS sum_ratings")
 
 
-def _latest_of_each_chunk(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _latest_of_each_chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Before the shuffle, so that a key with a third of all writes sends one row per chunk."""
-    for chunk in chunks:
-        yield chunk.sort_values(["version", "tiebreak"]).drop_duplicates("key", keep="last")
+    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+        records = pd.concat(chunk, ignore_index=True)
+        yield records.sort_values(["version", "tiebreak"]).drop_duplicates("key", keep="last")
 
 
 def _moves(bucket: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The ratings that begin to count, with sign 1, and those that cease to, with sign -1."""
+    """The ratings that begin to count, with sign 1, and those that cease to, with sign -1; if none, a row of sign 0."""
     known = json.loads(state.get[0]) if state.exists else {}
     for chunk in chunks:
         moves = []
@@ -53,6 +61,5 @@ def _moves(bucket: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) ->
             if former is None or arrived[:2] > former[:2]:
                 known[key], signed = arrived, ((arrived, 1), (former, -1))
                 moves += [(*record[2:], sign) for record, sign in signed if record and pd.notna(record[3])]
-        if moves:
-            yield pd.DataFrame(moves, columns=["group", "stars", "sign"])
+        yield pd.DataFrame(moves or [("", 0.0, 0)], columns=["group", "stars", "sign"])
     state.update((json.dumps(known),))

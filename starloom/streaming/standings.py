@@ -6,7 +6,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.functions.columns import union_all
 from starloom.functions.ratings import combined_totals, mean_rating
@@ -14,9 +14,9 @@ from starloom.operators.joins import skew_join
 from starloom.operators.ranking import first_rows
 from starloom.reports.census import LARGEST_FIRST, in_leading_city
 from starloom.reports.fans import happiest, with_names
-from starloom.session import SHUFFLE_PARTITIONS
+from starloom.session import SHUFFLE_PARTITIONS, small_arrow_batches
 from starloom.sources.folders import Versions
-from starloom.streaming.differences import KEYS_PER_BUCKET, rating_differences
+from starloom.streaming.differences import KEYS_PER_BUCKET, ROWS_PER_BATCH, rating_differences
 from starloom.streaming.job import StreamingJob, file_stream
 from starloom.streaming.live_tables import LiveSums
 
@@ -49,6 +49,12 @@ class _RatingsJob(StreamingJob):
         differences = rating_differences(self.records(stream), int(layout.read_text()))
         return [differences.writeStream.foreachBatch(self._process)]
 
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        with small_arrow_batches(self.spark, ROWS_PER_BATCH):
+            return super().start(stream, every, state_partitions)
+
     def ratings(self) -> DataFrame:
         """The groups that have ratings, with `count_ratings` and `sum_ratings`."""
         return self._totals.read().where(F.col("count_ratings") > 0)

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts when fed in disorder, stopped, crashed and resumed."""
 
 import datetime
+import gc
 import itertools
 import os
 import random
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from statistics import fmean
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,6 +19,7 @@ from starloom.filesystem import Location
 from starloom.reports.fans import top_fans
 from starloom.sources.dump import Dump
 from starloom.sources.tables import BUSINESS, CHECKIN, REVIEW, REVIEW_CHANGE, USER
+from starloom.streaming import differences
 from starloom.streaming.archives import ArchiveIngest, archive_stream
 from starloom.streaming.feed import FeedLanding, HourlyCityActivity, LowRatingAlerts
 from starloom.streaming.job import table_stream
@@ -249,6 +252,46 @@ def test_a_small_batch_reads_nothing_of_the_history(spark, tmp_path, job_class,
     assert all(state.numRowsUpdated == 1 and state.numRowsTotal > 100 for state in deliver([200]))
 
 
+@pytest.fixture
+def watched_census(spark, tmp_path, monkeypatch):
+    """Delivers businesses to a census in one task, and gives what `measure` found at each chunk inside the worker."""
+
+    def run(deliveries, expected_keys, measure):
+        def watched(bucket, chunks, state, moves=differences._moves):
+            chunks = list(chunks)
+            with open(figures, "a") as file:
+                print(*map(measure, chunks), file=file)
+            yield from moves(bucket, chunks, state)
+
+        figures, drop = str(tmp_path / "figures"), tmp_path / "drop"
+        drop.mkdir()
+        monkeypatch.setattr(differences, "_moves", watched)
+        job = CityCensus(spark, str(tmp_path / "job"), expected_keys)
+        for number, ids in enumerate(deliveries):
+            rows = [{"line_no": n, "business_id": str(n), "city": "Ash"} for n in ids]
+            write_table(drop / str(number), BUSINESS, rows)
+            job.run(table_stream(spark, str(drop), BUSINESS), state_partitions=1)
+        assert_rows(job.result(), [("Ash", len(set().union(*deliveries)), True)])
+        return [int(figure) for figure in Path(figures).read_text().split()]
+
+    return run
+
+
+def test_buckets_that_nothing_changes_do_not_pile_up_in_a_worker(watched_census, configure):
+    def frames_held(chunk):
+        return [*map(type, gc.get_objects())].count(pd.DataFrame)
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    held = watched_census([range(60)] * 2, 10**9, frames_held)[60:]
+    assert len(held) == 60 and max(held) - held[0] < 30
+
+
+def test_a_worker_gets_few_buckets_at_a_time_whatever_the_session_allows(spark, watched_census, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50000"})
+    assert max(watched_census([range(12_500)], 1, len)) <= 1_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "50000"
+
+
 def test_a_live_table_compacts_and_still_reads_as_of_any_batch(spark, tmp_path):
     table = LiveTable(Location(spark, str(tmp_path)), "id bigint, batch int", ["id"], fan_in=2)
     for batch in range(7):
