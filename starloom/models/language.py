@@ -7,7 +7,7 @@ import datetime
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import union_all
@@ -16,10 +16,10 @@ from starloom.functions.ratings import clipped_to_scale, is_on_scale
 from starloom.functions.text import words
 from starloom.models import MAX_ITERATIONS, NEUTRAL_STARS, TRAINING_END, warn_if_unconverged
 from starloom.models.topics import fit_topics
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import broadcast_if_few, skew_join
 from starloom.operators.ranking import top_n_per_group
 from starloom.scratch import materialize, materialize_measured
-from starloom.sources.dump import Source, open_dump
+from starloom.sources.dump import Dump, Source, open_dump
 from starloom.sources.tables import REVIEW, TIP
 
 # Every word is hashed into one of so many slots, so no model needs a vocabulary or leaves a word out.
@@ -29,6 +29,8 @@ WORDS_PER_TOPIC = 8
 FILLER_WEIGHT = 0.01
 # A word that only so many businesses share is as likely a name as a theme, and weighs half.
 NAME_REACH = 4
+# The words of a business with more reviews than this are counted by several tasks.
+REVIEWS_PER_PIECE = 10_000
 
 
 def stars_from_text(spark: SparkSession, source: Source, cutoff: datetime.date = TRAINING_END) -> DataFrame:
@@ -66,13 +68,10 @@ def review_topics(spark: SparkSession, source: Source, n_topics: int = 10) -> Da
 
     All reviews of a business make one document, of logarithmic counts so that the busiest shapes no topic alone.
     """
-    reviews = open_dump(spark, source).current(REVIEW, "business_id", "text").dropna()
-    uses = reviews.select("business_id", F.explode(words("text")).alias("word")).groupBy("business_id", "word").count()
-    counts, corpus = materialize_measured(uses, words=F.sum("count"))
-    vocabulary = materialize(_word_weights(counts, corpus["words"] or 0))
+    counts, n_words = _word_counts(open_dump(spark, source))
+    vocabulary = materialize(_word_weights(counts, n_words))
     weighted = skew_join(counts, vocabulary, "word").withColumn("mass", F.col("weight") * F.log1p("count"))
-    entries = weighted.groupBy(F.col("business_id").alias("document"), "slot").agg(F.sum("mass").alias("mass"))
-    shares, slots = fit_topics(entries, n_topics)
+    shares, slots = fit_topics(_entries(weighted), n_topics)
 
     # Words that share a slot divide its probability by their mass.
     slot_masses = vocabulary.groupBy("slot").agg(F.sum("word_mass").alias("slot_mass"))
@@ -83,14 +82,47 @@ def review_topics(spark: SparkSession, source: Source, n_topics: int = 10) -> Da
     return shares.join(F.broadcast(named), "topic").selectExpr("document AS business_id", "topic", "top_words", "share")
 
 
+def _word_counts(dump: Dump) -> tuple[DataFrame, int]:
+    """The `count` of each `word` by business, with the business's `length` in words; and the number of all words.
+
+    Texts are brought together by business, so that only the words of a business in several pieces are shuffled.
+    """
+    piece = ["business_id", "piece"]
+    uses = _in_pieces(dump).repartition(*piece).select(*piece, F.explode(words("text")).alias("word"))
+    uses = uses.groupBy(*piece, "word").count().withColumn("length", F.sum("count").over(Window.partitionBy(*piece)))
+    counts, corpus = materialize_measured(uses, words=F.sum("count"))
+    busy = counts.where("piece IS NOT NULL").groupBy("business_id", "word").agg(F.sum("count").alias("count"))
+    busy = materialize(busy.withColumn("length", F.sum("count").over(Window.partitionBy("business_id"))))
+    return union_all([counts.where("piece IS NULL").drop("piece"), busy]), corpus["words"] or 0
+
+
+def _in_pieces(dump: Dump) -> DataFrame:
+    """Each review's business and text, and which `piece` of a busy business it falls to; null for the others."""
+    sizes = dump.rows(REVIEW).groupBy("business_id").agg(F.ceil(F.count("*") / REVIEWS_PER_PIECE).alias("pieces"))
+    busy = materialize(sizes.where("pieces > 1"))
+    reviews = dump.current(REVIEW, "line_no", "business_id", "text").dropna(subset=["business_id", "text"])
+    reviews = skew_join(reviews, broadcast_if_few(busy, busy.count()), "business_id", "left")
+    return reviews.select("business_id", "text", F.pmod(F.xxhash64("line_no"), "pieces").alias("piece"))
+
+
+def _entries(weighted: DataFrame) -> DataFrame:
+    """The `mass` by `document` and `slot`, in at most WORD_SLOTS rows per document.
+
+    The fit adds up the words of a slot anyway, so only documents that could exceed that bound are shuffled for it.
+    """
+    entries = weighted.selectExpr("business_id AS document", "slot", "mass", f"length > {WORD_SLOTS} AS is_long")
+    summed = entries.where("is_long").groupBy("document", "slot").agg(F.sum("mass").alias("mass"))
+    return union_all([entries.where("NOT is_long").drop("is_long"), summed])
+
+
 def _word_weights(counts: DataFrame, n_words: int) -> DataFrame:
     """Each word's `slot` and `weight`. That grows with its chi-square over the businesses, in any language."""
-    lengths = counts.groupBy("business_id").agg(F.sum("count").alias("length"))
+    n_businesses = counts.agg(F.count_distinct("business_id")).scalar()
     chi_square = F.sum(F.pow("count", 2) / F.col("length")) * n_words / F.sum("count") - F.sum("count")
-    spread = skew_join(counts, lengths, "business_id").groupBy("word")
+    spread = counts.groupBy("word")
     spread = spread.agg(F.sum(F.log1p("count")).alias("uses"), F.count("*").alias("reach"), chi_square.alias("chi"))
     # By chance alone, the dispersion is about 1.
-    dispersion = F.greatest(F.col("chi") / lengths.agg(F.count("*")).scalar(), F.lit(1.0))
+    dispersion = F.greatest(F.col("chi") / n_businesses, F.lit(1.0))
     weight = FILLER_WEIGHT + F.pow(1 - 1 / dispersion, 2) * F.col("reach") / (F.col("reach") + NAME_REACH)
     slot = F.pmod(F.hash("word"), WORD_SLOTS).alias("slot")
     return spread.select("word", slot, weight.alias("weight"), (weight * F.col("uses")).alias("word_mass"))

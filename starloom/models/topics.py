@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A fit ends when a pass moves less than this share of the topics' probability, or a step that of the mixtures.
 TOLERANCE = 0.01
 ENTRIES_PER_STEP = 500_000
+# Mixtures are fitted by matrix products, over blocks of documents that fit the processor's cache.
+ENTRIES_PER_BLOCK = 25_000
+# The longest document of a block is at most so many times its shortest.
+LENGTH_SPREAD = 1.25
+# Added to every mass, so that no sum is zero.
+TINY = 1e-30
 
 
 def fit_topics(entries: DataFrame, n_topics: int) -> tuple[DataFrame, DataFrame]:
-    """For the `mass` of each `document` and `slot`: each topic's `share` by document and `probability` by slot."""
+    """For the `mass` of each `document` and `slot`: each topic's `share` by document and `probability` by slot.
+
+    Several entries of one document and slot count as their sum.
+    """
     spark = entries.sparkSession
     listed = entries.groupBy("document").agg(F.collect_list(F.struct("slot", "mass")).alias("entries"))
     documents = materialize(listed.selectExpr("document", "entries.slot AS slots", "entries.mass AS masses"))
@@ -48,35 +58,79 @@ def fit_topics(entries: DataFrame, n_topics: int) -> tuple[DataFrame, DataFrame]
     return shares, spark.createDataFrame(pa.Table.from_batches([by_slot]))
 
 
-def _mixtures(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Some documents at a time: their ids, their mixtures, and each entry's place among the slots and mass by topic."""
+def _masses(shared: Broadcast, names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mass that falls to each slot and topic, in one row per slot however many documents the task has."""
     slots, topics = shared.value
-    for batch in batches:
-        sizes = batch["slots"].value_lengths().to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // ENTRIES_PER_STEP, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(sizes)]):
-            part, size = batch.slice(start, end - start), sizes[start:end]
-            places, mass = np.searchsorted(slots, part["slots"].flatten()), part["masses"].flatten().to_numpy()
-            likelihood, mixture = topics[places], _normalised(np.ones((len(size), topics.shape[1])), axis=1)
-            moving = np.ones(len(size), bool)
-            while moving.any():
-                by_topic = _normalised(likelihood * np.repeat(mixture, size, axis=0), axis=1) * mass[:, None]
-                fitted = _normalised(np.add.reduceat(by_topic, np.cumsum(size) - size), axis=1)
-                step = (fitted - mixture) * moving[:, None]
-                mixture, moving = mixture + step, np.abs(step).sum(axis=1) > 2 * TOLERANCE
-            yield part["document"], mixture, places, by_topic
+    sums, ratios, used = np.zeros(topics.shape[::-1]), np.zeros(len(slots)), np.zeros(len(slots), bool)
+    for part in _parts(batches):
+        blocks = _blocks(part, slots)
+        _, before_last_step = _mixtures(topics, blocks)
+        for rows, places, mass in blocks:
+            mixture, flat = before_last_step[rows], places.ravel()
+            ratio = _ratios(topics.take(places, axis=0), mixture, mass)
+            used[flat] = True
+            np.add.at(ratios, flat, ratio.ravel())
+            for of_topic, share in zip(sums, mixture.T):
+                np.add.at(of_topic, flat, (ratio * share[:, None]).ravel())
+    yield pa.record_batch([slots[used], *(sums * topics.T + TINY * ratios)[:, used]], ["slot", *names])
 
 
-def _masses(shared: Broadcast, names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, places, by_topic in _mixtures(shared, batches):
-        used, index = np.unique(places, return_inverse=True)
-        sums = [np.bincount(index, masses) for masses in by_topic.T]
-        yield pa.record_batch([shared.value[0][used], *sums], ["slot", *names])
+def _shares(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slots, topics = shared.value
+    for part in _parts(batches):
+        mixture, _ = _mixtures(topics, _blocks(part, slots))
+        yield _by_topic("document", part["document"], "share", mixture)
 
 
-def _shares(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for documents, mixture, _, _ in _mixtures(shared, batches):
-        yield _by_topic("document", documents, "share", mixture)
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of whole documents with about ENTRIES_PER_STEP entries."""
+    for batch in batches:
+        sizes = batch["slots"].value_lengths().to_numpy()
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // ENTRIES_PER_STEP, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(sizes)]):
+            yield batch.slice(start, end - start)
+
+
+def _blocks(part: pa.RecordBatch, slots: np.ndarray) -> list[tuple]:
+    """Documents of like length: their rows, and matrices of each entry's place among the slots and of its mass.
+
+    Shorter documents are filled up with entries of no mass.
+    """
+    sizes, mass = part["slots"].value_lengths().to_numpy(), part["masses"].flatten().to_numpy()
+    places = pc.index_in(part["slots"].flatten(), pa.array(slots)).to_numpy().astype(np.intp)
+    firsts, order = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
+    band, run = np.log(sizes[order]) // np.log(LENGTH_SPREAD), np.cumsum(sizes[order]) // ENTRIES_PER_BLOCK
+    blocks = []
+    for rows in np.split(order, np.flatnonzero(np.diff(band + run)) + 1):
+        columns = np.arange(sizes[rows[-1]])
+        is_real = columns < sizes[rows, None]
+        entries = firsts[rows, None] + columns * is_real
+        blocks.append((rows, places[entries], mass[entries] * is_real))
+    return blocks
+
+
+def _mixtures(topics: np.ndarray, blocks: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The documents' mixtures once all have settled, and as they were before the last step that any of them took."""
+    mixtures = _normalised(np.ones((sum(len(rows) for rows, _, _ in blocks), topics.shape[1])), axis=1)
+    former, steps = mixtures.copy(), np.zeros(len(mixtures), int)
+    for rows, places, mass in blocks:
+        likelihood, moving = topics.take(places, axis=0), np.ones(len(rows), bool)
+        while len(rows):
+            mixture = mixtures[rows]
+            ratio = _ratios(likelihood, mixture, mass)
+            by_topic = mixture * (ratio[:, None] @ likelihood)[:, 0] + TINY * ratio.sum(axis=1, keepdims=True)
+            step = (_normalised(by_topic, axis=1) - mixture) * moving[:, None]
+            former[rows[moving]], mixtures[rows], steps[rows] = mixture[moving], mixture + step, steps[rows] + moving
+            moving = np.abs(step).sum(axis=1) > 2 * TOLERANCE
+            # Setting settled documents aside copies the others, which pays only once they are many.
+            if 2 * np.count_nonzero(moving) <= len(rows):
+                rows, likelihood, mass, moving = rows[moving], likelihood[moving], mass[moving], moving[moving]
+    return mixtures, np.where((steps == steps.max())[:, None], former, mixtures)
+
+
+def _ratios(likelihood: np.ndarray, mixture: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """Each entry's mass over the probability that its document's mixture gives it."""
+    return mass / ((likelihood @ mixture[:, :, None])[:, :, 0] + TINY * mixture.shape[1])
 
 
 def _by_topic(key: str, keys: pa.Array, value: str, matrix: np.ndarray) -> pa.RecordBatch:
@@ -85,5 +139,5 @@ def _by_topic(key: str, keys: pa.Array, value: str, matrix: np.ndarray) -> pa.Re
 
 
 def _normalised(masses: np.ndarray, axis: int) -> np.ndarray:
-    positive = masses + 1e-30
+    positive = masses + TINY
     return positive / positive.sum(axis=axis, keepdims=True)

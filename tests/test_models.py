@@ -3,12 +3,16 @@
 import math
 import itertools
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starloom.models import TRAINING_END, closures, language, offsets, recommendations, segments, suspicion
+from starloom.models import TRAINING_END, closures, language, offsets, recommendations, segments, suspicion, topics
+from starloom.sources.dump import Dump
 from starloom.sources.tables import BUSINESS, REVIEW, TIP, USER
 from tests.comparing import assert_rows, rows_of
 from tests.dumps import day_of, read_current, read_table
@@ -184,6 +188,65 @@ def test_topics_recover_planted_themes_without_filler_words(spark, dump_of):
     assert all(set(row.top_words.split()[:3]) == set(themes[int(row.business_id) % 2]) for row in found)
 
 
+def random_documents(sizes, n_slots, n_topics):
+    chance, slots = np.random.default_rng(3), np.arange(n_slots, dtype=np.int32) * 7
+    used = [chance.choice(slots, size) for size in sizes]
+    ids, masses = [str(number) for number in range(len(sizes))], [chance.random(size) for size in sizes]
+    batch = pa.record_batch({"document": ids, "slots": used, "masses": masses})
+    model = SimpleNamespace(value=(slots, chance.dirichlet(np.ones(n_slots), n_topics).T))
+    return batch, model, [f"topic_{topic}" for topic in range(n_topics)]
+
+
+def test_a_task_gives_each_slot_once_with_the_masses_of_plain_expectation_maximisation():
+    def split(document, mixture):
+        joint = model.value[1][np.array(document["slots"]) // 7] * mixture
+        return joint * (document["masses"] / joint.sum(axis=1))[:, None]
+
+    batch, model, names = random_documents([*range(1, 60), 400], n_slots=50, n_topics=4)
+    documents = batch.to_pylist()
+    mixtures, moving = np.full((len(documents), 4), 0.25), np.ones(len(documents), bool)
+    while moving.any():
+        masses = list(map(split, documents, mixtures))
+        step = ([mass.sum(axis=0) / mass.sum() for mass in masses] - mixtures) * moving[:, None]
+        mixtures, moving = mixtures + step, np.abs(step).sum(axis=1) > 2 * topics.TOLERANCE
+    expected = np.zeros((50, 4))
+    np.add.at(expected, batch["slots"].flatten().to_numpy() // 7, 3 * np.concatenate(masses))
+    found = pa.Table.from_batches(topics._masses(model, names, [batch] * 3))
+    assert found["slot"].to_pylist() == model.value[0].tolist()
+    assert np.column_stack(found.columns[1:]) == pytest.approx(expected, rel=1e-10)
+
+
+def test_a_pass_builds_no_table_of_all_entries_by_topic():
+    batch, model, names = random_documents([100] * 2_000, n_slots=1_000, n_topics=20)
+    tracemalloc.start()
+    try:
+        list(topics._masses(model, names, [batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * 2_000 * 20 * 8
+
+
+def test_a_busy_business_is_counted_in_pieces_and_loses_no_word(spark, dump_of, monkeypatch):
+    monkeypatch.setattr(language, "REVIEWS_PER_PIECE", 10)
+    rows = [("busy", "Soup, soup and bread")] * 40 + [("quiet", "oil and oil"), ("quiet", None), (None, "soup")]
+    reviews = [{"review_id": f"r{n}", "business_id": business, "text": text} for n, (business, text) in enumerate(rows)]
+    dump = Dump(spark, dump_of(reviews=reviews))
+    pieces = language._in_pieces(dump).select("business_id", "piece").distinct()
+    assert_rows(pieces, [("busy", piece) for piece in range(4)] + [("quiet", None)])
+    counts, n_words = language._word_counts(dump)
+    busy = [("busy", "soup", 80, 160), ("busy", "and", 40, 160), ("busy", "bread", 40, 160)]
+    assert_rows(counts, [*busy, ("quiet", "oil", 2, 3), ("quiet", "and", 1, 3)])
+    assert n_words == 163
+
+
+def test_a_document_keeps_all_its_mass_in_no_more_entries_than_slots(spark, monkeypatch):
+    monkeypatch.setattr(language, "WORD_SLOTS", 3)
+    rows = [("long", word % 3, 1.0, 9) for word in range(9)] + [("short", 1, 0.5, 2)] * 2
+    weighted = spark.createDataFrame(rows, "business_id string, slot int, mass double, length bigint")
+    assert_rows(language._entries(weighted), [("long", slot, 3.0) for slot in range(3)] + [("short", 1, 0.5)] * 2)
+
+
 def test_a_rare_word_moves_the_stars_and_can_name_a_topic(spark, dump_of):
     common = ["".join(letters) for letters in itertools.product("abcdefghijklmn", repeat=3)]
     rows = [(f"b{number}", 3, " ".join(common)) for number in range(20)] + [("c", 5, "truffle " * 5)] * 3
